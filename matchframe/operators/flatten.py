@@ -219,3 +219,64 @@ def flatten_damage(kill_events: DataFrame) -> DataFrame:
             + F.coalesce(F.col("d.trueDamage"), zero)
         ).alias("damage"),
     )
+
+
+def missing_snapshots(kept_timelines: DataFrame) -> DataFrame:
+    """Frames lacking the snapshot of some rostered participant.
+
+    Expected ids are 1 to the roster size; ``missing_ids`` lists the absent
+    ones in ascending order and ``n_present`` counts the frame's entries.
+    """
+    frames = kept_timelines.select(
+        "match_id",
+        F.sequence(F.lit(1), F.greatest(n_entries(F.col("roster")), F.lit(1))).alias("expected"),
+        (n_entries(F.col("roster")) > 0).alias("has_roster"),
+        F.posexplode("frames").alias("frame_idx", "frame"),
+    )
+    present = F.transform(F.map_keys(F.coalesce(F.col("frame.participantFrames"), F.create_map())), lambda k: k.try_cast("int"))
+    missing = F.array_sort(F.array_except(F.col("expected"), present))
+    return (
+        frames.select(
+            "match_id",
+            F.col("frame_idx").cast("int").alias("frame_idx"),
+            F.when(F.col("has_roster"), missing).otherwise(F.array().cast("array<int>")).alias("missing_ids"),
+            n_entries(F.col("frame.participantFrames")).cast("int").alias("n_present"),
+        )
+        .filter(F.size("missing_ids") > 0)
+    )
+
+
+def kill_event_anomalies(kept_timelines: DataFrame) -> DataFrame:
+    """Per timeline, kill events whose fields need care.
+
+    Counts kills by minions or turrets (killer 0 or NULL), events repeating
+    an assister, events missing a damage list, and events naming an id
+    outside 1 to the roster size (a killer of 0 is not unknown).
+    """
+    events = kept_timelines.select(
+        "match_id",
+        n_entries(F.col("roster")).alias("roster_size"),
+        F.explode("frames").alias("frame"),
+    ).select("match_id", "roster_size", F.explode("frame.events").alias("e"))
+    kills = events.filter(F.col("e.type") == KILL)
+    size = F.col("roster_size")
+
+    def outside(c: Column) -> Column:
+        return c.isNotNull() & ((c < 1) | (c > size))
+
+    assists = F.coalesce(F.col("e.assistingParticipantIds"), F.array().cast("array<int>"))
+    killer = F.col("e.killerId")
+    unknown = (
+        (outside(killer) & (killer != 0))
+        | outside(F.col("e.victimId"))
+        | F.exists(assists, lambda a: outside(a))
+    )
+    return kills.groupBy("match_id").agg(
+        F.count(F.lit(1)).alias("n_kills"),
+        F.count(F.when(killer.isNull() | (killer == 0), 1)).alias("n_no_killer"),
+        F.count(F.when(F.size(F.array_distinct(assists)) < F.size(assists), 1)).alias("n_repeated_assist"),
+        F.count(
+            F.when(F.col("e.victimDamageDealt").isNull() | F.col("e.victimDamageReceived").isNull(), 1)
+        ).alias("n_no_damage"),
+        F.count(F.when(unknown, 1)).alias("n_unknown_ids"),
+    )

@@ -74,3 +74,38 @@ def flatten_damage(spark: SparkSession, root: str) -> DataFrame:
     """One row per damage entry of every champion kill."""
     kills = flatten.flatten_kill_events(docs.kept_timelines(match_timelines(spark, root)), keep_lists=True)
     return flatten.flatten_damage(kills)
+
+
+def missing_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Frames lacking the snapshot of some rostered participant."""
+    return flatten.missing_snapshots(docs.kept_timelines(match_timelines(spark, root)))
+
+
+def kill_event_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Per timeline, counts of kill events whose fields need care."""
+    return flatten.kill_event_anomalies(docs.kept_timelines(match_timelines(spark, root)))
+
+
+def quarantine_corrupt_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every unreadable landed file, written as the rejects table."""
+    from matchframe.plans.storage import persist_table, work_root
+
+    rejects = docs.quarantine(landed_documents(spark, root))
+    return persist_table(rejects, f"{work_root(spark, root)}/rejects")
+
+
+def document_store(spark: SparkSession, root: str) -> DataFrame:
+    """Land both document tables into the deduplicated document store.
+
+    Each run adds only what the store lacks, so rerunning, or rerunning
+    after a stop, leaves the store as one run would.
+    """
+    from matchframe.operators import store
+    from matchframe.plans.storage import work_root
+    from matchframe.sources.tables import KINDS, load_table
+
+    path = f"{work_root(spark, root)}/store"
+    for kind, table in KINDS.items():
+        landed = store.with_source_identity(load_table(spark, root, table))
+        store.ingest_landed(kind, landed, path)
+    return store.store_view(spark, path)

@@ -8,6 +8,8 @@ in a sub-folder per input root, so runs over different inputs never mix.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,13 +23,33 @@ def work_root(spark: SparkSession, root: str) -> str:
 
 
 def persist_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and read it back.
+    """Write ``df`` as a new Parquet run below ``path`` and read that run back.
 
-    The read-back table has no lineage to the documents, so later jobs, and
-    task retries after a lost executor, start from the written files.
+    Each call writes its own ``run=<time>-<id>`` folder, so a DataFrame read
+    from an earlier run stays valid while a later run is written, and
+    :func:`latest_run` finds the newest complete one.  The read-back table has
+    no lineage to the documents, so later jobs, and task retries after a lost
+    executor, start from the written files.
     """
-    writer = df.write.mode("overwrite")
+    run = f"{path}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(run)
+    return df.sparkSession.read.parquet(run)
+
+
+def latest_run(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete run written by :func:`persist_table` below ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = sorted(
+        st.getPath().toString()
+        for st in fs.listStatus(hpath)
+        if st.getPath().getName().startswith("run=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    )
+    if not runs:
+        raise FileNotFoundError(f"no complete run below {path}")
+    return spark.read.parquet(runs[-1])

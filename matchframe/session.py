@@ -8,12 +8,15 @@ from pyspark.sql import SparkSession
 # weeks independent of the machine; AQE coalesces the many small shuffle
 # partitions of a small run and splits skewed ones on a large run; letting a
 # join reuse a partitioning on a subset of its keys keeps every per-match job
-# on the single shuffle by match_id.
+# on the single shuffle by match_id.  The small minimum coalesced partition
+# keeps CPU-heavy stages (flattening with higher-order functions) spread over
+# the task slots even when the shuffled document bytes are small.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

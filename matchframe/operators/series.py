@@ -64,11 +64,10 @@ def first_differences(
     n rows give n - 1 rows; ``out_order`` is the earlier row's ``order`` value.
     """
     w = _window(keys, order)
-    nxt = {c: F.lead(c).over(w) for c in [order, *cols]}
-    sel = [*keys, F.col(order).alias(out_order)]
+    sel = [*keys, F.col(order).alias(out_order), F.lead(order).over(w).alias("_next")]
     for c in cols:
-        sel += [F.col(c).alias(f"{c}_start"), (nxt[c] - F.col(c)).alias(f"{c}_diff")]
-    return df.withColumn("_next", nxt[order]).filter(F.col("_next").isNotNull()).select(*sel)
+        sel += [F.col(c).alias(f"{c}_start"), (F.lead(c).over(w) - F.col(c)).alias(f"{c}_diff")]
+    return df.select(*sel).filter(F.col("_next").isNotNull()).drop("_next")
 
 
 def minute_intervals(series: DataFrame) -> DataFrame:

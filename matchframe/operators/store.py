@@ -40,6 +40,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     )
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet write to ``path`` has committed (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``, or an empty table of ``schema`` before the first write."""
     if _exists(spark, path):

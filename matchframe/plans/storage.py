@@ -22,6 +22,11 @@ def work_root(spark: SparkSession, root: str) -> str:
     return f"{checkpoint_root(spark)}/matchframe/{digest}"
 
 
+def new_run_path(path: str) -> str:
+    """A fresh ``run=<time>-<id>`` folder name below ``path``; nothing is ever overwritten."""
+    return f"{path}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def persist_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new Parquet run below ``path`` and read that run back.
 
@@ -31,7 +36,7 @@ def persist_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     no lineage to the documents, so later jobs, and task retries after a lost
     executor, start from the written files.
     """
-    run = f"{path}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    run = new_run_path(path)
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -10,8 +10,9 @@ checkpoint records which files were consumed, so a restart resumes after the
 last committed batch.  A batch that was running when the job stopped is
 replayed with the same batch id, and every write of a batch is idempotent:
 the document store anti-joins on source-row identity, and first-landing
-tables write each batch to its own ``batch_id=<n>`` folder, replaced whole
-when the batch is replayed, and only consult folders of earlier batches.
+tables write each batch to its own ``batch_id=<n>`` folder, which a replay
+of a batch whose write already committed leaves as it is, and only consult
+folders of earlier batches.  Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -50,6 +51,17 @@ def ingest_documents_stream(
     return writer.start()
 
 
+def _write_batch_once(df: DataFrame, path: str) -> None:
+    """Write one batch's rows unless an earlier attempt of the batch committed them.
+
+    A committed write leaves ``_SUCCESS``; an attempt stopped before its
+    commit leaves only hidden temporary files, which readers skip, so the
+    replay appends beside them.
+    """
+    if not store.committed(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
+
+
 def first_landing_stream(
     stream: DataFrame,
     keep: Callable[[DataFrame], DataFrame],
@@ -76,8 +88,8 @@ def first_landing_stream(
             kept = kept.join(seen, "match_id", "left_anti")
         kept = kept.persist()
         try:
-            kept.select("match_id").write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
-            derive(kept).write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
+            _write_batch_once(kept.select("match_id"), f"{seen_path}/batch_id={batch_id}")
+            _write_batch_once(derive(kept), f"{out}/rows/batch_id={batch_id}")
         finally:
             kept.unpersist()
 

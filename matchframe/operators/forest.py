@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 
 CONSTANT_TOL = 1e-7
 """Two feature values closer than this are treated as equal when splitting."""
@@ -30,8 +29,10 @@ def _segment_starts(keys: np.ndarray) -> np.ndarray:
 
 def node_min_max(node: np.ndarray, values: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
     """Per-node column minima and maxima; every node 0..n_nodes-1 must own an entry."""
-    grouped = pd.DataFrame(values).groupby(node, sort=True)
-    return grouped.min().to_numpy(), grouped.max().to_numpy()
+    order = np.argsort(node, kind="stable")
+    starts = np.searchsorted(node[order], np.arange(n_nodes))
+    ordered = values[order]
+    return np.minimum.reduceat(ordered, starts, axis=0), np.maximum.reduceat(ordered, starts, axis=0)
 
 
 def _best_splits(node, x, w, wy, n_nodes, tot_w, tot_wy):

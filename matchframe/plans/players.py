@@ -117,7 +117,7 @@ def single_player_farming(spark: SparkSession, root: str, player_name: str | Non
     """
     docs = inputs.match_docs(spark, root)
     mine = _player_matches(spark, root, docs, player_name)
-    kept = kept_matches(docs)
+    kept = kept_matches(docs).join(mine, "match_id", "left_semi")
     located = pl.locate_participants(kept.select("match_id", "roster"))
     report = fm.farming_report(flatten_participants(kept), keep=["game_mode"])
     starts = kept.select("match_id", epoch_ms_to_timestamp(F.col("game_creation")).alias("game_start"))
@@ -143,24 +143,37 @@ def single_player_pace(spark: SparkSession, root: str, player_name: str | None =
     """z-score flags and pace bands of one player's games, frame by frame.
 
     Without a name, the folder with the most timeline files is reported.
+    Only the player's matches are flattened: a z-score is taken over one
+    participant's frames of one game, so restricting to those games first
+    changes no value.
     """
     timelines = inputs.match_timelines(spark, root)
     mine = _player_matches(spark, root, timelines, player_name)
     kept = kept_timelines(timelines)
-    located = pl.locate_participants(kept.select("match_id", "roster"))
-    me = mine.join(located, ["match_id", "puuid"]).select(*PARTICIPANT_KEY)
-    pace = ser.pace_report(flatten_frames(kept))
+    me = _me(mine, kept)
+    pace = ser.pace_report(flatten_frames(kept.join(me, "match_id", "left_semi"))).join(me, list(PARTICIPANT_KEY))
     advice = ser.zscore_summary(pace).select(*PARTICIPANT_KEY, "advice")
-    return (
-        pace.join(me, list(PARTICIPANT_KEY))
-        .join(advice, list(PARTICIPANT_KEY))
-        .select("match_id", "participant_id", "frame_idx", "cs", "z", "flagged", "pace", "advice")
+    return pace.join(advice, list(PARTICIPANT_KEY)).select(
+        "match_id", "participant_id", "frame_idx", "cs", "z", "flagged", "pace", "advice"
     )
 
 
+def _me(mine: DataFrame, kept: DataFrame) -> DataFrame:
+    """(match_id, participant_id) of the player in each of their matches' kept copies."""
+    located = pl.locate_participants(kept.select("match_id", "roster"))
+    return mine.join(located, ["match_id", "puuid"]).select(*PARTICIPANT_KEY)
+
+
 def single_player_match_report(spark: SparkSession, root: str, player_name: str | None = None) -> DataFrame:
-    """Per game of one player: header, averages, forest accuracy and weak minutes."""
+    """Per game of one player: header, averages, forest accuracy and weak minutes.
+
+    The player's games are picked first, and series and forests are built
+    for the player's participant rows only.  Every forest is fitted on one
+    participant's minutes from a seed of that participant's key, so these
+    are the same models the all-participant job fits.
+    """
     from matchframe.operators import models as mdl
+    from matchframe.operators.flatten import frame_metrics
     from matchframe.plans import models
 
     timelines = inputs.match_timelines(spark, root)
@@ -169,10 +182,14 @@ def single_player_match_report(spark: SparkSession, root: str, player_name: str
     puuid = pl.current_puuid(_profiles(spark, root))
     in_folder = pl.folder_matches(timelines, player).join(pl.folder_matches(docs, player), ["player_name", "match_id"])
     mine = in_folder.join(puuid, "player_name").select("match_id", "puuid")
-    located = pl.locate_participants(kept_timelines(timelines, {"roster": F.col("metadata.participants")}))
-    me = mine.join(located, ["match_id", "puuid"]).select(*PARTICIPANT_KEY)
-    summary = ser.match_summary(inputs.participants(spark, root), inputs.cumulative_series(spark, root))
-    forests = models.weak_minute_forests(spark, root)
+    kept = kept_timelines(timelines)
+    me = _me(mine, kept)
+    series = ser.cumulative_series(frame_metrics(kept.join(me, "match_id", "left_semi"))).join(
+        me, list(PARTICIPANT_KEY), "left_semi"
+    )
+    participants = flatten_participants(kept_matches(docs).join(me, "match_id", "left_semi"))
+    summary = ser.match_summary(participants, series)
+    forests = models.forests_of(ser.minute_intervals(series))
     accuracy = mdl.forest_accuracy(forests).select(*PARTICIPANT_KEY, "accuracy")
     weak = (
         mdl.predicted_weak_minutes(forests)

@@ -152,3 +152,24 @@ def test_reported_positions_follow_the_test_order(spark, n, reported):
 
 def test_metrics_order_of_features():
     assert FEATURES == [f"{m}_diff" for m in METRICS]
+
+
+def test_original_split_reproduces_the_documented_example(spark):
+    # five rows, a third held out, seed 42: rows 1 and 4 are the test rows, in that order
+    df = _intervals(spark, {("E1", 1): [(i,) * 7 for i in range(5)]}).withColumn("label", F.lit("strong"))
+    rows = {r.minute: r for r in mdl.original_order_split(df, test_size=0.33).collect()}
+    assert {m: r.test_pos for m, r in rows.items() if r.is_test} == {1: 0, 4: 1}
+    assert all(not r.is_test and r.test_pos is None for m, r in rows.items() if m not in (1, 4))
+
+
+def test_original_split_equals_a_per_group_permutation(spark):
+    labelled, groups = _split(spark, [1, 3, 15, 16, 30, 30, 41])
+    got = mdl.original_order_split(labelled).collect()
+    assert len(got) == sum(len(v) for v in groups.values())
+    for (m, _), seq in groups.items():
+        n = len(seq)
+        perm = np.random.RandomState(42).permutation(n)
+        n_test = math.ceil(0.2 * n)
+        want = {int(perm[j]): j for j in range(n_test)}
+        mine = {r.minute: r.test_pos for r in got if r.match_id == m and r.is_test}
+        assert mine == want

@@ -52,10 +52,15 @@ def keep_first_copy(
     ``copies`` (number of valid landings) and the requested values.
     """
     valid = landed.filter(is_valid_document()).withColumn("match_id", match_id_from_path("file_path"))
+    # One small field of each document part rides along, so nested-field
+    # pruning reads that field for the validity test instead of every field
+    # of a part the requested values do not touch.
     kept = F.struct(
         F.col("file_path"),
         F.col("landed_at"),
         *[v.alias(k) for k, v in values.items()],
+        F.col("metadata.matchId").alias("_probe_metadata"),
+        F.col("info.gameId").alias("_probe_info"),
     )
     aggs = [
         F.min_by(kept, F.struct(*[F.col(c) for c in KEEP_ORDER])).alias("_kept"),
@@ -85,12 +90,34 @@ def match_fields() -> dict[str, Column]:
     }
 
 
-def timeline_fields() -> dict[str, Column]:
-    """Timeline document fields the series analyses read."""
+SNAPSHOTS = "participantFrames"
+EVENTS = "events"
+FRAME_PARTS = (SNAPSHOTS, EVENTS)
+"""Per-frame parts of a timeline: the participant snapshots and the events."""
+
+
+def frame_parts(*parts: str) -> Column:
+    """``info.frames`` cut down to the named per-frame parts, one entry per frame.
+
+    Each part is taken as its own array (``info.frames.<part>``), which Spark
+    prunes to that field, so a kept copy carries, and the scan reads, only
+    the parts a job uses: snapshot jobs never shuffle events and kill-event
+    jobs never shuffle snapshots.  Positions match the frame positions.
+    """
+    first, *rest = parts
+    arrays = {p: F.col(f"info.frames.{p}") for p in parts}
+    return F.transform(
+        arrays[first],
+        lambda value, i: F.struct(value.alias(first), *[F.get(arrays[p], i).alias(p) for p in rest]),
+    )
+
+
+def timeline_fields(*parts: str) -> dict[str, Column]:
+    """Timeline fields the series analyses read: roster, game id and frame parts."""
     return {
         "roster": F.col("metadata.participants"),
         "game_id": F.col("info.gameId"),
-        "frames": F.col("info.frames"),
+        "frames": frame_parts(*(parts or FRAME_PARTS)),
     }
 
 
@@ -104,6 +131,20 @@ def kept_timelines(match_timelines: DataFrame, fields: Mapping[str, Column] | No
     return keep_first_copy(match_timelines, fields or timeline_fields())
 
 
+def frame_times() -> Column:
+    """``info.frames`` reduced to each frame's timestamp: one entry per frame.
+
+    Counting frames through one field lets the scan read that field alone
+    rather than every snapshot and event.
+    """
+    return F.col("info.frames.timestamp")
+
+
+def event_types() -> Column:
+    """Per frame, the list of its events' types (NULL where a frame has no list)."""
+    return F.transform(F.col("info.frames.events"), lambda events: events["type"])
+
+
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -157,17 +198,17 @@ def load_timelines(match_timelines: DataFrame) -> DataFrame:
         {
             "game_id": F.col("info.gameId"),
             "roster_size": n_entries(F.col("metadata.participants")),
-            "n_frames": n_entries(F.col("info.frames")),
+            "n_frames": n_entries(frame_times()),
             "n_events": F.aggregate(
-                F.coalesce(F.col("info.frames"), F.array()),
+                F.coalesce(event_types(), F.array()),
                 F.lit(0).cast("bigint"),
-                lambda acc, fr: acc + n_entries(fr["events"]).cast("bigint"),
+                lambda acc, types: acc + n_entries(types).cast("bigint"),
             ),
             "n_kill_events": F.aggregate(
-                F.coalesce(F.col("info.frames"), F.array()),
+                F.coalesce(event_types(), F.array()),
                 F.lit(0).cast("bigint"),
-                lambda acc, fr: acc
-                + n_entries(F.filter(fr["events"], lambda e: e["type"] == "CHAMPION_KILL")).cast("bigint"),
+                lambda acc, types: acc
+                + n_entries(F.filter(types, lambda t: t == "CHAMPION_KILL")).cast("bigint"),
             ),
         },
     )
@@ -274,11 +315,12 @@ def quarantine(landed: DataFrame) -> DataFrame:
     )
 
 
-def late_files(match_docs: DataFrame, match_timelines: DataFrame, max_delay_days: float = 7.0) -> DataFrame:
+def late_files(match_docs: DataFrame, landed: DataFrame, max_delay_days: float = 7.0) -> DataFrame:
     """Valid landings more than ``max_delay_days`` after their game ended.
 
     The game end comes from the kept match copy (creation time plus length),
     so late timelines are judged against the same clock as late matches.
+    ``landed`` is :func:`matchframe.sources.landed_documents`.
     """
     ends = kept_matches(
         match_docs,
@@ -287,17 +329,9 @@ def late_files(match_docs: DataFrame, match_timelines: DataFrame, max_delay_days
         "match_id",
         (F.col("game_creation") + F.col("duration_s") * F.lit(1000)).alias("end_ms"),
     )
-    parts = []
-    for kind, df in (("match", match_docs), ("timeline", match_timelines)):
-        parts.append(
-            df.filter(is_valid_document()).select(
-                F.lit(kind).alias("kind"),
-                match_id_from_path("file_path").alias("match_id"),
-                "file_path",
-                "landed_at",
-            )
-        )
-    landings = parts[0].unionByName(parts[1])
+    landings = landed.filter(F.col("valid")).select(
+        "kind", match_id_from_path("file_path").alias("match_id"), "file_path", "landed_at"
+    )
     landed_ms = epoch_micros(F.col("landed_at")) / F.lit(1000.0)
     delay = (landed_ms - F.col("end_ms")) / F.lit(86_400_000.0)
     return (
@@ -333,7 +367,7 @@ def roster_mismatch(match_docs: DataFrame, match_timelines: DataFrame) -> DataFr
 def minute_axis_check(match_docs: DataFrame, match_timelines: DataFrame) -> DataFrame:
     """Compare each game's frame count with the count its duration implies."""
     m = kept_matches(match_docs, {"duration_s": F.col("info.gameDuration")}).select("match_id", "duration_s")
-    t = kept_timelines(match_timelines, {"n_frames": n_entries(F.col("info.frames"))}).select(
+    t = kept_timelines(match_timelines, {"n_frames": n_entries(frame_times())}).select(
         "match_id", "n_frames"
     )
     expected = (F.ceil(F.col("duration_s") / F.lit(60.0)) + F.lit(1)).cast("bigint")

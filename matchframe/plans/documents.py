@@ -6,10 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators import documents as docs
 from matchframe.operators import flatten
-from matchframe.plans.inputs import match_docs, match_timelines
+from matchframe.plans.inputs import (
+    analysis_timelines,
+    match_docs,
+    match_landings,
+    timeline_counts,
+    timeline_landings,
+)
 from matchframe.sources.tables import landed_documents
 
 
+def _kept(spark: SparkSession, root: str, *parts: str) -> DataFrame:
+    """Kept timeline copies carrying only the named frame parts."""
+    return docs.kept_timelines(analysis_timelines(spark, root), docs.timeline_fields(*parts))
+
+
 def load_matches(spark: SparkSession, root: str) -> DataFrame:
     """One clean row per stored match with its game header."""
     return docs.load_matches(match_docs(spark, root))
@@ -17,22 +28,22 @@ def load_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def load_timelines(spark: SparkSession, root: str) -> DataFrame:
     """One clean row per stored timeline with frame and event counts."""
-    return docs.load_timelines(match_timelines(spark, root))
+    return docs.load_timelines(timeline_counts(spark, root))
 
 
 def pair_match_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Each stored match and whether its timeline is stored."""
-    return docs.pair_match_timeline(match_docs(spark, root), match_timelines(spark, root))
+    return docs.pair_match_timeline(match_landings(spark, root), timeline_landings(spark, root))
 
 
 def orphan_timelines(spark: SparkSession, root: str) -> DataFrame:
     """Timelines whose match document never landed readable."""
-    return docs.orphan_timelines(match_docs(spark, root), match_timelines(spark, root))
+    return docs.orphan_timelines(match_landings(spark, root), timeline_landings(spark, root))
 
 
 def shared_matches(spark: SparkSession, root: str) -> DataFrame:
     """Matches stored in more than one player's folder."""
-    return docs.shared_matches(match_docs(spark, root))
+    return docs.shared_matches(match_landings(spark, root))
 
 
 def duplicate_landings(spark: SparkSession, root: str) -> DataFrame:
@@ -42,17 +53,17 @@ def duplicate_landings(spark: SparkSession, root: str) -> DataFrame:
 
 def late_files(spark: SparkSession, root: str, max_delay_days: float = 7.0) -> DataFrame:
     """Files that landed more than ``max_delay_days`` after their game ended."""
-    return docs.late_files(match_docs(spark, root), match_timelines(spark, root), max_delay_days)
+    return docs.late_files(match_docs(spark, root), landed_documents(spark, root), max_delay_days)
 
 
 def roster_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Whether each match and its timeline list the same players in order."""
-    return docs.roster_mismatch(match_docs(spark, root), match_timelines(spark, root))
+    return docs.roster_mismatch(match_docs(spark, root), timeline_landings(spark, root, roster=True))
 
 
 def minute_axis_check(spark: SparkSession, root: str) -> DataFrame:
     """Frame count against the count the game's duration implies."""
-    return docs.minute_axis_check(match_docs(spark, root), match_timelines(spark, root))
+    return docs.minute_axis_check(match_docs(spark, root), timeline_counts(spark, root))
 
 
 def flatten_participants(spark: SparkSession, root: str) -> DataFrame:
@@ -62,28 +73,28 @@ def flatten_participants(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_frames(spark: SparkSession, root: str) -> DataFrame:
     """One row per participant snapshot of every frame of every stored timeline."""
-    return flatten.flatten_frames(docs.kept_timelines(match_timelines(spark, root)))
+    return flatten.flatten_frames(_kept(spark, root, docs.SNAPSHOTS))
 
 
 def flatten_kill_events(spark: SparkSession, root: str) -> DataFrame:
     """One row per champion kill of every stored timeline."""
-    return flatten.flatten_kill_events(docs.kept_timelines(match_timelines(spark, root)))
+    return flatten.flatten_kill_events(_kept(spark, root, docs.EVENTS))
 
 
 def flatten_damage(spark: SparkSession, root: str) -> DataFrame:
     """One row per damage entry of every champion kill."""
-    kills = flatten.flatten_kill_events(docs.kept_timelines(match_timelines(spark, root)), keep_lists=True)
+    kills = flatten.flatten_kill_events(_kept(spark, root, docs.EVENTS), keep_lists=True)
     return flatten.flatten_damage(kills)
 
 
 def missing_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Frames lacking the snapshot of some rostered participant."""
-    return flatten.missing_snapshots(docs.kept_timelines(match_timelines(spark, root)))
+    return flatten.missing_snapshots(_kept(spark, root, docs.SNAPSHOTS))
 
 
 def kill_event_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Per timeline, counts of kill events whose fields need care."""
-    return flatten.kill_event_anomalies(docs.kept_timelines(match_timelines(spark, root)))
+    return flatten.kill_event_anomalies(_kept(spark, root, docs.EVENTS))
 
 
 def quarantine_corrupt_files(spark: SparkSession, root: str) -> DataFrame:

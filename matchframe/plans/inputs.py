@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.operators import documents as docs
 from matchframe.operators import flatten
 from matchframe.operators import series as ser
-from matchframe.sources.tables import load_table
+from matchframe.schemas import ANALYSIS_TIMELINES, TIMELINE_COUNTS
+from matchframe.sources.tables import load_landings, load_narrowed, load_table
 
 
 def match_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -18,6 +19,26 @@ def match_timelines(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "match_timelines")
 
 
+def analysis_timelines(spark: SparkSession, root: str) -> DataFrame:
+    """match_timelines narrowed to the snapshot and kill-event fields analyses read."""
+    return load_narrowed(spark, root, "match_timelines", ANALYSIS_TIMELINES)
+
+
+def timeline_counts(spark: SparkSession, root: str) -> DataFrame:
+    """match_timelines narrowed to what frame and event counts read."""
+    return load_narrowed(spark, root, "match_timelines", TIMELINE_COUNTS)
+
+
+def match_landings(spark: SparkSession, root: str, roster: bool = False) -> DataFrame:
+    """match_docs narrowed to path, landing time and validity (see load_landings)."""
+    return load_landings(spark, root, "match_docs", roster)
+
+
+def timeline_landings(spark: SparkSession, root: str, roster: bool = False) -> DataFrame:
+    """match_timelines narrowed to path, landing time and validity (see load_landings)."""
+    return load_landings(spark, root, "match_timelines", roster)
+
+
 def participants(spark: SparkSession, root: str) -> DataFrame:
     """Flattened participants of every kept match copy."""
     return flatten.flatten_participants(docs.kept_matches(match_docs(spark, root)))
@@ -33,7 +54,7 @@ def participants_with_start(spark: SparkSession, root: str) -> DataFrame:
 
 def frame_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-snapshot cs, gold and combat of every kept timeline copy."""
-    return flatten.frame_metrics(docs.kept_timelines(match_timelines(spark, root)))
+    return flatten.frame_metrics(docs.kept_timelines(analysis_timelines(spark, root)))
 
 
 def cumulative_series(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,13 @@ from matchframe import PARTICIPANT_KEY
 from matchframe.operators import farming as fm
 from matchframe.operators import players as pl
 from matchframe.operators import series as ser
-from matchframe.operators.documents import epoch_ms_to_timestamp, kept_matches, kept_timelines
+from matchframe.operators.documents import (
+    SNAPSHOTS,
+    epoch_ms_to_timestamp,
+    kept_matches,
+    kept_timelines,
+    timeline_fields,
+)
 from matchframe.operators.flatten import flatten_frames, flatten_participants
 from matchframe.plans import inputs
 from matchframe.plans.storage import persist_table, work_root
@@ -61,7 +67,7 @@ def _selected(spark: SparkSession, root: str) -> DataFrame:
         _profiles(spark, root),
         _history(spark, root),
         inputs.match_docs(spark, root),
-        inputs.match_timelines(spark, root),
+        inputs.timeline_landings(spark, root),
     )
 
 
@@ -83,12 +89,14 @@ def ingest_run_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def player_matches(spark: SparkSession, root: str) -> DataFrame:
     """Every history entry with its stored documents and the player's participant id."""
-    return pl.player_matches(_history(spark, root), inputs.match_docs(spark, root), inputs.match_timelines(spark, root))
+    return pl.player_matches(
+        _history(spark, root), inputs.match_landings(spark, root), inputs.timeline_landings(spark, root, roster=True)
+    )
 
 
 def locate_participants(spark: SparkSession, root: str) -> DataFrame:
     """Each rostered player's participant id in every stored timeline."""
-    rosters = kept_timelines(inputs.match_timelines(spark, root), {"roster": F.col("metadata.participants")})
+    rosters = kept_timelines(inputs.timeline_landings(spark, root, roster=True), {"roster": F.col("metadata.participants")})
     return pl.locate_participants(rosters)
 
 
@@ -116,7 +124,7 @@ def single_player_farming(spark: SparkSession, root: str, player_name: str | Non
     Without a name, the folder with the most match files is reported.
     """
     docs = inputs.match_docs(spark, root)
-    mine = _player_matches(spark, root, docs, player_name)
+    mine = _player_matches(spark, root, inputs.match_landings(spark, root), player_name)
     kept = kept_matches(docs).join(mine, "match_id", "left_semi")
     located = pl.locate_participants(kept.select("match_id", "roster"))
     report = fm.farming_report(flatten_participants(kept), keep=["game_mode"])
@@ -147,9 +155,9 @@ def single_player_pace(spark: SparkSession, root: str, player_name: str | None =
     participant's frames of one game, so restricting to those games first
     changes no value.
     """
-    timelines = inputs.match_timelines(spark, root)
-    mine = _player_matches(spark, root, timelines, player_name)
-    kept = kept_timelines(timelines)
+    timelines = inputs.analysis_timelines(spark, root)
+    mine = _player_matches(spark, root, inputs.timeline_landings(spark, root), player_name)
+    kept = kept_timelines(timelines, timeline_fields(SNAPSHOTS))
     me = _me(mine, kept)
     pace = ser.pace_report(flatten_frames(kept.join(me, "match_id", "left_semi"))).join(me, list(PARTICIPANT_KEY))
     advice = ser.zscore_summary(pace).select(*PARTICIPANT_KEY, "advice")
@@ -176,11 +184,14 @@ def single_player_match_report(spark: SparkSession, root: str, player_name: str
     from matchframe.operators.flatten import frame_metrics
     from matchframe.plans import models
 
-    timelines = inputs.match_timelines(spark, root)
+    timelines = inputs.analysis_timelines(spark, root)
     docs = inputs.match_docs(spark, root)
-    player = _player(spark, timelines, player_name)
+    timeline_landings = inputs.timeline_landings(spark, root)
+    player = _player(spark, timeline_landings, player_name)
     puuid = pl.current_puuid(_profiles(spark, root))
-    in_folder = pl.folder_matches(timelines, player).join(pl.folder_matches(docs, player), ["player_name", "match_id"])
+    in_folder = pl.folder_matches(timeline_landings, player).join(
+        pl.folder_matches(inputs.match_landings(spark, root), player), ["player_name", "match_id"]
+    )
     mine = in_folder.join(puuid, "player_name").select("match_id", "puuid")
     kept = kept_timelines(timelines)
     me = _me(mine, kept)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators import farming as fm
 from matchframe.operators import series as ser
-from matchframe.operators.documents import kept_timelines
+from matchframe.operators.documents import SNAPSHOTS, kept_timelines, timeline_fields
 from matchframe.operators.flatten import flatten_frames
 from matchframe.plans import inputs
 from matchframe.plans.storage import persist_table, work_root
@@ -31,7 +31,7 @@ def minute_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 def pace_report(spark: SparkSession, root: str) -> DataFrame:
     """Per frame: cs, z-score, near-mean flag, pace curves and band."""
-    frames = flatten_frames(kept_timelines(inputs.match_timelines(spark, root)))
+    frames = flatten_frames(kept_timelines(inputs.analysis_timelines(spark, root), timeline_fields(SNAPSHOTS)))
     return ser.pace_report(frames)
 
 

@@ -15,6 +15,7 @@ from matchframe.operators import store
 from matchframe.operators.documents import kept_matches, kept_timelines
 from matchframe.operators.flatten import flatten_participants, frame_metrics
 from matchframe.plans.storage import work_root
+from matchframe.schemas import ANALYSIS_TIMELINES
 from matchframe.sources.tables import KINDS, stream_table
 from matchframe.streaming import landing
 
@@ -57,7 +58,7 @@ def streaming_series_refresh(spark: SparkSession, root: str, max_files: int | No
     """Keep the per-frame metric series current as timeline files land."""
     base = f"{work_root(spark, root)}/streams/series_refresh"
     query = landing.first_landing_stream(
-        stream_table(spark, root, "match_timelines", max_files),
+        stream_table(spark, root, "match_timelines", max_files, schema=ANALYSIS_TIMELINES),
         keep=kept_timelines,
         derive=lambda kept: ser.cumulative_series(frame_metrics(kept)),
         out=f"{base}/out",

@@ -76,3 +76,29 @@ TABLE_SCHEMAS = {
     "ingest_requests": INGEST_REQUESTS,
 }
 
+
+# Narrowed reads.  Spark prunes nested fields a query projects through
+# structs and single arrays of structs, but not through map values or arrays
+# of arrays, and a NULL test of a whole struct projects no field at all.
+# Jobs that analyse documents read them with these declared subsets, so the
+# Parquet reader skips every other field; reading a subset never changes the
+# values or the nullness of what it keeps.
+
+DAMAGE_VALUES = "STRUCT<participantId: INT, magicDamage: BIGINT, physicalDamage: BIGINT, trueDamage: BIGINT>"
+
+ANALYSIS_TIMELINES = (
+    "file_path STRING, landed_at TIMESTAMP_NTZ, "
+    "metadata STRUCT<matchId: STRING, participants: ARRAY<STRING>>, "
+    "info STRUCT<gameId: BIGINT, frames: ARRAY<STRUCT<timestamp: BIGINT, "
+    "participantFrames: MAP<STRING, STRUCT<minionsKilled: BIGINT, totalGold: BIGINT>>, "
+    "events: ARRAY<STRUCT<type: STRING, killerId: INT, victimId: INT, assistingParticipantIds: ARRAY<INT>, "
+    f"victimDamageDealt: ARRAY<{DAMAGE_VALUES}>, victimDamageReceived: ARRAY<{DAMAGE_VALUES}>>>>>>"
+)
+"""Timeline fields every series, flattening and kill-event job reads."""
+
+TIMELINE_COUNTS = (
+    "file_path STRING, landed_at TIMESTAMP_NTZ, "
+    "metadata STRUCT<matchId: STRING, participants: ARRAY<STRING>>, "
+    "info STRUCT<gameId: BIGINT, frames: ARRAY<STRUCT<timestamp: BIGINT, events: ARRAY<STRUCT<type: STRING>>>>>"
+)
+"""Timeline fields that frame and event counts read."""

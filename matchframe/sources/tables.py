@@ -25,6 +25,11 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def load_narrowed(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """Read one landed table with a declared subset of its (nested) fields."""
+    return spark.read.schema(schema).parquet(table_path(root, name))
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -32,13 +37,15 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one landed table as a file stream with its declared schema.
+def stream_table(
+    spark: SparkSession, root: str, name: str, max_files: int | None = None, schema: str | None = None
+) -> DataFrame:
+    """Read one landed table as a file stream with its declared (or a narrowed) schema.
 
     A table stored as a folder of files is streamed file by file as files
     arrive; a table stored as a single file is picked out of ``root`` by name.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.schema(schema or TABLE_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(root, name)
@@ -47,15 +54,32 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
 
 
+def load_landings(spark: SparkSession, root: str, name: str, roster: bool = False) -> DataFrame:
+    """A document table narrowed to what landing checks read.
+
+    Columns are ``file_path``, ``landed_at`` and the two document parts cut
+    down to one field each (plus the roster when ``roster`` is set).  A
+    document part is NULL exactly when the whole part is NULL: Parquet keeps
+    a struct's nullness in every one of its leaves, so the narrowed read
+    gives the same validity test as the full documents while reading a
+    sliver of them.  (Spark prunes nested fields by the fields a query
+    projects, and a NULL test of a whole struct projects none, so without
+    this narrowing such a test reads every field of every document.)
+    """
+    metadata = "matchId: STRING" + (", participants: ARRAY<STRING>" if roster else "")
+    schema = f"file_path STRING, landed_at TIMESTAMP_NTZ, metadata STRUCT<{metadata}>, info STRUCT<gameId: BIGINT>"
+    return spark.read.schema(schema).parquet(table_path(root, name))
+
+
 def landed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Both document tables as one table of (kind, file_path, landed_at, valid).
 
-    Only the file columns and the two validity tests are read, so the scan
-    never touches the document bodies.
+    Read through :func:`load_landings`, so the scan never touches the
+    document bodies.
     """
     parts = []
     for kind, name in KINDS.items():
-        df = load_table(spark, root, name)
+        df = load_landings(spark, root, name)
         parts.append(
             df.select(
                 F.lit(kind).alias("kind"),

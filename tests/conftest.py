@@ -43,6 +43,7 @@ def spark(scratch: Path) -> SparkSession:
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.driver.memory", "6g")
+        .config("spark.sql.maxMetadataStringLength", "100000")
     )
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)

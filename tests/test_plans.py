@@ -72,3 +72,27 @@ def test_series_scan_reads_only_frames_and_roster(spark, data_dir):
     schema = " ".join(line for line in plan.splitlines() if "ReadSchema" in line)
     assert "match_docs" not in plan
     assert "currentGold" not in schema and "level" not in schema
+
+
+def _read_schemas(df) -> list[str]:
+    return [line.split("ReadSchema: ", 1)[1] for line in _plan(df).splitlines() if "ReadSchema: " in line]
+
+
+@pytest.mark.parametrize("name", ["pair_match_timeline", "orphan_timelines", "shared_matches", "duplicate_landings", "late_files"])
+def test_landing_checks_read_no_document_bodies(spark, data_dir, name):
+    for schema in _read_schemas(job(name)(spark, str(data_dir / "sf0.001"))):
+        assert "frames" not in schema and "championName" not in schema, schema
+
+
+@pytest.mark.parametrize("name", ["flatten_frames", "pace_report", "missing_snapshots"])
+def test_snapshot_jobs_read_no_events(spark, data_dir, name):
+    schemas = _read_schemas(job(name)(spark, str(data_dir / "sf0.001")))
+    assert any("participantFrames" in s for s in schemas)
+    assert all("events" not in s for s in schemas)
+
+
+@pytest.mark.parametrize("name", ["flatten_kill_events", "kill_event_anomalies"])
+def test_event_jobs_read_no_snapshots(spark, data_dir, name):
+    schemas = _read_schemas(job(name)(spark, str(data_dir / "sf0.001")))
+    assert any("events" in s for s in schemas)
+    assert all("participantFrames" not in s and "currentGold" not in s for s in schemas)

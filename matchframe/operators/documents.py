@@ -78,6 +78,41 @@ def keep_first_copy(
     )
 
 
+PARTICIPANT_PARTS = (
+    "championName",
+    "individualPosition",
+    "challenges",
+    "totalMinionsKilled",
+    "neutralMinionsKilled",
+)
+"""End-of-game participant fields the farming and summary analyses read."""
+
+
+def _zip_parts(base: str, parts: tuple[str, ...]) -> Column:
+    """``<base>`` (an array of structs) cut down to ``parts``, position by position.
+
+    Each part is taken as its own array (``<base>.<part>``), which Spark
+    prunes to that field; the parts are zipped back by position, so a kept
+    copy carries, and the scan reads, only those fields.
+    """
+    first, *rest = parts
+    arrays = {p: F.col(f"{base}.{p}") for p in parts}
+    return F.transform(
+        arrays[first],
+        lambda value, i: F.struct(value.alias(first), *[F.get(arrays[p], i).alias(p) for p in rest]),
+    )
+
+
+def participant_parts(*parts: str) -> Column:
+    """``info.participants`` cut down to the named fields (default PARTICIPANT_PARTS)."""
+    return _zip_parts("info.participants", tuple(parts or PARTICIPANT_PARTS))
+
+
+def participant_count() -> Column:
+    """Number of entries of ``info.participants`` (0 when NULL), read through one field."""
+    return n_entries(F.col("info.participants.participantId"))
+
+
 def match_fields() -> dict[str, Column]:
     """Match document fields the farming and summary analyses read."""
     return {
@@ -86,7 +121,7 @@ def match_fields() -> dict[str, Column]:
         "game_creation": F.col("info.gameCreation"),
         "duration_s": F.col("info.gameDuration"),
         "game_mode": F.col("info.gameMode"),
-        "participants": F.col("info.participants"),
+        "participants": participant_parts(),
     }
 
 
@@ -104,12 +139,7 @@ def frame_parts(*parts: str) -> Column:
     the parts a job uses: snapshot jobs never shuffle events and kill-event
     jobs never shuffle snapshots.  Positions match the frame positions.
     """
-    first, *rest = parts
-    arrays = {p: F.col(f"info.frames.{p}") for p in parts}
-    return F.transform(
-        arrays[first],
-        lambda value, i: F.struct(value.alias(first), *[F.get(arrays[p], i).alias(p) for p in rest]),
-    )
+    return _zip_parts("info.frames", parts)
 
 
 def timeline_fields(*parts: str) -> dict[str, Column]:
@@ -176,7 +206,7 @@ def load_matches(match_docs: DataFrame) -> DataFrame:
             "game_mode": F.col("info.gameMode"),
             "duration_s": F.col("info.gameDuration"),
             "game_creation": F.col("info.gameCreation"),
-            "n_participants": n_entries(F.col("info.participants")),
+            "n_participants": participant_count(),
         },
         extra_aggs={"n_folders": F.count_distinct("folder").cast("int")},
     )
@@ -346,7 +376,7 @@ def roster_mismatch(match_docs: DataFrame, match_timelines: DataFrame) -> DataFr
     """Does each match list the same players, in the same order, as its timeline?"""
     m = kept_matches(
         match_docs,
-        {"m_roster": F.col("metadata.participants"), "match_size": n_entries(F.col("info.participants"))},
+        {"m_roster": F.col("metadata.participants"), "match_size": participant_count()},
     ).select("match_id", "m_roster", "match_size")
     t = kept_timelines(
         match_timelines,

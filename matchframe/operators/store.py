@@ -73,16 +73,21 @@ def _append_new(df: DataFrame, path: str, key: list[str], schema: str) -> int:
     return 0
 
 
-def ingest_landed(kind: str, landed: DataFrame, store: str) -> None:
+def ingest_landed(kind: str, landed: DataFrame, store: str, landings: DataFrame | None = None) -> None:
     """Add one batch of landed rows of one kind to the store.
 
     ``landed`` rows carry ``src_file`` and ``src_row``
     (:func:`with_source_identity`).  Valid rows go to the landings log and,
     for match ids not stored yet, their earliest copy goes to the documents
-    table; unreadable rows go to the rejects log.
+    table; unreadable rows go to the rejects log.  ``landings``, when given,
+    is the same rows read narrowed to path, time and validity
+    (:func:`matchframe.sources.load_landings`); the two logs are built from
+    it, so only the documents table reads document bodies.
     """
     spark = landed.sparkSession
-    keyed = landed.withColumn("match_id", match_id_from_path("file_path")).withColumn("kind", F.lit(kind))
+    keyed = (landings if landings is not None else landed).withColumn(
+        "match_id", match_id_from_path("file_path")
+    ).withColumn("kind", F.lit(kind))
     ident = ["kind", "match_id", "file_path", "landed_at", "src_file", "src_row"]
     valid = keyed.filter(is_valid_document())
     docs = keep_first_copy(landed, {"metadata": F.col("metadata"), "info": F.col("info")}).drop("copies")

@@ -113,10 +113,11 @@ def document_store(spark: SparkSession, root: str) -> DataFrame:
     """
     from matchframe.operators import store
     from matchframe.plans.storage import work_root
-    from matchframe.sources.tables import KINDS, load_table
+    from matchframe.sources.tables import KINDS, load_landings, load_table
 
     path = f"{work_root(spark, root)}/store"
     for kind, table in KINDS.items():
         landed = store.with_source_identity(load_table(spark, root, table))
-        store.ingest_landed(kind, landed, path)
+        landings = store.with_source_identity(load_landings(spark, root, table))
+        store.ingest_landed(kind, landed, path, landings)
     return store.store_view(spark, path)

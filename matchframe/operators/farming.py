@@ -139,13 +139,30 @@ def player_weekly_farming(report: DataFrame) -> DataFrame:
 
 def position_minute_profile(intervals: DataFrame, participants: DataFrame) -> DataFrame:
     """Per position and minute over classic games: mean cs and gold gain, weak share."""
+    return minute_profile(intervals, participants, "position")
+
+
+def champion_minute_profile(intervals: DataFrame, participants: DataFrame) -> DataFrame:
+    """Per champion and minute over classic games: mean cs and gold gain, weak share."""
+    return minute_profile(intervals, participants, "champion_name")
+
+
+def minute_profile(intervals: DataFrame, participants: DataFrame, by: str) -> DataFrame:
+    """Per value of ``by`` (a participant column) and game minute, over classic games.
+
+    Reference curves to compare a player's minutes against: the number of
+    participant minutes, mean creep and gold gain, and the share of minutes
+    the weak-minute rule labels weak.  The aggregate is partial-then-final,
+    so a group as large as a third of all minutes costs one row per task
+    before the shuffle.
+    """
     from matchframe.operators.series import weak_label
 
     joined = intervals.join(
-        participants.select(*PARTICIPANT_KEY, "position", "game_mode"), list(PARTICIPANT_KEY)
+        participants.select(*PARTICIPANT_KEY, by, "game_mode"), list(PARTICIPANT_KEY)
     ).filter(F.col("game_mode") == CLASSIC)
     weak = (weak_label(F.col("cs_diff"), F.col("deaths_diff")) == "weak").cast("double")
-    return joined.groupBy("position", "minute").agg(
+    return joined.groupBy(by, "minute").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("cs_diff").alias("mean_cs_diff"),
         F.avg("gold_diff").alias("mean_gold_diff"),

@@ -60,6 +60,11 @@ def position_minute_profile(spark: SparkSession, root: str) -> DataFrame:
     return fm.position_minute_profile(inputs.minute_intervals(spark, root), inputs.participants(spark, root))
 
 
+def champion_minute_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Reference curves: mean creep and gold gain per champion and minute."""
+    return fm.champion_minute_profile(inputs.minute_intervals(spark, root), inputs.participants(spark, root))
+
+
 def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per player: classic games with timelines and mean per-minute metrics."""
     participants = inputs.participants(spark, root)

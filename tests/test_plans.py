@@ -96,3 +96,20 @@ def test_event_jobs_read_no_snapshots(spark, data_dir, name):
     schemas = _read_schemas(job(name)(spark, str(data_dir / "sf0.001")))
     assert any("events" in s for s in schemas)
     assert all("participantFrames" not in s and "currentGold" not in s for s in schemas)
+
+
+@pytest.mark.parametrize(
+    "name, kinds",
+    [
+        ("combat_per_frame", 1),
+        ("pace_report", 1),
+        ("label_weak_minutes", 1),
+        ("kill_event_anomalies", 1),
+        ("farming_report", 1),
+        ("match_summary", 2),
+    ],
+)
+def test_one_shuffle_per_document_kind_after_a_partial_aggregate(spark, data_dir, name, kinds):
+    plan = _plan(job(name)(spark, str(data_dir / "sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == kinds, plan
+    assert plan.count("partial_min_by") == kinds

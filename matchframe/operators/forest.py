@@ -28,11 +28,20 @@ def _segment_starts(keys: np.ndarray) -> np.ndarray:
 
 
 def node_min_max(node: np.ndarray, values: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per-node column minima and maxima; every node 0..n_nodes-1 must own an entry."""
-    order = np.argsort(node, kind="stable")
-    starts = np.searchsorted(node[order], np.arange(n_nodes))
-    ordered = values[order]
-    return np.minimum.reduceat(ordered, starts, axis=0), np.maximum.reduceat(ordered, starts, axis=0)
+    """Per-node column minima and maxima; every node 0..n_nodes-1 must own an entry.
+
+    Unbuffered ``minimum.at`` / ``maximum.at`` over (node, column) cells in
+    one flat pass: no sort, and no per-node overhead for the many tiny
+    nodes of deep levels.
+    """
+    n_cols = values.shape[1]
+    cells = (node[:, None] * n_cols + np.arange(n_cols)).ravel()
+    flat = values.ravel()
+    lo = np.full(n_nodes * n_cols, np.inf)
+    hi = np.full(n_nodes * n_cols, -np.inf)
+    np.minimum.at(lo, cells, flat)
+    np.maximum.at(hi, cells, flat)
+    return lo.reshape(n_nodes, n_cols), hi.reshape(n_nodes, n_cols)
 
 
 def _best_splits(node, x, w, wy, n_nodes, tot_w, tot_wy):

@@ -42,6 +42,11 @@ def isolation_scores(
     depth ceil(log2(sample size)).  A row's path length is its leaf depth
     plus the expected length below a leaf of that many training rows; the
     score is 2^(-mean length / c(sample size)), and 0.5 for a single row.
+
+    When a group has no more rows than the sample size, every tree is grown
+    on all of its rows, so each row's path is the path it took while the
+    tree was grown; such groups take their path lengths from the growing
+    pass instead of routing every row down every tree a second time.
     """
     sizes = np.array([len(x) for x in groups], dtype=np.int64)
     if len(groups) == 0:
@@ -52,7 +57,8 @@ def isolation_scores(
     psi = np.minimum(sizes, max_samples)
     depth_limit = np.ceil(np.log2(np.maximum(psi, 2))).astype(np.int64)
 
-    samp_rows, samp_g, pt_rows, pt_g = [], [], [], []
+    whole = psi == sizes
+    samp_rows, samp_g, samp_self, pt_rows, pt_g = [], [], [], [], []
     for p, (n, off) in enumerate(zip(sizes, offsets)):
         if n == 0:
             continue
@@ -60,24 +66,33 @@ def isolation_scores(
         order = np.argsort(rngs[p].random((n_trees, n)), axis=1)[:, : psi[p]]
         samp_rows.append(off + order.ravel())
         samp_g.append(np.repeat(roots, psi[p]))
-        pt_rows.append(off + np.tile(np.arange(n), n_trees))
-        pt_g.append(np.repeat(roots, n))
+        samp_self.append(np.full(n_trees * psi[p], whole[p]))
+        if not whole[p]:
+            pt_rows.append(off + np.tile(np.arange(n), n_trees))
+            pt_g.append(np.repeat(roots, n))
     if not samp_rows:
         return [np.zeros(0) for _ in groups]
     s_rows = np.concatenate(samp_rows)
     s_g = np.concatenate(samp_g)
-    q_rows = np.concatenate(pt_rows)
-    q_g = np.concatenate(pt_g)
+    s_self = np.concatenate(samp_self)
+    q_rows = np.concatenate(pt_rows) if pt_rows else np.zeros(0, dtype=np.int64)
+    q_g = np.concatenate(pt_g) if pt_g else np.zeros(0, dtype=np.int64)
     node_group = np.repeat(np.arange(len(groups)), n_trees)
     path_sum = np.zeros(len(X))
     depth = 0
-    while len(q_rows):
+    while len(q_rows) or len(s_rows):
         n_nodes = len(node_group)
         cnt = np.bincount(s_g, minlength=n_nodes)
         mins, maxs = node_min_max(s_g, X[s_rows], n_nodes)
         varying = maxs > mins
         can = (cnt >= 2) & (depth < depth_limit[node_group]) & varying.any(axis=1)
 
+        # rows of whole-sample groups end their path where their growing entry stops
+        finished = ~can[s_g] & s_self
+        if finished.any():
+            path_sum += np.bincount(
+                s_rows[finished], weights=depth + average_path_length(cnt[s_g[finished]]), minlength=len(X)
+            )
         done = ~can[q_g]
         if done.any():
             path_sum += np.bincount(
@@ -98,6 +113,7 @@ def isolation_scores(
         rank[split] = np.arange(len(split))
 
         keep = can[s_g]
+        s_self = s_self[keep]
         s_rows, r = s_rows[keep], rank[s_g[keep]]
         s_g = 2 * r + (X[s_rows, feat[r]] > thr[r])
         keep = ~done

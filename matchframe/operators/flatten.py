@@ -23,11 +23,13 @@ KILL = "CHAMPION_KILL"
 """Event type of a champion kill; every other event type is ignored."""
 
 
-def flatten_participants(kept_matches: DataFrame) -> DataFrame:
+def flatten_participants(kept_matches: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
     """One row per entry of ``info.participants``, aligned with the roster by position.
 
     ``participant_id`` is the 1-based position, not the entry's own field, and
     ``puuid`` is the roster entry at the same position (NULL past its end).
+    ``extra`` maps further participant fields (carried by the kept copy) to
+    output column names, appended after the standard columns.
     """
     exploded = kept_matches.select(
         "match_id",
@@ -49,6 +51,7 @@ def flatten_participants(kept_matches: DataFrame) -> DataFrame:
         F.col("p.challenges.kda").alias("kda"),
         F.col("p.totalMinionsKilled").alias("lane_cs"),
         F.col("p.neutralMinionsKilled").alias("neutral_cs"),
+        *[F.col(f"p.{field}").alias(name) for field, name in (extra or {}).items()],
     )
 
 

@@ -177,3 +177,71 @@ def match_summary(participants: DataFrame, series: DataFrame) -> DataFrame:
         "kda",
         *[F.try_divide(F.col(m).cast("double"), d).alias(f"avg_{m}") for m in METRICS],
     )
+
+
+LANES = ("TOP", "JUNGLE", "MIDDLE", "BOTTOM", "UTILITY")
+"""Positions with one player per team, whose opponents are compared."""
+
+BLUE, RED = 100, 200
+"""Team ids of the two sides."""
+
+GAP_MINUTES = (10, 15)
+"""Game minutes at which lane opponents are compared."""
+
+
+def lane_opponent_gap(participants: DataFrame, series: DataFrame, minutes: tuple[int, ...] = GAP_MINUTES) -> DataFrame:
+    """Per classic match and lane: creep-score and gold gap between the two opponents.
+
+    ``participants`` holds ``match_id``, ``participant_id``, ``game_mode``,
+    ``position`` and ``team_id``; ``series`` is the cumulative series.  A
+    lane is compared only when each team has exactly one player in it; the
+    gap at minute m is the blue player's cumulative value at frame m minus
+    the red player's, NULL when either lacks that frame's snapshot.  Each
+    match-lane is one grouped row, so no pairs are formed, and both inputs
+    stay partitioned by match_id.
+    """
+    lanes = participants.filter((F.col("game_mode") == "CLASSIC") & F.col("position").isin(*LANES))
+
+    def side(team: int) -> Column:
+        return F.col("team_id") == team
+
+    paired = (
+        lanes.groupBy("match_id", "position")
+        .agg(
+            F.count(F.when(side(BLUE), 1)).alias("_n_blue"),
+            F.count(F.when(side(RED), 1)).alias("_n_red"),
+            F.max(F.when(side(BLUE), F.col("participant_id"))).alias("blue_participant_id"),
+            F.max(F.when(side(RED), F.col("participant_id"))).alias("red_participant_id"),
+        )
+        .filter((F.col("_n_blue") == 1) & (F.col("_n_red") == 1))
+        .drop("_n_blue", "_n_red")
+    )
+    at = series.filter(F.col("frame_idx").isin(*minutes)).groupBy(*PARTICIPANT_KEY).agg(
+        *[
+            F.max(F.when(F.col("frame_idx") == m, F.col(c))).alias(f"{c}_{m}")
+            for m in minutes
+            for c in ("cs", "gold")
+        ]
+    )
+
+    def values(prefix: str) -> DataFrame:
+        return at.select(
+            "match_id",
+            F.col("participant_id").alias(f"{prefix}_participant_id"),
+            *[F.col(f"{c}_{m}").alias(f"{prefix}_{c}_{m}") for m in minutes for c in ("cs", "gold")],
+        )
+
+    joined = paired.join(values("blue"), ["match_id", "blue_participant_id"], "left").join(
+        values("red"), ["match_id", "red_participant_id"], "left"
+    )
+    return joined.select(
+        "match_id",
+        "position",
+        "blue_participant_id",
+        "red_participant_id",
+        *[
+            (F.col(f"blue_{c}_{m}") - F.col(f"red_{c}_{m}")).alias(f"{c}_gap_{m}")
+            for m in minutes
+            for c in ("cs", "gold")
+        ],
+    )

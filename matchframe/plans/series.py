@@ -65,6 +65,16 @@ def champion_minute_profile(spark: SparkSession, root: str) -> DataFrame:
     return fm.champion_minute_profile(inputs.minute_intervals(spark, root), inputs.participants(spark, root))
 
 
+def lane_opponent_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Per classic match and lane: creep and gold gap between opponents at minutes 10 and 15."""
+    from matchframe.operators.documents import PARTICIPANT_PARTS, kept_matches, match_fields, participant_parts
+    from matchframe.operators.flatten import flatten_participants
+
+    fields = {**match_fields(), "participants": participant_parts(*PARTICIPANT_PARTS, "teamId")}
+    participants = flatten_participants(kept_matches(inputs.match_docs(spark, root), fields), {"teamId": "team_id"})
+    return ser.lane_opponent_gap(participants, inputs.cumulative_series(spark, root))
+
+
 def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per player: classic games with timelines and mean per-minute metrics."""
     participants = inputs.participants(spark, root)

@@ -178,3 +178,30 @@ def test_kept_copy_and_rejects(spark):
     assert kept[0].match_id == "K1" and kept[0].n_folders == 3
     store = docs.keep_first_copy(b.match_docs(spark, rows), {"d": F.col("info.gameDuration")}).collect()[0]
     assert store.file_path == "data/Ann/match_K1.json" and store.copies == 3
+
+
+def test_lane_opponent_gap(spark):
+    # made-up game: MIDDLE has one player per team; TOP has two blue players, so it is skipped
+    def p(puuid, team, position):
+        row = b.participant(puuid, 0, 0, position=position)
+        row["teamId"] = team
+        return row
+
+    players = [p("b1", 100, "MIDDLE"), p("r1", 200, "MIDDLE"), p("b2", 100, "TOP"), p("b3", 100, "TOP"), p("r2", 200, "TOP")]
+    roster = [x["puuid"] for x in players]
+    match = b.match_row("data/x/match_L1.json", "L1", roster, players, 1200)
+    frames = []
+    for i in range(16):
+        snaps = {str(k): b.snapshot(k, 10 * i + k, 500 + 100 * i * k) for k in range(1, 6)}
+        if i == 15:
+            del snaps["2"]  # the red mid player's snapshot is missing at minute 15
+        frames.append(b.frame(i, snaps, []))
+    timeline = b.timeline_row("data/x/match_L1_timeline.json", "L1", roster, frames)
+    fields = {**docs.match_fields(), "participants": docs.participant_parts(*docs.PARTICIPANT_PARTS, "teamId")}
+    parts = flatten.flatten_participants(docs.kept_matches(b.match_docs(spark, [match]), fields), {"teamId": "team_id"})
+    cum = series.cumulative_series(flatten.frame_metrics(docs.kept_timelines(b.match_timelines(spark, [timeline]))))
+    rows = series.lane_opponent_gap(parts, cum).collect()
+    assert [(r.position, r.blue_participant_id, r.red_participant_id) for r in rows] == [("MIDDLE", 1, 2)]
+    r = rows[0]
+    assert (r.cs_gap_10, r.gold_gap_10) == (-1, -1000)
+    assert r.cs_gap_15 is None and r.gold_gap_15 is None

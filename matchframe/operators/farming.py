@@ -186,3 +186,39 @@ def player_career_summary(summary: DataFrame, participants: DataFrame) -> DataFr
         F.avg("avg_damage_done").alias("mean_damage_done"),
         F.avg("kda").alias("mean_kda"),
     )
+
+
+FORM_GAMES = 10
+"""Number of a player's previous games that define their current form."""
+
+
+def player_form_trend(report: DataFrame, persist, k: int = FORM_GAMES) -> DataFrame:
+    """Per player and classic game in time order: the creep rate against recent form.
+
+    ``report`` is :func:`farming_report` keeping ``game_mode`` and
+    ``game_start``.  Games of one player are ordered by start time, then
+    match id and participant id; ``game_index`` is the 1-based position.
+    ``prev_games`` counts the up to ``k`` games before it and
+    ``prev_avg_cs_per_minute`` is their mean rate (NULL without any);
+    ``form_delta`` is this game's rate minus that mean.  Ranking and the
+    trailing mean never key a shuffle by player alone, so one very active
+    player does not land on one executor (see :mod:`matchframe.operators.ordering`).
+    """
+    from matchframe.operators.ordering import sorted_rank, trailing_mean
+
+    rows = classic_rates(report).filter(F.col("puuid").isNotNull()).select(
+        "puuid", "match_id", "participant_id", "game_start", "cs_per_minute"
+    )
+    ranked = sorted_rank(rows, ["puuid"], ["game_start", "match_id", "participant_id"], persist)
+    out = trailing_mean(ranked, ["puuid"], "cs_per_minute", k)
+    return out.select(
+        "puuid",
+        "match_id",
+        "participant_id",
+        "game_start",
+        F.col("rank").alias("game_index"),
+        "cs_per_minute",
+        F.col("prev_n").cast("int").alias("prev_games"),
+        F.col("prev_mean_cs_per_minute").alias("prev_avg_cs_per_minute"),
+        (F.col("cs_per_minute") - F.col("prev_mean_cs_per_minute")).alias("form_delta"),
+    )

@@ -45,3 +45,12 @@ def player_weekly_farming(spark: SparkSession, root: str) -> DataFrame:
     """Per player and calendar week: classic games and mean creep rate."""
     report = fm.farming_report(inputs.participants_with_start(spark, root), keep=["game_mode", "game_start"])
     return fm.player_weekly_farming(report)
+
+
+def player_form_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per player and classic game: creep rate against the mean of the player's previous ten games."""
+    from matchframe.plans.storage import persist_table, work_root
+
+    report = fm.farming_report(inputs.participants_with_start(spark, root), keep=["game_mode", "game_start"])
+    base = f"{work_root(spark, root)}/form_order"
+    return fm.player_form_trend(report, lambda df: persist_table(df, base))

@@ -189,33 +189,44 @@ GAP_MINUTES = (10, 15)
 """Game minutes at which lane opponents are compared."""
 
 
-def lane_opponent_gap(participants: DataFrame, series: DataFrame, minutes: tuple[int, ...] = GAP_MINUTES) -> DataFrame:
-    """Per classic match and lane: creep-score and gold gap between the two opponents.
+def lane_pairs(participants: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per classic match and lane with exactly one player per team.
 
     ``participants`` holds ``match_id``, ``participant_id``, ``game_mode``,
-    ``position`` and ``team_id``; ``series`` is the cumulative series.  A
-    lane is compared only when each team has exactly one player in it; the
-    gap at minute m is the blue player's cumulative value at frame m minus
-    the red player's, NULL when either lacks that frame's snapshot.  Each
-    match-lane is one grouped row, so no pairs are formed, and both inputs
-    stay partitioned by match_id.
+    ``position`` and ``team_id`` (and any ``extra`` columns, returned as
+    ``blue_<c>`` and ``red_<c>``).  Each match-lane is one grouped row, so
+    no pairs are formed by joining players to players.
     """
     lanes = participants.filter((F.col("game_mode") == "CLASSIC") & F.col("position").isin(*LANES))
 
     def side(team: int) -> Column:
         return F.col("team_id") == team
 
-    paired = (
+    cols = ["participant_id", *extra]
+    return (
         lanes.groupBy("match_id", "position")
         .agg(
             F.count(F.when(side(BLUE), 1)).alias("_n_blue"),
             F.count(F.when(side(RED), 1)).alias("_n_red"),
-            F.max(F.when(side(BLUE), F.col("participant_id"))).alias("blue_participant_id"),
-            F.max(F.when(side(RED), F.col("participant_id"))).alias("red_participant_id"),
+            *[F.max(F.when(side(BLUE), F.col(c))).alias(f"blue_{c}") for c in cols],
+            *[F.max(F.when(side(RED), F.col(c))).alias(f"red_{c}") for c in cols],
         )
         .filter((F.col("_n_blue") == 1) & (F.col("_n_red") == 1))
         .drop("_n_blue", "_n_red")
     )
+
+
+def lane_opponent_gap(participants: DataFrame, series: DataFrame, minutes: tuple[int, ...] = GAP_MINUTES) -> DataFrame:
+    """Per classic match and lane: creep-score and gold gap between the two opponents.
+
+    ``participants`` holds ``match_id``, ``participant_id``, ``game_mode``,
+    ``position`` and ``team_id``; ``series`` is the cumulative series.  A
+    lane is compared only when each team has exactly one player in it (see
+    :func:`lane_pairs`); the gap at minute m is the blue player's cumulative
+    value at frame m minus the red player's, NULL when either lacks that
+    frame's snapshot.  Both inputs stay partitioned by match_id.
+    """
+    paired = lane_pairs(participants)
     at = series.filter(F.col("frame_idx").isin(*minutes)).groupBy(*PARTICIPANT_KEY).agg(
         *[
             F.max(F.when(F.col("frame_idx") == m, F.col(c))).alias(f"{c}_{m}")
@@ -245,3 +256,38 @@ def lane_opponent_gap(participants: DataFrame, series: DataFrame, minutes: tuple
             for c in ("cs", "gold")
         ],
     )
+
+
+def champion_matchups(participants: DataFrame) -> DataFrame:
+    """Per lane position and champion pair meeting there: games and wins of the first.
+
+    Built from :func:`lane_pairs` (``participants`` also holds
+    ``champion_name`` and ``win``).  Every compared lane counts once from
+    each side, so the rows for (A, B) and (B, A) mirror each other;
+    ``win_share`` is wins over games, with a missing win flag counting as no
+    win.  A popular matchup is one group, aggregated partially before the
+    shuffle.
+    """
+    pairs = lane_pairs(participants, extra=["champion_name", "win"])
+    sides = pairs.select(
+        "position",
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("blue_champion_name").alias("champion"),
+                    F.col("red_champion_name").alias("opponent"),
+                    F.col("blue_win").alias("win"),
+                ),
+                F.struct(
+                    F.col("red_champion_name").alias("champion"),
+                    F.col("blue_champion_name").alias("opponent"),
+                    F.col("red_win").alias("win"),
+                ),
+            )
+        ).alias("s"),
+    )
+    return (
+        sides.groupBy("position", F.col("s.champion").alias("champion"), F.col("s.opponent").alias("opponent"))
+        .agg(F.count(F.lit(1)).alias("games"), F.count(F.when(F.col("s.win"), 1)).alias("wins"))
+        .withColumn("win_share", F.col("wins") / F.col("games"))
+    )

@@ -82,14 +82,18 @@ def first_landing_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen_path = f"{out}/matches"
-        kept = keep(batch)
-        if store._exists(spark, seen_path):
-            seen = spark.read.parquet(seen_path).filter(F.col("batch_id") < batch_id).select("match_id")
-            kept = kept.join(seen, "match_id", "left_anti")
-        kept = kept.persist()
+        kept = keep(batch).persist()
+        fresh = kept
         try:
-            _write_batch_once(kept.select("match_id"), f"{seen_path}/batch_id={batch_id}")
-            _write_batch_once(derive(kept), f"{out}/rows/batch_id={batch_id}")
+            if store._exists(spark, seen_path):
+                # Which of this batch's ids were handled before: the seen table is
+                # only scanned and probed against the batch's ids (the small side),
+                # never shuffled, however long the history grows.
+                seen = spark.read.parquet(seen_path).filter(F.col("batch_id") < batch_id).select("match_id")
+                handled = seen.join(kept.select("match_id"), "match_id", "left_semi")
+                fresh = kept.join(handled, "match_id", "left_anti")
+            _write_batch_once(fresh.select("match_id"), f"{seen_path}/batch_id={batch_id}")
+            _write_batch_once(derive(fresh), f"{out}/rows/batch_id={batch_id}")
         finally:
             kept.unpersist()
 

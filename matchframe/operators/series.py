@@ -291,3 +291,20 @@ def champion_matchups(participants: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("games"), F.count(F.when(F.col("s.win"), 1)).alias("wins"))
         .withColumn("win_share", F.col("wins") / F.col("games"))
     )
+
+
+def minute_axis(kept_matches: DataFrame, kind: str = "frame") -> DataFrame:
+    """The time axis a game's duration implies: one row per (match_id, minute).
+
+    The frame axis runs 0..ceil(d) and the interval axis 0..ceil(d) - 1, for
+    d = duration in minutes; an interval axis of a zero-length game is empty
+    and a NULL duration gives no rows.  Joining it with the frames shows where
+    a timeline's frames and its duration disagree.
+    """
+    if kind not in ("frame", "interval"):
+        raise ValueError("kind must be 'frame' or 'interval'")
+    last = F.ceil(F.col("duration_s") / F.lit(60.0)).cast("int")
+    if kind == "interval":
+        last = last - 1
+    axis = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    return kept_matches.select("match_id", F.explode(axis).alias("minute"))

@@ -205,3 +205,22 @@ def test_lane_opponent_gap(spark):
     r = rows[0]
     assert (r.cs_gap_10, r.gold_gap_10) == (-1, -1000)
     assert r.cs_gap_15 is None and r.gold_gap_15 is None
+
+
+def test_minute_axis(spark):
+    rows = [
+        b.match_row(f"data/x/match_A{i}.json", f"A{i}", ["x"], [b.participant("x", 0, 0)], d)
+        for i, d in enumerate([240, 241, 0, None])
+    ]
+    kept = docs.kept_matches(b.match_docs(spark, rows))
+
+    def axis(kind):
+        out = {}
+        for r in series.minute_axis(kept, kind).collect():
+            out.setdefault(r.match_id, []).append(r.minute)
+        return {k: sorted(v) for k, v in out.items()}
+
+    assert axis("frame") == {"A0": [0, 1, 2, 3, 4], "A1": [0, 1, 2, 3, 4, 5], "A2": [0]}
+    assert axis("interval") == {"A0": [0, 1, 2, 3], "A1": [0, 1, 2, 3, 4]}
+    with pytest.raises(ValueError):
+        series.minute_axis(kept, "hour")

@@ -65,12 +65,11 @@ LANDINGS = "kind STRING, match_id STRING, file_path STRING, landed_at TIMESTAMP_
 REJECTS = LANDINGS
 
 
-def _append_new(df: DataFrame, path: str, key: list[str], schema: str) -> int:
+def _append_new(df: DataFrame, path: str, key: list[str], schema: str) -> None:
+    """Append the rows of ``df`` whose ``key`` the table at ``path`` does not hold yet."""
     spark = df.sparkSession
     existing = read_or_empty(spark, path, schema).select(*key)
-    fresh = df.join(existing, key, "left_anti")
-    fresh.write.mode("append").parquet(path)
-    return 0
+    df.join(existing, key, "left_anti").write.mode("append").parquet(path)
 
 
 def ingest_landed(kind: str, landed: DataFrame, store: str, landings: DataFrame | None = None) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from matchframe.operators.ordering import sorted_rank, trailing_mean
 

@@ -32,15 +32,17 @@ def node_min_max(node: np.ndarray, values: np.ndarray, n_nodes: int) -> tuple[np
 
     Unbuffered ``minimum.at`` / ``maximum.at`` over (node, column) cells in
     one flat pass: no sort, and no per-node overhead for the many tiny
-    nodes of deep levels.
+    nodes of deep levels.  A missing value (NaN) makes its cell's range NaN,
+    so no node splits on a feature it has a missing value in.
     """
     n_cols = values.shape[1]
     cells = (node[:, None] * n_cols + np.arange(n_cols)).ravel()
     flat = values.ravel()
     lo = np.full(n_nodes * n_cols, np.inf)
     hi = np.full(n_nodes * n_cols, -np.inf)
-    np.minimum.at(lo, cells, flat)
-    np.maximum.at(hi, cells, flat)
+    with np.errstate(invalid="ignore"):
+        np.minimum.at(lo, cells, flat)
+        np.maximum.at(hi, cells, flat)
     return lo.reshape(n_nodes, n_cols), hi.reshape(n_nodes, n_cols)
 
 

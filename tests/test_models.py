@@ -173,3 +173,16 @@ def test_original_split_equals_a_per_group_permutation(spark):
         want = {int(perm[j]): j for j in range(n_test)}
         mine = {r.minute: r.test_pos for r in got if r.match_id == m and r.is_test}
         assert mine == want
+
+
+def test_missing_changes_give_finite_results():
+    rng = np.random.default_rng(2)
+    x = rng.integers(0, 10, size=(30, 7)).astype(float)
+    x[4, 0] = np.nan
+    x[9, :] = np.nan
+    (scores,) = isolation_scores([x], [np.random.default_rng(1)])
+    assert np.all(np.isfinite(scores)) and np.all((scores > 0) & (scores <= 1))
+    from matchframe.operators.forest import forest_predict
+
+    (pred,) = forest_predict([(x[:24], x[:24, 1] < 5, x[24:])], [np.random.default_rng(1)])
+    assert pred.shape == (6,) and pred.dtype == bool

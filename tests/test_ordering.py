@@ -7,11 +7,11 @@ import numpy as np
 from matchframe.operators.ordering import sorted_rank, trailing_mean
 
 
-def _persist(scratch):
+def _persist(folder):
     counter = iter(range(1_000_000))
 
     def write(df):
-        path = str(scratch / f"ordering-{next(counter)}")
+        path = str(folder / f"ordering-{next(counter)}")
         df.write.parquet(path)
         return df.sparkSession.read.parquet(path)
 
@@ -57,3 +57,41 @@ def test_ranks_and_trailing_means_match_brute_force(spark, scratch):
         rank, n, mean = want[(r.player, r.game)]
         assert r["rank"] == rank and r.prev_n == n
         assert (r.prev_mean_v is None and mean is None) or abs(r.prev_mean_v - mean) < 1e-9
+
+
+import uuid
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+GAMES = st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b", "c"]),
+        st.integers(min_value=0, max_value=20),
+        st.one_of(st.none(), st.integers(min_value=0, max_value=9).map(float)),
+    ),
+    min_size=1,
+    max_size=60,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(games=GAMES, k=st.integers(min_value=1, max_value=4))
+def test_trailing_mean_property(spark, scratch, games, k):
+    rows = [(p, t, f"g{i:03d}", v) for i, (p, t, v) in enumerate(games)]
+    df = spark.createDataFrame(rows, "player string, t bigint, game string, v double")
+    ranked = sorted_rank(df, ["player"], ["t", "game"], _persist(scratch / f"prop-{uuid.uuid4().hex}"))
+    got = {(r.player, r.game): r for r in trailing_mean(ranked, ["player"], "v", k).collect()}
+    by_player = {}
+    for p, t, g, v in rows:
+        by_player.setdefault(p, []).append((t, g, v))
+    for p, seq in by_player.items():
+        seq.sort()
+        for i, (_, g, v) in enumerate(seq):
+            prev = [x[2] for x in seq[max(0, i - k) : i] if x[2] is not None]
+            r = got[(p, g)]
+            assert r["rank"] == i + 1 and r.prev_n == len(prev)
+            if prev:
+                assert abs(r.prev_mean_v - sum(prev) / len(prev)) < 1e-9
+            else:
+                assert r.prev_mean_v is None

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from matchframe.operators.ordering import sorted_rank, trailing_mean
 
@@ -59,11 +63,6 @@ def test_ranks_and_trailing_means_match_brute_force(spark, scratch):
         assert (r.prev_mean_v is None and mean is None) or abs(r.prev_mean_v - mean) < 1e-9
 
 
-import uuid
-
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
-
 GAMES = st.lists(
     st.tuples(
         st.sampled_from(["a", "b", "c"]),

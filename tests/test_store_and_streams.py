@@ -6,6 +6,7 @@ the stores and checkpoints go below the session's checkpoint folder.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -27,11 +28,16 @@ def test_document_store_rerun_adds_nothing(spark, data_dir):
     assert max(keys.values()) == 1
 
 
-@pytest.fixture()
+@pytest.fixture(params=["sf0.001", "odd"])
 def landing_root(spark, data_dir, scratch, request):
-    """A landed-tables folder whose document tables are folders that grow."""
-    root = scratch / f"landing-{request.node.name}"
-    src = str(data_dir / "sf0.001")
+    """A landed-tables folder whose document tables are folders that grow.
+
+    The odd tables hold matches whose copies differ, so the streams must keep
+    the same (earliest) copy as the batch jobs.
+    """
+    safe = re.sub(r"[^A-Za-z0-9_.-]", "_", request.node.name)
+    root = scratch / f"landing-{safe}"
+    src = str(data_dir / request.param)
     for name in ("match_docs", "match_timelines"):
         df = spark.read.parquet(f"{src}/{name}.parquet")
         cut = df.select(F.percentile_approx("landed_at", 0.5)).first()[0]

@@ -134,7 +134,7 @@ def store_selected_documents(
     replaces the stored copy while an unforced one never touches it.
     """
     spark = selected.sparkSession
-    seq = int(time.time() * 1000)
+    seq = time.time_ns()
     wanted = selected.groupBy("match_id").agg(F.max(F.col("overwrite").cast("int")).alias("force"))
     for kind, landed in (("match", match_docs), ("timeline", match_timelines)):
         path = f"{store}/{kind}_documents"

@@ -79,3 +79,23 @@ def test_streaming_document_ingest_matches_the_batch_store(spark, landing_root):
     got = _rows(streams.streaming_document_ingest(spark, root))
     want = _rows(documents.document_store(spark, src))
     assert got == want
+
+
+def test_stored_documents_change_only_under_force(spark, scratch):
+    import builders as b
+    from matchframe.operators.store import current_documents, store_selected_documents
+
+    store = str(scratch / "forced-store")
+    players = [b.participant("pa", 10, 0)]
+    selected_cols = "request_id bigint, rank int, list_pos int, match_id string, has_timeline boolean, overwrite boolean"
+    no_timelines = b.match_timelines(spark, [])
+
+    def run(duration, force):
+        docs = b.match_docs(spark, [b.match_row("data/pa/match_F1.json", "F1", ["pa"], players, duration)])
+        selected = spark.createDataFrame([(1, 1, 0, "F1", False, force)], selected_cols)
+        store_selected_documents(selected, docs, no_timelines, store)
+        return [r.info.gameDuration for r in current_documents(spark, store, "match").collect()]
+
+    assert run(600, False) == [600]
+    assert run(900, False) == [600]  # a changed payload does not replace the stored one
+    assert run(900, True) == [900]  # unless the download is forced

@@ -32,13 +32,6 @@ def n_entries(c: Column) -> Column:
     return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
 
 
-def with_document_keys(landed: DataFrame) -> DataFrame:
-    """Add ``match_id`` (from the file name) and ``folder`` (the player folder)."""
-    return landed.withColumn("match_id", match_id_from_path("file_path")).withColumn(
-        "folder", folder_from_path("file_path")
-    )
-
-
 def keep_first_copy(
     landed: DataFrame,
     values: Mapping[str, Column],

@@ -99,3 +99,22 @@ def test_stored_documents_change_only_under_force(spark, scratch):
     assert run(600, False) == [600]
     assert run(900, False) == [600]  # a changed payload does not replace the stored one
     assert run(900, True) == [900]  # unless the download is forced
+
+
+def test_store_rejects_and_latest_runs(spark, data_dir):
+    from matchframe.operators.documents import quarantine
+    from matchframe.operators.store import rejects_view
+    from matchframe.plans.storage import latest_run, persist_table, work_root
+    from matchframe.sources.tables import landed_documents
+
+    root = str(data_dir / "odd")
+    documents.document_store(spark, root)
+    store = f"{work_root(spark, root)}/store"
+    got = _rows(rejects_view(spark, store))
+    want = _rows(quarantine(landed_documents(spark, root)))
+    assert got == want and sum(got.values()) > 0
+
+    base = f"{work_root(spark, root)}/latest-check"
+    persist_table(spark.range(3), base)
+    newest = persist_table(spark.range(5), base)
+    assert sorted(r.id for r in latest_run(spark, base).collect()) == sorted(r.id for r in newest.collect())

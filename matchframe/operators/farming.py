@@ -196,8 +196,9 @@ def player_form_trend(report: DataFrame, persist, k: int = FORM_GAMES) -> DataFr
     """Per player and classic game in time order: the creep rate against recent form.
 
     ``report`` is :func:`farming_report` keeping ``game_mode`` and
-    ``game_start``.  Games of one player are ordered by start time, then
-    match id and participant id; ``game_index`` is the 1-based position.
+    ``game_start``.  Games of one player are ordered by start time (games
+    without one first), then match id and participant id; ``game_index`` is
+    the 1-based position.
     ``prev_games`` counts the up to ``k`` games before it and
     ``prev_avg_cs_per_minute`` is their mean rate (NULL without any);
     ``form_delta`` is this game's rate minus that mean.  Ranking and the

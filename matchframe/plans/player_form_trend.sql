@@ -29,7 +29,7 @@ trend AS (
            CAST(count(cs_per_minute) OVER (w ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS INTEGER) AS prev_games,
            avg(cs_per_minute) OVER (w ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS prev_avg_cs_per_minute
     FROM games
-    WINDOW w AS (PARTITION BY puuid ORDER BY game_start, match_id, participant_id)
+    WINDOW w AS (PARTITION BY puuid ORDER BY game_start NULLS FIRST, match_id, participant_id)
 )
 SELECT puuid, match_id, participant_id, game_start, game_index, cs_per_minute, prev_games,
        prev_avg_cs_per_minute, cs_per_minute - prev_avg_cs_per_minute AS form_delta

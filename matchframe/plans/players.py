@@ -180,8 +180,8 @@ def single_player_match_report(spark: SparkSession, root: str, player_name: str
     participant's minutes from a seed of that participant's key, so these
     are the same models the all-participant job fits.
     """
-    from matchframe.operators import models as mdl
     from matchframe.operators.flatten import frame_metrics
+    from matchframe.operators.models import REPORT_AFTER
     from matchframe.plans import models
 
     timelines = inputs.analysis_timelines(spark, root)
@@ -201,16 +201,18 @@ def single_player_match_report(spark: SparkSession, root: str, player_name: str
     participants = flatten_participants(kept_matches(docs).join(me, "match_id", "left_semi"))
     summary = ser.match_summary(participants, series)
     forests = models.forests_of(ser.minute_intervals(series))
-    accuracy = mdl.forest_accuracy(forests).select(*PARTICIPANT_KEY, "accuracy")
-    weak = (
-        mdl.predicted_weak_minutes(forests)
-        .groupBy(*PARTICIPANT_KEY)
-        .agg(F.sort_array(F.collect_list("report_minute")).alias("weak_minutes"))
+    # Accuracy and reported weak minutes in one pass over the predictions, so
+    # the forests are fitted once.
+    reported = F.when(
+        (F.col("prediction") == "weak") & (F.col("test_pos") > F.lit(REPORT_AFTER)), F.col("test_pos").cast("int")
+    )
+    per_player = forests.groupBy(*PARTICIPANT_KEY).agg(
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.sort_array(F.collect_list(reported)).alias("weak_minutes"),
     )
     return (
         me.join(summary, list(PARTICIPANT_KEY))
-        .join(accuracy, list(PARTICIPANT_KEY), "left")
-        .join(weak, list(PARTICIPANT_KEY), "left")
+        .join(per_player, list(PARTICIPANT_KEY), "left")
         .select(
             "match_id",
             "participant_id",

@@ -113,3 +113,20 @@ def test_one_shuffle_per_document_kind_after_a_partial_aggregate(spark, data_dir
     plan = _plan(job(name)(spark, str(data_dir / "sf0.001")))
     assert plan.count("Exchange hashpartitioning") == kinds, plan
     assert plan.count("partial_min_by") == kinds
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "isolation_outliers",
+        "outlier_minutes",
+        "outlier_report",
+        "player_outlier_rate",
+        "weak_minute_forests",
+        "forest_accuracy",
+        "weak_minute_report",
+        "single_player_match_report",
+    ],
+)
+def test_models_are_fitted_once_per_job(spark, data_dir, name):
+    assert _plan(job(name)(spark, str(data_dir / "sf0.001"))).count("FlatMapGroupsInPandas") == 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchframe import PARTICIPANT_KEY
@@ -160,9 +160,18 @@ def single_player_pace(spark: SparkSession, root: str, player_name: str | None =
     kept = kept_timelines(timelines, timeline_fields(SNAPSHOTS))
     me = _me(mine, kept)
     pace = ser.pace_report(flatten_frames(kept.join(me, "match_id", "left_semi"))).join(me, list(PARTICIPANT_KEY))
-    advice = ser.zscore_summary(pace).select(*PARTICIPANT_KEY, "advice")
-    return pace.join(advice, list(PARTICIPANT_KEY)).select(
-        "match_id", "participant_id", "frame_idx", "cs", "z", "flagged", "pace", "advice"
+    # 'review' when any of the participant's frames is flagged, as zscore_summary
+    # advises, taken over the same rows with a window instead of a second pass.
+    any_flagged = F.max(F.col("flagged").cast("int")).over(Window.partitionBy(*PARTICIPANT_KEY))
+    return pace.select(
+        "match_id",
+        "participant_id",
+        "frame_idx",
+        "cs",
+        "z",
+        "flagged",
+        "pace",
+        F.when(any_flagged == 1, "review").otherwise("ok").alias("advice"),
     )
 
 

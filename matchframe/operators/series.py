@@ -227,34 +227,32 @@ def lane_opponent_gap(participants: DataFrame, series: DataFrame, minutes: tuple
     frame's snapshot.  Both inputs stay partitioned by match_id.
     """
     paired = lane_pairs(participants)
-    at = series.filter(F.col("frame_idx").isin(*minutes)).groupBy(*PARTICIPANT_KEY).agg(
-        *[
-            F.max(F.when(F.col("frame_idx") == m, F.col(c))).alias(f"{c}_{m}")
-            for m in minutes
-            for c in ("cs", "gold")
-        ]
-    )
-
-    def values(prefix: str) -> DataFrame:
-        return at.select(
-            "match_id",
-            F.col("participant_id").alias(f"{prefix}_participant_id"),
-            *[F.col(f"{c}_{m}").alias(f"{prefix}_{c}_{m}") for m in minutes for c in ("cs", "gold")],
-        )
-
-    joined = paired.join(values("blue"), ["match_id", "blue_participant_id"], "left").join(
-        values("red"), ["match_id", "red_participant_id"], "left"
-    )
-    return joined.select(
+    # Both sides' values come from one join of the series: each lane lists its
+    # two players as rows, and one aggregate per lane puts them side by side.
+    sides = paired.select(
         "match_id",
         "position",
         "blue_participant_id",
         "red_participant_id",
+        F.explode(
+            F.array(
+                F.struct(F.lit("blue").alias("side"), F.col("blue_participant_id").alias("participant_id")),
+                F.struct(F.lit("red").alias("side"), F.col("red_participant_id").alias("participant_id")),
+            )
+        ).alias("s"),
+    ).select("match_id", "position", "blue_participant_id", "red_participant_id", "s.side", "s.participant_id")
+    at = series.filter(F.col("frame_idx").isin(*minutes)).select(*PARTICIPANT_KEY, "frame_idx", "cs", "gold")
+    joined = sides.join(at, list(PARTICIPANT_KEY), "left")
+
+    def value(side: str, c: str, m: int) -> Column:
+        return F.max(F.when((F.col("side") == side) & (F.col("frame_idx") == m), F.col(c)))
+
+    return joined.groupBy("match_id", "position", "blue_participant_id", "red_participant_id").agg(
         *[
-            (F.col(f"blue_{c}_{m}") - F.col(f"red_{c}_{m}")).alias(f"{c}_gap_{m}")
+            (value("blue", c, m) - value("red", c, m)).alias(f"{c}_gap_{m}")
             for m in minutes
             for c in ("cs", "gold")
-        ],
+        ]
     )
 
 

@@ -170,11 +170,13 @@ def minute_profile(intervals: DataFrame, participants: DataFrame, by: str) -> Da
     )
 
 
-def player_career_summary(summary: DataFrame, participants: DataFrame) -> DataFrame:
-    """Per player over classic games with timelines: games and mean per-minute metrics."""
-    joined = summary.join(
-        participants.select(*PARTICIPANT_KEY, "puuid", "game_mode"), list(PARTICIPANT_KEY)
-    ).filter(
+def player_career_summary(summary: DataFrame) -> DataFrame:
+    """Per player over classic games with timelines: games and mean per-minute metrics.
+
+    ``summary`` is :func:`matchframe.operators.series.match_summary` keeping
+    ``puuid`` and ``game_mode``.
+    """
+    joined = summary.filter(
         (F.col("game_mode") == CLASSIC) & F.col("puuid").isNotNull() & (F.col("duration_s") != 0)
     )
     return joined.groupBy("puuid").agg(

@@ -159,11 +159,12 @@ def last_values(series: DataFrame) -> DataFrame:
     )
 
 
-def match_summary(participants: DataFrame, series: DataFrame) -> DataFrame:
+def match_summary(participants: DataFrame, series: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per participant with a timeline: header, KDA and per-minute averages.
 
     Averages divide the last cumulative value by the game length in minutes,
     so frame-0 values such as starting gold count; avg_cs counts minions only.
+    ``keep`` names further participant columns to carry along.
     """
     d = F.col("duration_s") / F.lit(60.0)
     last = last_values(series)
@@ -176,6 +177,7 @@ def match_summary(participants: DataFrame, series: DataFrame) -> DataFrame:
         "position",
         "kda",
         *[F.try_divide(F.col(m).cast("double"), d).alias(f"avg_{m}") for m in METRICS],
+        *keep,
     )
 
 

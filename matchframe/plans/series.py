@@ -87,6 +87,7 @@ def champion_matchup_winrate(spark: SparkSession, root: str) -> DataFrame:
 
 def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per player: classic games with timelines and mean per-minute metrics."""
-    participants = inputs.participants(spark, root)
-    summary = ser.match_summary(participants, inputs.cumulative_series(spark, root))
-    return fm.player_career_summary(summary, participants)
+    summary = ser.match_summary(
+        inputs.participants(spark, root), inputs.cumulative_series(spark, root), keep=["puuid", "game_mode"]
+    )
+    return fm.player_career_summary(summary)

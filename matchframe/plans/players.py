@@ -159,7 +159,8 @@ def single_player_pace(spark: SparkSession, root: str, player_name: str | None =
     mine = _player_matches(spark, root, inputs.timeline_landings(spark, root), player_name)
     kept = kept_timelines(timelines, timeline_fields(SNAPSHOTS))
     me = _me(mine, kept)
-    pace = ser.pace_report(flatten_frames(kept.join(me, "match_id", "left_semi"))).join(me, list(PARTICIPANT_KEY))
+    games = kept.join(mine.select("match_id"), "match_id", "left_semi")
+    pace = ser.pace_report(flatten_frames(games)).join(me, list(PARTICIPANT_KEY))
     # 'review' when any of the participant's frames is flagged, as zscore_summary
     # advises, taken over the same rows with a window instead of a second pass.
     any_flagged = F.max(F.col("flagged").cast("int")).over(Window.partitionBy(*PARTICIPANT_KEY))

@@ -130,3 +130,11 @@ def test_one_shuffle_per_document_kind_after_a_partial_aggregate(spark, data_dir
 )
 def test_models_are_fitted_once_per_job(spark, data_dir, name):
     assert _plan(job(name)(spark, str(data_dir / "sf0.001"))).count("FlatMapGroupsInPandas") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["match_summary", "player_career_summary", "position_minute_profile", "lane_opponent_gap", "single_player_pace"]
+)
+def test_each_document_kind_is_kept_once(spark, data_dir, name):
+    plan = _plan(job(name)(spark, str(data_dir / "sf0.001")))
+    assert plan.count("functions=[min_by") <= 2

@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.llm.decontamination import find_leaks
+from matchframe.llm.labelled_sample import fold
+from matchframe.llm.languages import identify_languages
+from matchframe.llm.licences import find_licences
 from matchframe.llm.line_chunks import remove_repeated_lines
 from matchframe.llm.mixing import mix_sources
 from matchframe.llm.nearest_vectors import nearest_vectors
+from matchframe.llm.quality import quality
+from matchframe.llm.toxicity import toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,3 +43,30 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector, among all others."""
     vectors = _table(spark, root, "embeddings")
     return nearest_vectors(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that documents declare, with what differs from the usual wording."""
+    return find_licences(_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The main language of every document, learned from three quarters of them."""
+    documents = _table(spark, root, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    found = identify_languages(documents, documents.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labels."""
+    held_out = fold(F.col("doc_id"), 5) == 0
+    scores = toxicity(_table(spark, root, "documents"), _table(spark, root, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is of good quality, learned from four fifths of the labels."""
+    held_out = fold(F.col("doc_id"), 5) == 0
+    scores = quality(_table(spark, root, "documents"), _table(spark, root, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -1,6 +1,7 @@
 """Texts of an Arrow column as NumPy arrays: bytes, words and word hashes.
 
-A word is a run of bytes other than the ASCII white space 0x20 and 0x09-0x0D.
+Bytes have classes, and a word is a run of bytes of one class.  Class 0, ASCII
+white space (0x20 and 0x09-0x0D), separates words and is part of none.
 """
 
 from __future__ import annotations
@@ -14,8 +15,16 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 
-_WORD_BYTE = np.ones(256, dtype=bool)
-_WORD_BYTE[[0x20, *range(0x09, 0x0E)]] = False
+WORDS = np.ones(256, dtype=np.uint8)
+"""Everything between white space is one word."""
+WORDS[[0x20, *range(0x09, 0x0E)]] = 0
+
+PIECES = WORDS * 4
+"""Small letters (and all that is not ASCII), capitals, digits and signs are words of their own."""
+PIECES[0x80:] = PIECES[ord("a") : ord("z") + 1] = 1
+PIECES[ord("A") : ord("Z") + 1] = 2
+PIECES[ord("0") : ord("9") + 1] = 3
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _BASE = 0x9E3779B97F4A7C15
@@ -66,19 +75,20 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
+def find_words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends; no word reaches into the next text."""
+    kind = classes[data]
+    change = np.ones(len(data) + 1, dtype=bool)
+    change[1:-1] = kind[1:] != kind[:-1]
+    change[offsets] = True
+    return np.flatnonzero(change[:-1] & (kind > 0)), np.flatnonzero(change[1:] & (kind > 0)) + 1
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORDS, lower: bool = True) -> Words:
     """Words and their 64-bit hashes; ``lower`` first turns A-Z into a-z."""
-    if not len(data):
-        none = np.zeros(0, dtype=np.int64)
-        return Words(none.astype(np.uint64), np.zeros(len(offsets), dtype=np.int64), none, none)
-    inside = _WORD_BYTE[data]
-    begins, stops = inside.copy(), inside.copy()
-    begins[1:] &= ~inside[:-1]
-    stops[:-1] &= ~inside[1:]
-    cuts = offsets[(offsets > 0) & (offsets < len(data))]
-    begins[cuts] = inside[cuts]
-    stops[cuts - 1] = inside[cuts - 1]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    starts, ends = find_words(data, offsets, classes)
+    if not len(starts):
+        return Words(np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64), starts, ends)
     powers = _powers(_BASE, len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(powers * ((_LOWER[data] if lower else data) + np.uint64(1)), out=sums[1:])

@@ -16,6 +16,7 @@ from matchframe.llm.line_chunks import remove_repeated_lines
 from matchframe.llm.mixing import mix_sources
 from matchframe.llm.nearest_vectors import nearest_vectors
 from matchframe.llm.quality import quality
+from matchframe.llm.similar_documents import similar_groups
 from matchframe.llm.toxicity import toxicity
 
 
@@ -70,3 +71,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 5) == 0
     scores = quality(_table(spark, root, "documents"), _table(spark, root, "labels").where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of nearly equal texts that every document belongs to."""
+    return similar_groups(_table(spark, root, "documents"))

@@ -9,16 +9,22 @@ equal chunks stays, the others are removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.work_tables import WorkTables
 
-LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
+LINE_ENDS = ("\n", ". ", "! ", "? ")
+MARK = "\x1e"
 
 
-def _lines(text):
-    return F.split(text, LINE_ENDS, -1)
+def _lines(text: str) -> Column:
+    """The lines of a text, each with its own end, so that joining them gives the text back."""
+    marked = F.col(text)
+    for end in LINE_ENDS:
+        marked = F.replace(marked, F.lit(end), F.lit(end + MARK))
+    # Splitting at one plain character is several times faster than at a pattern.
+    return F.when(F.contains(F.col(text), F.lit(MARK)), F.split(text, r"(?<=\n)|(?<=[.!?] )", -1)).otherwise(F.split(marked, MARK, -1))
 
 
 def chunk_table(documents: DataFrame, min_lines: int, with_text: bool) -> DataFrame:
@@ -50,7 +56,7 @@ def repeated_chunks(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     place = F.struct("doc_id", "start")
     narrow = chunk_table(documents, min_lines, with_text=False)
     often = narrow.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    copies = work.write(chunk_table(documents, min_lines, with_text=True).join(work.write(often, "hashes"), "hash"), "copies")
+    copies = work.write(chunk_table(documents, min_lines, with_text=True).join(work.write(often, "hashes").hint("shuffle_hash"), "hash"), "copies")
     firsts = copies.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
     return (
         copies.join(firsts, ["hash", "chunk"])
@@ -76,5 +82,5 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame
     count = F.aggregate("_removed_spans", F.lit(0), lambda total, s: total + s["n_lines"])
     columns = [F.col(c) for c in documents.columns if c not in ("text", "lines_removed")]
     text = F.when(F.col("_removed_spans").isNull(), F.col("text")).otherwise(kept).alias("text")
-    joined = documents.join(removed, "doc_id", "left").select(*columns, text, F.coalesce(count, F.lit(0)).alias("lines_removed"))
+    joined = documents.join(removed.hint("shuffle_hash"), "doc_id", "left").select(*columns, text, F.coalesce(count, F.lit(0)).alias("lines_removed"))
     return joined.select(*documents.columns, *(["lines_removed"] if "lines_removed" not in documents.columns else []))

@@ -80,11 +80,10 @@ def set_table(documents: DataFrame) -> DataFrame:
 
 
 def shared_members(documents: DataFrame, buckets: int, whole: bool) -> DataFrame:
-    """Members that occur in two sets or more: owner, members, uses (the number of sets), in parts.
+    """One row per set and member that another set has too: owner, uses (the number of sets) and member.
 
     ``documents`` holds owner and text.  Unless ``whole``, only the members of
-    lowest hash count, 30% of a set.  An owner's members are spread over
-    several rows.
+    lowest hash count, 30% of a set.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,17 +111,13 @@ def shared_members(documents: DataFrame, buckets: int, whole: bool) -> DataFrame
         new = np.append(True, (members[1:] != members[:-1]) | (owners[1:] != owners[:-1]))
         members, owners = members[new], owners[new]
         starts = np.flatnonzero(np.append(True, members[1:] != members[:-1]))
-        uses = np.repeat(np.diff(np.append(starts, len(members))), np.diff(np.append(starts, len(members))))
-        members, owners, uses = members[uses > 1], owners[uses > 1], uses[uses > 1]
-        order = np.argsort(owners, kind="stable")
-        owners = owners[order]
-        cuts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1])) if len(owners) else np.zeros(0, dtype=np.int64)
-        offsets = pa.array(np.append(cuts, len(owners)).astype(np.int32))
-        lists = (pa.ListArray.from_arrays(offsets, pa.array(x[order].view(np.int64))) for x in (members, uses))
-        return pa.Table.from_arrays([pa.array(owners[cuts]), *lists], names=["owner", "members", "uses"])
+        count = np.diff(np.append(starts, len(members)))
+        uses = np.repeat(count, count)
+        shared = uses > 1
+        return pa.table({"owner": owners[shared], "uses": uses[shared], "member": members[shared].view(np.int64)})
 
     dealt = documents.select("owner", "text").mapInArrow(deal, "bucket int, members binary, owners binary")
-    return dealt.groupBy("bucket").applyInArrow(meet, "owner long, members array<long>, uses array<long>")
+    return dealt.groupBy("bucket").applyInArrow(meet, "owner long, uses long, member long")
 
 
 def link_sets(members: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -177,25 +172,26 @@ def link_sets(members: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.n
     return pairs[pairs[:, 0] != pairs[:, 1]]
 
 
-def _blocks(sets: DataFrame, work: WorkTables) -> DataFrame:
-    """Add ``unit`` to (owner, n, members, uses): linked sets have at least one unit in common.
+def _units(sets: DataFrame, work: WorkTables) -> DataFrame:
+    """Add ``unit`` to (owner, n, members): linked sets have at least one unit in common.
 
     Small blocks share a unit.  Large ones are dealt to tiles, with a unit for
     each pair of tiles.
     """
-    rare_first = F.array_sort(F.arrays_zip("uses", "members"))
-    first_few = F.slice(rare_first, F.lit(1), (F.size("members") - F.floor((4 * F.col("n") + 4) / 5) + 1).cast("int"))
-    keys = sets.select("owner", F.explode(first_few).alias("key")).select("owner", "key.members")
-    heads = keys.groupBy("members").agg(F.min("owner").alias("head"), F.count("*").alias("n")).where("n > 1")
-    block = connected_components(keys.join(heads, "members").select(F.col("owner").alias("a"), F.col("head").alias("b")).distinct(), work, "blocks")
-    members = sets.join(block, sets["owner"] == block["node"])
-    size = members.groupBy("component").agg(F.count("*").alias("in_block"), F.max("n").alias("longest"))
+    first_few = F.slice(F.array_sort("members"), F.lit(1), (F.size("members") - F.floor((4 * F.col("n") + 4) / 5) + 1).cast("int"))
+    keys = sets.select("owner", F.explode(first_few).alias("key")).select("owner", "key.member")
+    heads = keys.groupBy("member").agg(F.min("owner").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
+    links = keys.join(heads, "member").select(F.col("owner").alias("a"), F.col("head").alias("b"))
+    blocks = connected_components(links, work, "blocks").withColumnRenamed("node", "owner")
+    blocks = work.write(blocks.join(sets.select("owner", "n"), "owner"), "block-members")
+    size = blocks.groupBy("component").agg(F.count("*").alias("in_block"), F.max("n").alias("longest"))
     tiles = F.ceil(F.col("in_block") / TILE).cast("int")
-    tile = F.pmod(F.xxhash64("owner"), F.col("tiles")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda other: F.xxhash64("component", F.least(tile, other), F.greatest(tile, other)))
-    small = F.array(F.xxhash64(F.floor(F.log2("longest")), F.pmod(F.xxhash64("component"), F.col("small_units"))))
-    units = size.withColumn("tiles", tiles).crossJoin(F.broadcast(size.agg(F.greatest(F.ceil(F.sum("in_block") / SMALL_BLOCK), F.lit(1)).alias("small_units"))))
-    return members.join(units, "component").select("owner", "n", "members", F.explode(F.when(F.col("in_block") <= SMALL_BLOCK, small).otherwise(pairs)).alias("unit"))
+    tile = F.pmod(F.xxhash64("owner"), tiles).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), tiles - 1), lambda other: F.xxhash64("component", F.least(tile, other), F.greatest(tile, other)))
+    # Sets of like size share a unit, as the longest one sets the depth of its tree.
+    small = F.array(F.xxhash64(F.floor(F.log2("longest")), F.pmod(F.xxhash64("component"), F.lit(blocks.count() // SMALL_BLOCK + 1))))
+    units = F.explode(F.when(F.col("in_block") <= SMALL_BLOCK, small).otherwise(pairs)).alias("unit")
+    return sets.join(blocks.join(size, "component").select("owner", units), "owner")
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -214,19 +210,19 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("owner"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
 
     first = shared_members(texts.join(classes.select("owner"), "owner", "left_semi"), total * 3 // 10 // BUCKET_MEMBERS + 1, whole=False)
-    promising = first.groupBy("owner").agg(F.sum(F.size("members")).alias("shared")).join(classes, "owner")
+    promising = first.groupBy("owner").agg(F.count("*").alias("shared")).join(classes, "owner")
     expected = F.greatest(F.floor(F.ceil(4 * F.col("n_shingles") / 5) / 10), F.lit(1))
     promising = work.write(promising.where(F.col("shared") >= expected).select("owner", F.col("n_shingles").alias("n")), "promising")
 
     total = promising.agg(F.sum("n")).first()[0] or 0
     second = shared_members(texts.join(promising, "owner", "left_semi"), total // BUCKET_MEMBERS + 1, whole=True)
-    parts = second.groupBy("owner").agg(F.flatten(F.collect_list("members")).alias("members"), F.flatten(F.collect_list("uses")).alias("uses"))
-    sets = work.write(parts.join(promising, "owner").where(5 * F.size("members") >= 4 * F.col("n")), "shared")
+    shared = second.groupBy("owner").agg(F.collect_list(F.struct("uses", "member")).alias("members"))
+    sets = work.write(shared.join(promising, "owner").where(5 * F.size("members") >= 4 * F.col("n")), "shared")
 
     def link(table: pa.Table) -> pa.Table:
         owners, lists = table["owner"].to_numpy(), table["members"].combine_chunks()
         first = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))
-        pairs = link_sets(lists.flatten().to_numpy(), first, table["n"].to_numpy())
+        pairs = link_sets(lists.flatten().field("member").to_numpy(), first, table["n"].to_numpy())
         head = np.arange(len(owners))
         for _ in range(len(owners)):  # every set takes the smallest label among its links, until none changes
             last = head.copy()
@@ -238,7 +234,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         linked = head != np.arange(len(owners))
         return pa.table({"a": owners[linked], "b": owners[head[linked]]})
 
-    links = _blocks(sets, work).groupBy("unit").applyInArrow(link, "a long, b long")
+    links = _units(sets, work).groupBy("unit").applyInArrow(link, "a long, b long")
     groups = connected_components(links, work, "groups").withColumnRenamed("node", "owner")
     groups = classes.join(groups, "owner", "left").select("set_hash", "n_shingles", F.coalesce("component", "owner").alias("component"))
     return table.join(groups, ["set_hash", "n_shingles"], "left").select(

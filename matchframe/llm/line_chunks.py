@@ -16,6 +16,7 @@ from matchframe.llm.work_tables import WorkTables
 
 LINE_ENDS = ("\n", ". ", "! ", "? ")
 MARK = "\x1e"
+BLANK = " \t\r\n"
 
 
 def _lines(text: str) -> Column:
@@ -28,22 +29,24 @@ def _lines(text: str) -> Column:
 
 
 def chunk_table(documents: DataFrame, min_lines: int, with_text: bool) -> DataFrame:
-    """One row per chunk of ``min_lines`` or more: doc_id, start (from 0), n_lines, hash and, if asked for, text.
+    """One row per chunk of ``min_lines`` or more, blank ones aside: doc_id, start (from 0), n_lines, hash and, if asked for, text.
 
     The arrays pass through ``explode`` of a single element: Spark then
     computes each of them once per document and not once per use.
     """
     lines = documents.where("text IS NOT NULL").select("doc_id", F.explode(F.array(_lines("text"))).alias("lines"))
-    hashed = lines.select("doc_id", "lines", F.explode(F.array(F.transform("lines", lambda x: F.xxhash64(F.trim(x))))).alias("hashes"))
+    hashed = lines.select("doc_id", "lines", F.explode(F.array(F.transform("lines", lambda x: F.xxhash64(F.btrim(x, F.lit(BLANK)))))).alias("hashes"))
     rolling = F.zip_with("hashes", F.concat(F.array(F.lit(0).cast("long")), F.slice("hashes", 1, F.greatest(F.size("hashes") - 1, F.lit(0)))), lambda this, last: F.xxhash64(last, this))
     last = F.size("hashes")
     ends = F.filter(F.transform(rolling, lambda r, i: F.when((r % 2 == 0) | (i == last - 1), i + 1)), lambda e: e.isNotNull())
     cut = hashed.select("doc_id", "lines", "hashes", F.explode(F.array(ends)).alias("ends"))
     spans = F.zip_with(F.concat(F.array(F.lit(0)), F.slice("ends", 1, F.size("ends") - 1)), "ends", lambda a, b: F.struct(a.alias("start"), (b - a).alias("n_lines")))
     chunks = cut.select("doc_id", "lines", "hashes", F.explode(F.filter(spans, lambda s: s["n_lines"] >= min_lines)).alias("span"))
+    blank = F.xxhash64(F.lit(""))
     part = lambda column: F.slice(column, F.col("span.start") + 1, F.col("span.n_lines"))
     columns = ["doc_id", "span.start", "span.n_lines", F.xxhash64(part("hashes")).alias("hash")]
-    return chunks.select(*columns, *([F.trim(F.array_join(part("lines"), "")).alias("chunk")] if with_text else []))
+    chunks = chunks.where(F.size(F.filter(part("hashes"), lambda h: h != blank)) >= min_lines)
+    return chunks.select(*columns, *([F.btrim(F.array_join(part("lines"), ""), F.lit(BLANK)).alias("chunk")] if with_text else []))
 
 
 def repeated_chunks(documents: DataFrame, min_lines: int = 2) -> DataFrame:

@@ -59,6 +59,8 @@ def _rate(tilt, size, cap: float):
 def solve_tilts(cells: DataFrame, targets: DataFrame, work: WorkTables, cap: float, tolerance: float = 1e-5, most_steps: int = 60) -> DataFrame:
     """The tilt of each source: Newton steps, halving the bracket where a step leaves it.
 
+    A tilt that meets its target within ``tolerance`` stays while others go on.
+
     Sources whose target is all that ``cap`` allows have no finite tilt and get no row.
     """
     widest = 60 / F.sqrt(F.greatest("mean_size", F.lit(1.0)))
@@ -74,14 +76,18 @@ def solve_tilts(cells: DataFrame, targets: DataFrame, work: WorkTables, cap: flo
             cells.join(state.drop("error"), "key")
             .groupBy("key", "target", "tilt", "low", "high")
             .agg(F.sum(words).alias("words"), F.sum(words * (1 - rate / cap) * F.sqrt("size")).alias("slope"))
+            .withColumn("error", F.abs(F.col("words") - F.col("target")) / F.col("target"))
             .withColumns({"low": F.when(short, F.col("tilt")).otherwise(F.col("low")), "high": F.when(short, F.col("high")).otherwise(F.col("tilt")), "newton": newton})
             .select(
                 "key",
                 "target",
-                F.when((F.col("newton") > F.col("low")) & (F.col("newton") < F.col("high")), F.col("newton")).otherwise((F.col("low") + F.col("high")) / 2).alias("tilt"),
+                F.when(F.col("error") < tolerance, F.col("tilt"))
+                .when((F.col("newton") > F.col("low")) & (F.col("newton") < F.col("high")), F.col("newton"))
+                .otherwise((F.col("low") + F.col("high")) / 2)
+                .alias("tilt"),
                 "low",
                 "high",
-                (F.abs(F.col("words") - F.col("target")) / F.col("target")).alias("error"),
+                "error",
             )
         )
         state = work.write(moved, f"tilts-{step}")

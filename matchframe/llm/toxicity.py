@@ -105,8 +105,9 @@ class ToxicityModel:
         return [*np.pad(saved[:3], (0, 3 - len(saved[:3]))), saved.mean(), np.log(len(saved)), *((saved >= level).mean() for level in (3, 4, 5, 6))]
 
     def score(self, texts: Iterable[str | None]) -> np.ndarray:
-        features = np.array([self.features(text) for text in texts]).reshape(-1, 9)
-        return self.curve.predict(features) if self.curve else np.full(len(features), self.share)
+        if self.curve is None:
+            return np.full(len(list(texts)), self.share)
+        return self.curve.predict(np.array([self.features(text) for text in texts]).reshape(-1, 9))
 
 
 def toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 4000) -> DataFrame:

@@ -71,6 +71,17 @@ def keep_first_copy(
     )
 
 
+def only_matches(landed: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
+    """Landed rows whose match is in ``ids`` (``match_id``), or with ``keep`` off those whose match is not.
+
+    Applied to landed rows, before copies are compared, it spares the
+    shuffle of all other documents' bodies.
+    """
+    keyed = landed.withColumn("_match_id", match_id_from_path("file_path"))
+    wanted = ids.select(F.col("match_id").alias("_match_id")).distinct()
+    return keyed.join(wanted, "_match_id", "left_semi" if keep else "left_anti").drop("_match_id")
+
+
 PARTICIPANT_PARTS = (
     "championName",
     "individualPosition",

@@ -94,7 +94,7 @@ def stale_history_pages(match_lists: DataFrame) -> DataFrame:
         .select("puuid", "start", "fetched_at", "match_ids", "latest_at")
     )
     stale_ids = stale.select(
-        "puuid", "start", "fetched_at", "latest_at", F.posexplode("match_ids").alias("i", "match_id")
+        "puuid", "start", "fetched_at", "match_ids", "latest_at", F.posexplode("match_ids").alias("i", "match_id")
     )
     fresh_ids = (
         match_lists.select("puuid", F.col("fetched_at").alias("latest_at"), F.explode("match_ids").alias("match_id"))
@@ -102,11 +102,11 @@ def stale_history_pages(match_lists: DataFrame) -> DataFrame:
     )
     dropped = (
         stale_ids.join(fresh_ids, ["puuid", "latest_at", "match_id"], "left_anti")
-        .groupBy("puuid", "start", "fetched_at")
+        .groupBy("puuid", "start", "fetched_at", "match_ids")
         .agg(F.count(F.lit(1)).alias("n_dropped"))
     )
     return (
-        stale.join(dropped, ["puuid", "start", "fetched_at"], "left")
+        stale.join(dropped, ["puuid", "start", "fetched_at", "match_ids"], "left")
         .select(
             "puuid",
             "start",
@@ -188,9 +188,11 @@ def select_matches_to_ingest(
     qualifying = history.join(modes.filter(F.col("game_mode") == mode), "match_id").select(
         "puuid", "list_pos", "match_id"
     )
-    candidates = req.filter(F.col("n") != 0).join(qualifying, "puuid")
-    ranked = ordered_rank(candidates, ["request_id"], "list_pos")
-    kept = ranked.filter((F.col("n") < 0) | (F.col("rank") <= F.col("n")))
+    # Ranked once per player, however many requests name them; a request then
+    # takes the ranks it asks for.
+    asking = req.filter(F.col("n") != 0)
+    ranked = ordered_rank(qualifying.join(asking.select("puuid"), "puuid", "left_semi"), ["puuid"], "list_pos")
+    kept = asking.join(ranked, "puuid").filter((F.col("n") < 0) | (F.col("rank") <= F.col("n")))
     timelines = (
         match_timelines.filter(is_valid_document())
         .select(match_id_from_path("file_path").alias("match_id"))

@@ -4,8 +4,9 @@ Layout below a store folder:
 
 ``landings``
     One row per valid landed row: kind, match_id, file_path, landed_at and
-    the row's source identity (source file and row index).  The store's view
-    of a document (kept copy and copy count) is an aggregate over this log.
+    the row's source identity (source file, its modification time and row
+    index).  The store's view of a document (kept copy and copy count) is an
+    aggregate over the newest version of each source file in this log.
 ``rejects``
     One row per unreadable landed row, with the same source identity.
 ``match_documents`` / ``timeline_documents``
@@ -13,9 +14,10 @@ Layout below a store folder:
     landing never replaces it.
 
 Every write first anti-joins on the identity it adds (source row for the
-logs, match id for documents), so running the same input again, or again
-after a stop midway, adds nothing twice.  Spark commits a Parquet append only
-when the whole job succeeds, so a stopped run leaves no partial files behind.
+logs, match id for documents), so running the same input again adds nothing
+twice.  Tables are read with a declared schema: whatever a stopped write left
+behind, temporary files or a part of its finished ones, is either skipped or
+completed by the next run.
 """
 
 from __future__ import annotations
@@ -26,45 +28,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.paths import is_valid_document, match_id_from_path
-from matchframe.operators.documents import KEEP_ORDER, keep_first_copy
+from matchframe.operators.documents import KEEP_ORDER, keep_first_copy, only_matches
 
 KIND_TABLES = {"match": "match_docs", "timeline": "match_timelines"}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
-    )
-
-
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet write to ``path`` has committed (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, or an empty table of ``schema`` before the first write."""
-    if _exists(spark, path):
-        return spark.read.parquet(path)
+    """The table at ``path``, or an empty table of ``schema`` before the first finished write."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
 def with_source_identity(landed: DataFrame) -> DataFrame:
-    """Add the landed row's identity: its source file and row index in that file."""
-    return landed.withColumn("src_file", F.col("_metadata.file_path")).withColumn(
-        "src_row", F.col("_metadata.row_index")
+    """Add the landed row's identity: its source file, that file's version, and row index in it."""
+    return landed.withColumns(
+        {
+            "src_file": F.col("_metadata.file_path"),
+            "src_modified": F.col("_metadata.file_modification_time"),
+            "src_row": F.col("_metadata.row_index"),
+        }
     )
 
 
-LANDINGS = "kind STRING, match_id STRING, file_path STRING, landed_at TIMESTAMP_NTZ, src_file STRING, src_row BIGINT"
+SOURCE_ROW = ["src_file", "src_modified", "src_row"]
+LANDINGS = (
+    "kind STRING, match_id STRING, file_path STRING, landed_at TIMESTAMP_NTZ, "
+    "src_file STRING, src_modified TIMESTAMP, src_row BIGINT"
+)
 REJECTS = LANDINGS
 
 
+def newest_versions(log: DataFrame) -> DataFrame:
+    """The rows of a log that come from the newest version of their source file."""
+    newest = log.groupBy("src_file").agg(F.max("src_modified").alias("src_modified"))
+    return log.join(newest, ["src_file", "src_modified"], "left_semi")
+
+
 def _append_new(df: DataFrame, path: str, key: list[str], schema: str) -> None:
     """Append the rows of ``df`` whose ``key`` the table at ``path`` does not hold yet."""
     spark = df.sparkSession
@@ -87,21 +92,19 @@ def ingest_landed(kind: str, landed: DataFrame, store: str, landings: DataFrame
     keyed = (landings if landings is not None else landed).withColumn(
         "match_id", match_id_from_path("file_path")
     ).withColumn("kind", F.lit(kind))
-    ident = ["kind", "match_id", "file_path", "landed_at", "src_file", "src_row"]
+    ident = ["kind", "match_id", "file_path", "landed_at", *SOURCE_ROW]
     valid = keyed.filter(is_valid_document())
-    docs = keep_first_copy(landed, {"metadata": F.col("metadata"), "info": F.col("info")}).drop("copies")
     doc_path = f"{store}/{kind}_documents"
-    if _exists(spark, doc_path):
-        stored = spark.read.parquet(doc_path).select("match_id")
-        docs = docs.join(stored, "match_id", "left_anti")
+    stored = read_or_empty(spark, doc_path, "match_id STRING")
+    docs = keep_first_copy(only_matches(landed, stored, keep=False), {"metadata": F.col("metadata"), "info": F.col("info")}).drop("copies")
     docs.write.mode("append").parquet(doc_path)
-    _append_new(valid.select(*ident), f"{store}/landings", ["src_file", "src_row"], LANDINGS)
-    _append_new(keyed.filter(~is_valid_document()).select(*ident), f"{store}/rejects", ["src_file", "src_row"], REJECTS)
+    _append_new(valid.select(*ident), f"{store}/landings", SOURCE_ROW, LANDINGS)
+    _append_new(keyed.filter(~is_valid_document()).select(*ident), f"{store}/rejects", SOURCE_ROW, REJECTS)
 
 
 def store_view(spark: SparkSession, store: str) -> DataFrame:
     """One row per stored document: kind, match_id, kept copy and number of copies."""
-    landings = read_or_empty(spark, f"{store}/landings", LANDINGS)
+    landings = newest_versions(read_or_empty(spark, f"{store}/landings", LANDINGS))
     kept = F.min_by(F.struct("file_path", "landed_at"), F.struct(*[F.col(c) for c in KEEP_ORDER]))
     return (
         landings.groupBy("kind", "match_id")
@@ -112,7 +115,7 @@ def store_view(spark: SparkSession, store: str) -> DataFrame:
 
 def rejects_view(spark: SparkSession, store: str) -> DataFrame:
     """Every rejected landed row, and whether the store holds a valid copy of it."""
-    rejects = read_or_empty(spark, f"{store}/rejects", REJECTS)
+    rejects = newest_versions(read_or_empty(spark, f"{store}/rejects", REJECTS))
     held = store_view(spark, store).select("kind", "match_id", F.lit(True).alias("has_valid_copy"))
     return rejects.join(held, ["kind", "match_id"], "left").select(
         "kind",
@@ -138,13 +141,10 @@ def store_selected_documents(
     wanted = selected.groupBy("match_id").agg(F.max(F.col("overwrite").cast("int")).alias("force"))
     for kind, landed in (("match", match_docs), ("timeline", match_timelines)):
         path = f"{store}/{kind}_documents"
-        docs = keep_first_copy(landed, {"metadata": F.col("metadata"), "info": F.col("info")}).drop("copies")
-        todo = docs.join(wanted, "match_id")
-        if _exists(spark, path):
-            stored = spark.read.parquet(path).select("match_id").dropDuplicates().withColumn("_held", F.lit(True))
-            todo = todo.join(stored, "match_id", "left").filter((F.col("force") == 1) | F.col("_held").isNull())
-            todo = todo.drop("_held")
-        todo.drop("force").withColumn("ingest_seq", F.lit(seq)).write.mode("append").parquet(path)
+        stored = read_or_empty(spark, path, "match_id STRING").distinct()
+        missing = wanted.filter("force = 1").union(wanted.join(stored, "match_id", "left_anti"))
+        todo = keep_first_copy(only_matches(landed, missing), {"metadata": F.col("metadata"), "info": F.col("info")}).drop("copies")
+        todo.withColumn("ingest_seq", F.lit(seq)).write.mode("append").parquet(path)
 
 
 def current_documents(spark: SparkSession, store: str, kind: str) -> DataFrame:

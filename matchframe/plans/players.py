@@ -14,6 +14,7 @@ from matchframe.operators.documents import (
     epoch_ms_to_timestamp,
     kept_matches,
     kept_timelines,
+    only_matches,
     timeline_fields,
 )
 from matchframe.operators.flatten import flatten_frames, flatten_participants
@@ -75,7 +76,7 @@ def select_matches_to_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The matches each download request stores: first n classic games in history order."""
     from matchframe.operators.store import store_selected_documents
 
-    selected = _selected(spark, root)
+    selected = persist_table(_selected(spark, root), f"{work_root(spark, root)}/selected_matches")
     store_selected_documents(
         selected, inputs.match_docs(spark, root), inputs.match_timelines(spark, root), f"{work_root(spark, root)}/downloads"
     )
@@ -115,7 +116,8 @@ def _player_matches(spark, root, landed, player_name):
     """(match_id, puuid) of the chosen player's folder, with its latest profile puuid."""
     player = _player(spark, landed, player_name)
     puuid = pl.current_puuid(_profiles(spark, root))
-    return pl.folder_matches(landed, player).join(puuid, "player_name").select("match_id", "puuid")
+    mine = pl.folder_matches(landed, player).join(puuid, "player_name").select("match_id", "puuid")
+    return persist_table(mine, f"{work_root(spark, root)}/player_matches")
 
 
 def single_player_farming(spark: SparkSession, root: str, player_name: str | None = None) -> DataFrame:
@@ -125,7 +127,7 @@ def single_player_farming(spark: SparkSession, root: str, player_name: str | Non
     """
     docs = inputs.match_docs(spark, root)
     mine = _player_matches(spark, root, inputs.match_landings(spark, root), player_name)
-    kept = kept_matches(docs).join(mine, "match_id", "left_semi")
+    kept = kept_matches(only_matches(docs, mine))
     located = pl.locate_participants(kept.select("match_id", "roster"))
     report = fm.farming_report(flatten_participants(kept), keep=["game_mode"])
     starts = kept.select("match_id", epoch_ms_to_timestamp(F.col("game_creation")).alias("game_start"))
@@ -157,10 +159,9 @@ def single_player_pace(spark: SparkSession, root: str, player_name: str | None =
     """
     timelines = inputs.analysis_timelines(spark, root)
     mine = _player_matches(spark, root, inputs.timeline_landings(spark, root), player_name)
-    kept = kept_timelines(timelines, timeline_fields(SNAPSHOTS))
+    kept = kept_timelines(only_matches(timelines, mine), timeline_fields(SNAPSHOTS))
     me = _me(mine, kept)
-    games = kept.join(mine.select("match_id"), "match_id", "left_semi")
-    pace = ser.pace_report(flatten_frames(games)).join(me, list(PARTICIPANT_KEY))
+    pace = ser.pace_report(flatten_frames(kept)).join(me, list(PARTICIPANT_KEY))
     # 'review' when any of the participant's frames is flagged, as zscore_summary
     # advises, taken over the same rows with a window instead of a second pass.
     any_flagged = F.max(F.col("flagged").cast("int")).over(Window.partitionBy(*PARTICIPANT_KEY))
@@ -203,12 +204,13 @@ def single_player_match_report(spark: SparkSession, root: str, player_name: str
         pl.folder_matches(inputs.match_landings(spark, root), player), ["player_name", "match_id"]
     )
     mine = in_folder.join(puuid, "player_name").select("match_id", "puuid")
-    kept = kept_timelines(timelines)
+    mine = persist_table(mine, f"{work_root(spark, root)}/player_matches")
+    kept = kept_timelines(only_matches(timelines, mine))
     me = _me(mine, kept)
     series = ser.cumulative_series(frame_metrics(kept.join(me, "match_id", "left_semi"))).join(
         me, list(PARTICIPANT_KEY), "left_semi"
     )
-    participants = flatten_participants(kept_matches(docs).join(me, "match_id", "left_semi"))
+    participants = flatten_participants(kept_matches(only_matches(docs, mine)).join(me, "match_id", "left_semi"))
     summary = ser.match_summary(participants, series)
     forests = models.forests_of(ser.minute_intervals(series))
     # Accuracy and reported weak minutes in one pass over the predictions, so

@@ -62,6 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share; the warehouse is local")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():

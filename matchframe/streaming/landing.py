@@ -10,13 +10,14 @@ checkpoint records which files were consumed, so a restart resumes after the
 last committed batch.  A batch that was running when the job stopped is
 replayed with the same batch id, and every write of a batch is idempotent:
 the document store anti-joins on source-row identity, and first-landing
-tables write each batch to its own ``batch_id=<n>`` folder, which a replay
-of a batch whose write already committed leaves as it is, and only consult
-folders of earlier batches.  Nothing is ever overwritten or deleted.
+tables write each attempt of a batch to a folder of its own, of which only
+finished ones are read and a replay adds none.  Nothing is overwritten or
+deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,15 +52,28 @@ def ingest_documents_stream(
     return writer.start()
 
 
-def _write_batch_once(df: DataFrame, path: str) -> None:
-    """Write one batch's rows unless an earlier attempt of the batch committed them.
+def _finished_batches(spark: SparkSession, path: str, batch_id: int | str = "*") -> list[str]:
+    """Folders below ``path`` that hold a finished write of a batch."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={batch_id}/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
 
-    A committed write leaves ``_SUCCESS``; an attempt stopped before its
-    commit leaves only hidden temporary files, which readers skip, so the
-    replay appends beside them.
-    """
-    if not store.committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All finished batches below ``path``, with their ``batch_id``."""
+    schema = f"{schema}, batch_id BIGINT"
+    if not (folders := _finished_batches(spark, path)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).drop("attempt")
+
+
+def _write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's rows unless an earlier attempt finished doing so."""
+    if not _finished_batches(df.sparkSession, path, batch_id):
+        df.write.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+MATCHES = "match_id STRING, landed_at TIMESTAMP_NTZ, file_path STRING"
 
 
 def first_landing_stream(
@@ -70,30 +84,29 @@ def first_landing_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start a stream that derives rows from the first valid landing of each match.
+    """Start a stream that derives rows from the earliest valid landing of each match.
 
     ``keep`` turns a batch of landed rows into one kept copy per match id
-    (with ``match_id``); ``derive`` turns kept copies into output rows.
-    Matches already handled by an earlier batch are skipped, so a late or
-    repeated landing adds nothing.  Output rows go to ``out/rows`` and the
-    handled match ids to ``out/matches``.
+    (with ``match_id``, ``landed_at`` and ``file_path``); ``derive`` turns kept
+    copies into output rows.  A copy is only handled if it landed before those
+    of earlier batches, so files may arrive in any order.  Output rows go to
+    ``out/rows`` and the handled copies to ``out/matches``;
+    :func:`first_landing_rows` reads the rows of each match's earliest copy.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen_path = f"{out}/matches"
         kept = keep(batch).persist()
-        fresh = kept
         try:
-            if store._exists(spark, seen_path):
-                # Which of this batch's ids were handled before: the seen table is
-                # only scanned and probed against the batch's ids (the small side),
-                # never shuffled, however long the history grows.
-                seen = spark.read.parquet(seen_path).filter(F.col("batch_id") < batch_id).select("match_id")
-                handled = seen.join(kept.select("match_id"), "match_id", "left_semi")
-                fresh = kept.join(handled, "match_id", "left_anti")
-            _write_batch_once(fresh.select("match_id"), f"{seen_path}/batch_id={batch_id}")
-            _write_batch_once(derive(fresh), f"{out}/rows/batch_id={batch_id}")
+            # The seen table is only probed against the batch's ids (the small
+            # side), never shuffled, however long the history grows.
+            seen = _read_batches(spark, f"{out}/matches", MATCHES).filter(F.col("batch_id") < batch_id)
+            order = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in ("landed_at", "file_path")])
+            handled = seen.alias("s").join(kept.select("match_id", "landed_at", "file_path").alias("k"), "match_id")
+            handled = handled.filter(order("s") <= order("k")).select("match_id").distinct()
+            fresh = kept.join(handled, "match_id", "left_anti")
+            _write_batch_once(derive(fresh), f"{out}/rows", batch_id)
+            _write_batch_once(fresh.select("match_id", "landed_at", "file_path"), f"{out}/matches", batch_id)
         finally:
             kept.unpersist()
 
@@ -103,9 +116,10 @@ def first_landing_stream(
 
 
 def first_landing_rows(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """Everything a first-landing stream has written so far."""
-    rows = store.read_or_empty(spark, f"{out}/rows", schema)
-    return rows.drop("batch_id") if "batch_id" in rows.columns else rows
+    """What a first-landing stream has derived so far from the earliest copy of each match."""
+    matches = _read_batches(spark, f"{out}/matches", MATCHES)
+    earliest = matches.groupBy("match_id").agg(F.min_by("batch_id", F.struct("landed_at", "file_path")).alias("batch_id"))
+    return _read_batches(spark, f"{out}/rows", schema).join(earliest, ["match_id", "batch_id"], "left_semi").drop("batch_id")
 
 
 def run(query: StreamingQuery) -> None:

@@ -118,3 +118,75 @@ def test_store_rejects_and_latest_runs(spark, data_dir):
     persist_table(spark.range(3), base)
     newest = persist_table(spark.range(5), base)
     assert sorted(r.id for r in latest_run(spark, base).collect()) == sorted(r.id for r in newest.collect())
+
+
+def _leave_temporary(folder):
+    """What a write leaves that was stopped before its first task finished."""
+    (folder / "_temporary" / "0").mkdir(parents=True)
+
+
+def _work(spark, root):
+    from pathlib import Path
+
+    from matchframe.plans.storage import work_root
+
+    return Path(work_root(spark, root).removeprefix("file:"))
+
+
+def test_document_store_after_a_stopped_first_write(spark, landing_root):
+    src, root = landing_root
+    for table in ("match_documents", "timeline_documents", "landings", "rejects"):
+        _leave_temporary(_work(spark, root) / "store" / table)
+    _land_rest(spark, src, root)
+    assert _rows(documents.document_store(spark, root)) == _rows(documents.document_store(spark, src))
+
+
+def test_document_store_after_its_input_was_rewritten(spark, data_dir, scratch):
+    root = scratch / "rewritten"
+    whole = spark.read.parquet(str(data_dir / "sf0.001" / "match_docs.parquet")).toArrow()
+    timelines = spark.read.parquet(str(data_dir / "sf0.001" / "match_timelines.parquet"))
+    import pyarrow.parquet as pq
+
+    root.mkdir()
+    timelines.write.parquet(str(root / "match_timelines.parquet"))
+    pq.write_table(whole.slice(0, whole.num_rows // 2), root / "match_docs.parquet")
+    documents.document_store(spark, str(root)).count()
+    pq.write_table(whole.take(list(range(whole.num_rows))[::-1]), root / "match_docs.parquet")
+    spark.catalog.refreshByPath(str(root / "match_docs.parquet"))
+    got = _rows(documents.document_store(spark, str(root)))
+    assert got == _rows(documents.document_store(spark, str(data_dir / "sf0.001")))
+
+
+def test_streams_after_a_stopped_first_batch_and_files_out_of_order(spark, data_dir, scratch):
+    root, src = scratch / "late-first", str(data_dir / "odd")
+    for name in ("match_docs", "match_timelines"):
+        df = spark.read.parquet(f"{src}/{name}.parquet")
+        cut = df.select(F.percentile_approx("landed_at", 0.5)).first()[0]
+        df.filter(F.col("landed_at") > cut).coalesce(1).write.parquet(str(root / f"{name}.parquet"))
+    base = _work(spark, str(root)) / "streams"
+    for job in ("farming_report", "series_refresh"):
+        for table in ("rows", "matches"):
+            _leave_temporary(base / job / "out" / table / "batch_id=0" / "attempt=stopped")
+    # A finished file without the marker of a finished write: its rows must not count.
+    stray = spark.createDataFrame([("stray", 1)], "match_id string, participant_id int")
+    stray.write.parquet(str(base / "farming_report/out/rows/batch_id=0/attempt=cut"))
+    (base / "farming_report/out/rows/batch_id=0/attempt=cut/_SUCCESS").unlink()
+    streams.streaming_farming_report(spark, str(root), max_files=1)
+    streams.streaming_series_refresh(spark, str(root), max_files=1)
+    for name in ("match_docs", "match_timelines"):
+        df = spark.read.parquet(f"{src}/{name}.parquet")
+        cut = df.select(F.percentile_approx("landed_at", 0.5)).first()[0]
+        df.filter(F.col("landed_at") <= cut).write.mode("append").parquet(str(root / f"{name}.parquet"))
+    assert _rows(streams.streaming_farming_report(spark, str(root), max_files=1)) == _rows(farming.farming_report(spark, src))
+    assert _rows(streams.streaming_series_refresh(spark, str(root), max_files=1)) == _rows(series.cumulative_series(spark, src))
+
+
+def test_two_stale_pages_of_one_fetch_report_their_own_losses(spark):
+    from datetime import datetime
+
+    from matchframe.operators.players import stale_history_pages
+
+    old, new = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    pages = [("p", 0, old, ["a", "b", "c"]), ("p", 0, old, ["a", "d"]), ("p", 0, new, ["a", "e"])]
+    found = stale_history_pages(spark.createDataFrame(pages, "puuid string, start int, fetched_at timestamp_ntz, match_ids array<string>"))
+    assert sorted((r["n_ids"], r["n_dropped"]) for r in found.collect()) == [(2, 1), (3, 2)]

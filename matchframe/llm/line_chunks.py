@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 
 from matchframe.llm.work_tables import WorkTables
 
-LINE_ENDS = ("\n", ". ", "! ", "? ")
+LINE_ENDS = (". ", "! ", "? ", "\n")
 MARK = "\x1e"
-BLANK = " \t\r\n"
 
 
-def _lines(text: str) -> Column:
-    """The lines of a text, each with its own end, so that joining them gives the text back."""
+def _lines(text: str, breaks: str = "\n") -> Column:
+    """The lines of a text, each with its own end, so that joining them gives the text back.
+
+    ``breaks`` takes the place of line breaks, where lines are only compared.
+    """
     marked = F.col(text)
     for end in LINE_ENDS:
-        marked = F.replace(marked, F.lit(end), F.lit(end + MARK))
+        marked = F.replace(marked, F.lit(end), F.lit(end.replace("\n", breaks) + MARK))
     # Splitting at one plain character is several times faster than at a pattern.
     return F.when(F.contains(F.col(text), F.lit(MARK)), F.split(text, r"(?<=\n)|(?<=[.!?] )", -1)).otherwise(F.split(marked, MARK, -1))
 
@@ -34,8 +36,8 @@ def chunk_table(documents: DataFrame, min_lines: int, with_text: bool) -> DataFr
     The arrays pass through ``explode`` of a single element: Spark then
     computes each of them once per document and not once per use.
     """
-    lines = documents.where("text IS NOT NULL").select("doc_id", F.explode(F.array(_lines("text"))).alias("lines"))
-    hashed = lines.select("doc_id", "lines", F.explode(F.array(F.transform("lines", lambda x: F.xxhash64(F.btrim(x, F.lit(BLANK)))))).alias("hashes"))
+    lines = documents.where("text IS NOT NULL").select("doc_id", F.explode(F.array(_lines("text", breaks=" "))).alias("lines"))
+    hashed = lines.select("doc_id", "lines", F.explode(F.array(F.transform("lines", lambda x: F.xxhash64(F.trim(x))))).alias("hashes"))
     rolling = F.zip_with("hashes", F.concat(F.array(F.lit(0).cast("long")), F.slice("hashes", 1, F.greatest(F.size("hashes") - 1, F.lit(0)))), lambda this, last: F.xxhash64(last, this))
     last = F.size("hashes")
     ends = F.filter(F.transform(rolling, lambda r, i: F.when((r % 2 == 0) | (i == last - 1), i + 1)), lambda e: e.isNotNull())
@@ -46,7 +48,7 @@ def chunk_table(documents: DataFrame, min_lines: int, with_text: bool) -> DataFr
     part = lambda column: F.slice(column, F.col("span.start") + 1, F.col("span.n_lines"))
     columns = ["doc_id", "span.start", "span.n_lines", F.xxhash64(part("hashes")).alias("hash")]
     chunks = chunks.where(F.size(F.filter(part("hashes"), lambda h: h != blank)) >= min_lines)
-    return chunks.select(*columns, *([F.btrim(F.array_join(part("lines"), ""), F.lit(BLANK)).alias("chunk")] if with_text else []))
+    return chunks.select(*columns, *([F.trim(F.array_join(part("lines"), "")).alias("chunk")] if with_text else []))
 
 
 def repeated_chunks(documents: DataFrame, min_lines: int = 2) -> DataFrame:

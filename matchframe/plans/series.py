@@ -9,7 +9,7 @@ from matchframe.operators import series as ser
 from matchframe.operators.documents import SNAPSHOTS, kept_timelines, timeline_fields
 from matchframe.operators.flatten import flatten_frames
 from matchframe.plans import inputs
-from matchframe.plans.storage import persist_table, work_root
+from matchframe.plans.storage import input_version, persist_table, work_root
 
 
 def combat_per_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -25,8 +25,12 @@ def cumulative_series(spark: SparkSession, root: str) -> DataFrame:
 
 def minute_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Start value and change of each metric per participant and minute, persisted."""
-    intervals = inputs.minute_intervals(spark, root)
-    return persist_table(intervals, f"{work_root(spark, root)}/intervals")
+    return persist_table(inputs.minute_intervals(spark, root), intervals_folder(spark, root))
+
+
+def intervals_folder(spark: SparkSession, root: str) -> str:
+    """Where the minute intervals of the timelines as they are now are kept."""
+    return f"{work_root(spark, root)}/intervals/input={input_version(spark, f'{root}/match_timelines.parquet')}"
 
 
 def pace_report(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,17 +45,30 @@ def persist_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(run)
 
 
+def _finished_runs(spark: SparkSession, path: str) -> list[str]:
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/run=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
 def latest_run(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete run written by :func:`persist_table` below ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    runs = sorted(
-        st.getPath().toString()
-        for st in fs.listStatus(hpath)
-        if st.getPath().getName().startswith("run=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    )
-    if not runs:
+    if not (runs := _finished_runs(spark, path)):
         raise FileNotFoundError(f"no complete run below {path}")
     return spark.read.parquet(runs[-1])
+
+
+def input_version(spark: SparkSession, path: str) -> str:
+    """A short digest of the files below ``path``: their names, sizes and times of change."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    seen = []
+    while files.hasNext():
+        status = files.next()
+        seen.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode("utf-8")).hexdigest()[:16]
+
+
+def persisted_or_built(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The newest complete run below ``path``, or what ``build`` returns, written as the first."""
+    return latest_run(spark, path) if _finished_runs(spark, path) else persist_table(build(), path)

@@ -186,3 +186,18 @@ def test_missing_changes_give_finite_results():
 
     (pred,) = forest_predict([(x[:24], x[:24, 1] < 5, x[24:])], [np.random.default_rng(1)])
     assert pred.shape == (6,) and pred.dtype == bool
+
+
+def test_model_jobs_share_intervals_until_the_timelines_change(spark, data_dir, scratch):
+    from matchframe.plans.models import model_intervals
+    from matchframe.plans.series import intervals_folder
+    from matchframe.plans.storage import _finished_runs
+
+    root = str(scratch / "changing-timelines")
+    timelines = spark.read.parquet(str(data_dir / "sf0.001" / "match_timelines.parquet")).limit(4)
+    timelines.write.parquet(f"{root}/match_timelines.parquet")
+    folder = intervals_folder(spark, root)
+    first = model_intervals(spark, root).count()
+    assert model_intervals(spark, root).count() == first and len(_finished_runs(spark, folder)) == 1
+    timelines.limit(1).write.mode("append").parquet(f"{root}/match_timelines.parquet")
+    assert intervals_folder(spark, root) != folder and model_intervals(spark, root).count() == first

@@ -1,15 +1,18 @@
 """Remove passages of several lines that were seen before, anywhere in the corpus.
 
 Texts are cut into lines at line breaks and at the ends of sentences.  A hash
-rolling over the hashes of two lines ends a chunk wherever its last bit is 0,
-so the cuts inside a passage do not depend on what surrounds it.  Chunks of
-two lines or more whose hash repeats are compared byte by byte; the first of
-equal chunks stays, the others are removed.
+rolling over the hashes of two lines makes a boundary after three lines in
+four, so the boundaries inside a passage do not depend on what surrounds it.
+From each boundary, a chunk reaches to the first one that is two lines away or
+more; chunks may overlap, so nearly any repeated passage of some lines holds
+one.  Chunks whose hash repeats are compared byte by byte; the first of equal
+chunks stays, the others are removed.  Chunks of a few characters repeat by
+chance and stay too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.llm.work_tables import WorkTables
@@ -30,39 +33,46 @@ def _lines(text: str, breaks: str = "\n") -> Column:
     return F.when(F.contains(F.col(text), F.lit(MARK)), F.split(text, r"(?<=\n)|(?<=[.!?] )", -1)).otherwise(F.split(marked, MARK, -1))
 
 
-def chunk_table(documents: DataFrame, min_lines: int, with_text: bool) -> DataFrame:
-    """One row per chunk of ``min_lines`` or more, blank ones aside: doc_id, start (from 0), n_lines, hash and, if asked for, text.
+def chunk_table(documents: DataFrame, min_lines: int) -> DataFrame:
+    """One row per chunk of ``min_lines`` or more, blank ones aside: doc_id, start (from 0), n_lines and hash.
 
     The arrays pass through ``explode`` of a single element: Spark then
     computes each of them once per document and not once per use.
     """
     lines = documents.where("text IS NOT NULL").select("doc_id", F.explode(F.array(_lines("text", breaks=" "))).alias("lines"))
-    hashed = lines.select("doc_id", "lines", F.explode(F.array(F.transform("lines", lambda x: F.xxhash64(F.trim(x))))).alias("hashes"))
+    hashed = lines.select("doc_id", F.explode(F.array(F.transform("lines", lambda x: F.xxhash64(F.trim(x))))).alias("hashes"))
     rolling = F.zip_with("hashes", F.concat(F.array(F.lit(0).cast("long")), F.slice("hashes", 1, F.greatest(F.size("hashes") - 1, F.lit(0)))), lambda this, last: F.xxhash64(last, this))
     last = F.size("hashes")
-    ends = F.filter(F.transform(rolling, lambda r, i: F.when((r % 2 == 0) | (i == last - 1), i + 1)), lambda e: e.isNotNull())
-    cut = hashed.select("doc_id", "lines", "hashes", F.explode(F.array(ends)).alias("ends"))
-    spans = F.zip_with(F.concat(F.array(F.lit(0)), F.slice("ends", 1, F.size("ends") - 1)), "ends", lambda a, b: F.struct(a.alias("start"), (b - a).alias("n_lines")))
-    chunks = cut.select("doc_id", "lines", "hashes", F.explode(F.filter(spans, lambda s: s["n_lines"] >= min_lines)).alias("span"))
+    bounds = F.filter(F.transform(rolling, lambda r, i: F.when((r % 4 != 0) | (i == last - 1), i + 1)), lambda e: e.isNotNull())
+    cut = hashed.select("doc_id", "hashes", F.explode(F.array(F.concat(F.array(F.lit(0)), bounds))).alias("bounds"))
+    # Boundaries are a line apart at least, so one of the next ``min_lines`` is far enough.
+    far_enough = lambda start, i: F.coalesce(*[F.when(F.get("bounds", i + k) - start >= min_lines, F.get("bounds", i + k) - start) for k in range(1, min_lines + 1)])
+    spans = F.filter(F.transform("bounds", lambda start, i: F.struct(start.alias("start"), far_enough(start, i).alias("n_lines"))), lambda s: s["n_lines"].isNotNull())
+    chunks = cut.select("doc_id", "hashes", F.explode(spans).alias("span"))
+    chunks = chunks.select("doc_id", "span.*", F.slice("hashes", F.col("span.start") + 1, F.col("span.n_lines")).alias("part"))
     blank = F.xxhash64(F.lit(""))
-    part = lambda column: F.slice(column, F.col("span.start") + 1, F.col("span.n_lines"))
-    columns = ["doc_id", "span.start", "span.n_lines", F.xxhash64(part("hashes")).alias("hash")]
-    chunks = chunks.where(F.size(F.filter(part("hashes"), lambda h: h != blank)) >= min_lines)
-    return chunks.select(*columns, *([F.trim(F.array_join(part("lines"), "")).alias("chunk")] if with_text else []))
+    return chunks.where(F.size(F.filter("part", lambda h: h != blank)) >= min_lines).select("doc_id", "start", "n_lines", F.xxhash64("part").alias("hash"))
 
 
-def repeated_chunks(documents: DataFrame, min_lines: int = 2) -> DataFrame:
+def repeated_chunks(documents: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
     """Chunks that repeat an earlier one: doc_id, start, n_lines, first_doc_id, first_start.
 
     First is the copy of the smallest (doc_id, start).  Chunks count as equal
-    if their bytes are, white space around them aside.
+    if their bytes are, white space around them aside, and not at all below
+    ``min_chars`` characters.
     """
     work = WorkTables(documents.sparkSession, "line_chunks")
+    chunks = work.write(chunk_table(documents, min_lines), "chunks")
+    often = work.write(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "hashes")
+    spans = chunks.join(often.hint("shuffle_hash"), "hash").groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_lines", "hash")).alias("spans"))
+    # Only what may repeat is cut out of the texts and compared.
+    suspects = documents.join(work.write(spans, "spans").hint("shuffle_hash"), "doc_id").where("text IS NOT NULL")
+    suspects = suspects.select("doc_id", "spans", F.explode(F.array(_lines("text", breaks=" "))).alias("lines"))
+    chunk = F.trim(F.array_join(F.slice("lines", F.col("span.start") + 1, F.col("span.n_lines")), ""))
+    chunks = suspects.select("doc_id", "lines", F.explode("spans").alias("span")).select("doc_id", "span.*", chunk.alias("chunk"))
+    copies = work.write(chunks.where(F.length("chunk") >= min_chars), "copies")
     place = F.struct("doc_id", "start")
-    narrow = chunk_table(documents, min_lines, with_text=False)
-    often = narrow.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    copies = work.write(chunk_table(documents, min_lines, with_text=True).join(work.write(often, "hashes").hint("shuffle_hash"), "hash"), "copies")
-    firsts = copies.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
+    firsts = copies.groupBy("hash", "chunk").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     return (
         copies.join(firsts, ["hash", "chunk"])
         .where(place != F.col("first"))
@@ -70,7 +80,20 @@ def repeated_chunks(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     )
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame:
+def kept_spans(repeats: DataFrame) -> DataFrame:
+    """What (doc_id, start, n_lines) leave of each document: doc_id, kept (start and n_lines of each gap), rest (first line after them all) and n_removed."""
+    earlier = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.col("start") + F.col("n_lines")
+    gap = F.struct(F.col("covered").alias("start"), (F.col("start") - F.col("covered")).alias("n_lines"))
+    return (
+        repeats.withColumn("covered", F.coalesce(F.max(end).over(earlier), F.lit(0)))
+        .groupBy("doc_id")
+        .agg(F.array_sort(F.collect_list(F.when(F.col("start") > F.col("covered"), gap))).alias("kept"), F.max(end).alias("rest"))
+        .withColumn("n_removed", F.col("rest") - F.aggregate("kept", F.lit(0), lambda total, s: total + s["n_lines"]))
+    )
+
+
+def remove_repeated_lines(documents: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
     """The documents with every repeated chunk cut from ``text``.
 
     Returns all columns of the input, and ``lines_removed``.  A document may
@@ -79,13 +102,15 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame
     lose the same lines, and rows without one lose none.
     """
     work = WorkTables(documents.sparkSession, "line_dedup")
-    repeats = repeated_chunks(documents.select("doc_id", "text").where("doc_id IS NOT NULL"), min_lines)
-    removed = F.collect_set(F.struct("start", "n_lines")).alias("_removed_spans")
-    removed = work.write(repeats.groupBy("doc_id").agg(removed), "removed")
-    inside = lambda i: F.exists("_removed_spans", lambda s: (i >= s["start"]) & (i < s["start"] + s["n_lines"]))
-    kept = F.array_join(F.filter(_lines("text"), lambda _, i: ~inside(i)), "")
-    count = F.aggregate("_removed_spans", F.lit(0), lambda total, s: total + s["n_lines"])
-    columns = [F.col(c) for c in documents.columns if c not in ("text", "lines_removed")]
-    text = F.when(F.col("_removed_spans").isNull(), F.col("text")).otherwise(kept).alias("text")
-    joined = documents.join(removed.hint("shuffle_hash"), "doc_id", "left").select(*columns, text, F.coalesce(count, F.lit(0)).alias("lines_removed"))
-    return joined.select(*documents.columns, *(["lines_removed"] if "lines_removed" not in documents.columns else []))
+    repeats = repeated_chunks(documents.select("doc_id", "text").where("doc_id IS NOT NULL"), min_lines, min_chars)
+    cuts = work.write(kept_spans(repeats).select("doc_id", F.struct("kept", "rest", "n_removed").alias("_cuts")), "cuts")
+    # One pass through ``explode`` splits each text once and not once per use.
+    lines = F.explode(F.array(F.when(F.col("_cuts").isNotNull(), _lines("text")))).alias("_lines")
+    part = lambda start, n: F.slice("_lines", start + 1, n)
+    rest = part(F.col("_cuts.rest"), F.greatest(F.size("_lines") - F.col("_cuts.rest"), F.lit(0)))
+    kept = F.array_join(F.concat(F.flatten(F.transform("_cuts.kept", lambda s: part(s["start"], s["n_lines"]))), rest), "")
+    others = [c for c in documents.columns if c != "lines_removed"]
+    joined = documents.select(*others).join(cuts.hint("shuffle_hash"), "doc_id", "left").select(*others, "_cuts", lines)
+    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(kept)
+    removed = F.coalesce("_cuts.n_removed", F.lit(0)).alias("lines_removed")
+    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in others], removed).select(*documents.columns, *(["lines_removed"] if "lines_removed" not in documents.columns else []))

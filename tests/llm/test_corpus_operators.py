@@ -80,6 +80,16 @@ def test_repeated_passage_stays_once_and_the_rest_is_untouched(spark):
         assert found[i]["lines_removed"] > 0
 
 
+def test_passages_of_many_sentences_are_caught_and_short_phrases_stay(spark):
+    passages = [prose(2000 + i, 7) for i in range(60)]
+    texts = [f"{prose(2 * i + c, 3)} {p} {prose(500 + 2 * i + c, 3)}" for i, p in enumerate(passages) for c in (0, 1)]
+    phrases = [f"{prose(900 + i, 3)} Oh. Yes. No. {prose(950 + i, 3)}" for i in range(5)]
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(documents(spark, texts + phrases)).collect()}
+    assert sum(p in found[2 * i + 1] for i, p in enumerate(passages)) <= 3
+    assert all(p in found[2 * i] for i, p in enumerate(passages))
+    assert [found[len(texts) + i] for i in range(5)] == phrases
+
+
 def test_leaks_within_the_edit_budget(spark):
     item = prose(7, 4)
     edited, spoiled = item[:40] + "x" + item[41:90] + item[92:], "".join(c if i % 8 else "#" for i, c in enumerate(item))

@@ -14,6 +14,8 @@ an events-by-snapshots explode.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +25,16 @@ KILL = "CHAMPION_KILL"
 """Event type of a champion kill; every other event type is ignored."""
 
 
-def flatten_participants(kept_matches: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
+def flatten_participants(
+    kept_matches: DataFrame, extra: dict[str, str] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per entry of ``info.participants``, aligned with the roster by position.
 
     ``participant_id`` is the 1-based position, not the entry's own field, and
     ``puuid`` is the roster entry at the same position (NULL past its end).
     ``extra`` maps further participant fields (carried by the kept copy) to
-    output column names, appended after the standard columns.
+    output column names, appended after the standard columns; ``keep`` names
+    further columns of the match to carry along.
     """
     exploded = kept_matches.select(
         "match_id",
@@ -37,6 +42,7 @@ def flatten_participants(kept_matches: DataFrame, extra: dict[str, str] | None =
         "game_id",
         "game_mode",
         "duration_s",
+        *keep,
         F.posexplode("participants").alias("pos", "p"),
     )
     return exploded.select(
@@ -52,6 +58,7 @@ def flatten_participants(kept_matches: DataFrame, extra: dict[str, str] | None =
         F.col("p.totalMinionsKilled").alias("lane_cs"),
         F.col("p.neutralMinionsKilled").alias("neutral_cs"),
         *[F.col(f"p.{field}").alias(name) for field, name in (extra or {}).items()],
+        *keep,
     )
 
 

@@ -46,10 +46,16 @@ def participants(spark: SparkSession, root: str) -> DataFrame:
 
 def participants_with_start(spark: SparkSession, root: str) -> DataFrame:
     """Flattened participants plus ``game_start`` of the kept match copy."""
-    kept = docs.kept_matches(match_docs(spark, root))
-    flat = flatten.flatten_participants(kept)
-    starts = kept.select("match_id", docs.epoch_ms_to_timestamp(kept["game_creation"]).alias("game_start"))
-    return flat.join(starts, "match_id")
+    flat = flatten.flatten_participants(docs.kept_matches(match_docs(spark, root)), keep=["game_creation"])
+    return flat.withColumn("game_start", docs.epoch_ms_to_timestamp(flat["game_creation"])).drop("game_creation")
+
+
+def team_participants(spark: SparkSession, root: str) -> DataFrame:
+    """Flattened participants with ``team_id``, ``win`` and ``game_start``."""
+    fields = {**docs.match_fields(), "participants": docs.participant_parts(*docs.PARTICIPANT_PARTS, "teamId", "win")}
+    kept = docs.kept_matches(match_docs(spark, root), fields)
+    flat = flatten.flatten_participants(kept, {"teamId": "team_id", "win": "win"}, keep=["game_creation"])
+    return flat.withColumn("game_start", docs.epoch_ms_to_timestamp(flat["game_creation"])).drop("game_creation")
 
 
 def frame_metrics(spark: SparkSession, root: str) -> DataFrame:

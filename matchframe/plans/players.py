@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchframe import PARTICIPANT_KEY
 from matchframe.operators import farming as fm
+from matchframe.operators import habits
 from matchframe.operators import players as pl
 from matchframe.operators import series as ser
 from matchframe.operators.documents import (
@@ -239,3 +240,15 @@ def single_player_match_report(spark: SparkSession, root: str, player_name: str
             F.coalesce(F.col("weak_minutes"), F.array().cast("array<int>")).alias("weak_minutes"),
         )
     )
+
+
+def play_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's games in sittings without a long break, with results and farming at start and end."""
+    base = f"{work_root(spark, root)}/play_order"
+    return habits.play_sessions(inputs.team_participants(spark, root), lambda df: persist_table(df, base))
+
+
+def premade_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Players who keep playing on the same team, as groups."""
+    base = f"{work_root(spark, root)}/partners"
+    return habits.premade_groups(inputs.team_participants(spark, root), lambda df: persist_table(df, base))

@@ -69,24 +69,14 @@ def champion_minute_profile(spark: SparkSession, root: str) -> DataFrame:
     return fm.champion_minute_profile(inputs.minute_intervals(spark, root), inputs.participants(spark, root))
 
 
-def _lane_participants(spark: SparkSession, root: str) -> DataFrame:
-    """Flattened participants with their team and win flag."""
-    from matchframe.operators.documents import PARTICIPANT_PARTS, kept_matches, match_fields, participant_parts
-    from matchframe.operators.flatten import flatten_participants
-
-    fields = {**match_fields(), "participants": participant_parts(*PARTICIPANT_PARTS, "teamId", "win")}
-    kept = kept_matches(inputs.match_docs(spark, root), fields)
-    return flatten_participants(kept, {"teamId": "team_id", "win": "win"})
-
-
 def lane_opponent_gap(spark: SparkSession, root: str) -> DataFrame:
     """Per classic match and lane: creep and gold gap between opponents at minutes 10 and 15."""
-    return ser.lane_opponent_gap(_lane_participants(spark, root), inputs.cumulative_series(spark, root))
+    return ser.lane_opponent_gap(inputs.team_participants(spark, root), inputs.cumulative_series(spark, root))
 
 
 def champion_matchup_winrate(spark: SparkSession, root: str) -> DataFrame:
     """Per lane position and pair of opposing champions: games, wins and win share."""
-    return ser.champion_matchups(_lane_participants(spark, root))
+    return ser.champion_matchups(inputs.team_participants(spark, root))
 
 
 def player_career_summary(spark: SparkSession, root: str) -> DataFrame:

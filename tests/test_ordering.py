@@ -80,7 +80,7 @@ def test_trailing_mean_property(spark, scratch, games, k):
     rows = [(p, t, f"g{i:03d}", v) for i, (p, t, v) in enumerate(games)]
     df = spark.createDataFrame(rows, "player string, t bigint, game string, v double")
     ranked = sorted_rank(df, ["player"], ["t", "game"], _persist(scratch / f"prop-{uuid.uuid4().hex}"))
-    got = {(r.player, r.game): r for r in trailing_mean(ranked, ["player"], "v", k).collect()}
+    got = {(r.player, r.game): r for r in trailing_mean(ranked, ["player"], "v", k, block=5).collect()}
     by_player = {}
     for p, t, g, v in rows:
         by_player.setdefault(p, []).append((t, g, v))

@@ -1,30 +1,24 @@
-"""Connected components of a graph held as a table of links."""
+"""Groups of linked documents, by work tables that are dropped once used."""
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchframe.llm.work_tables import WorkTables
+from matchframe.operators import components
 
 
 def connected_components(links: DataFrame, work: WorkTables, label: str) -> DataFrame:
-    """``node`` and ``component``, its smallest node, for every linked node of (a, b).
-
-    Each step hangs a node's larger neighbours, then its smaller ones, on the
-    smallest of them, until every node hangs on its component's smallest.
-    """
-    edges = work.write(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), f"{label}-0")
-    state, step = None, 0
-    while True:
-        count = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % 1_000_000_007)).first()
-        if count == state:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())
-        state, step = count, step + 1
-        both = edges.union(edges.select("v", "u"))
-        smallest = both.groupBy("u").agg(F.least(F.min("v"), "u").alias("m"))
-        large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(smallest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(smallest).distinct()
-        edges = work.write(small, f"{label}-{step}")
-        work.drop(f"{label}-{step - 1}")
+    """``node`` and ``component``, its smallest node, for every linked node of (a, b)."""
+    steps = count()
+
+    def persist(edges: DataFrame) -> DataFrame:
+        step = next(steps)
+        written = work.write(edges, f"{label}-{step}")
+        if step:
+            work.drop(f"{label}-{step - 1}")
+        return written
+
+    return components.connected_components(links, persist)

@@ -7,7 +7,7 @@ From each boundary, a chunk reaches to the first one that is two lines away or
 more; chunks may overlap, so nearly any repeated passage of some lines holds
 one.  Chunks whose hash repeats are compared byte by byte; the first of equal
 chunks stays, the others are removed.  Chunks of a few characters repeat by
-chance and stay too.
+chance and stay too.  Blank lines do not count.
 """
 
 from __future__ import annotations
@@ -21,45 +21,59 @@ LINE_ENDS = (". ", "! ", "? ", "\n")
 MARK = "\x1e"
 
 
-def _lines(text: str, breaks: str = "\n") -> Column:
+def _lines(text: str, compared: bool = False) -> Column:
     """The lines of a text, each with its own end, so that joining them gives the text back.
 
-    ``breaks`` takes the place of line breaks, where lines are only compared.
+    If they are only ``compared``, all white space in them becomes spaces.
     """
-    marked = F.col(text)
+    marked, exact = F.col(text), F.split(text, r"(?<=\n)|(?<=[.!?] )", -1)
     for end in LINE_ENDS:
-        marked = F.replace(marked, F.lit(end), F.lit(end.replace("\n", breaks) + MARK))
+        marked = F.replace(marked, F.lit(end), F.lit(end + MARK))
+    if compared:
+        for white in "\n\r\t":
+            marked = F.replace(marked, F.lit(white), F.lit(" "))
+        exact = F.transform(exact, lambda x: F.translate(x, "\n\r\t", "   "))
     # Splitting at one plain character is several times faster than at a pattern.
-    return F.when(F.contains(F.col(text), F.lit(MARK)), F.split(text, r"(?<=\n)|(?<=[.!?] )", -1)).otherwise(F.split(marked, MARK, -1))
+    return F.when(F.contains(F.col(text), F.lit(MARK)), exact).otherwise(F.split(marked, MARK, -1))
 
 
 def chunk_table(documents: DataFrame, min_lines: int) -> DataFrame:
-    """One row per chunk of ``min_lines`` or more, blank ones aside: doc_id, start (from 0), n_lines and hash.
+    """One row per chunk: doc_id, start (from 0), n_lines and hash.
+
+    A chunk ends at the first boundary where it holds ``min_lines`` lines.
+    Blank lines and white space around lines do not count, nor do they change
+    the hash.
 
     The arrays pass through ``explode`` of a single element: Spark then
     computes each of them once per document and not once per use.
     """
-    lines = documents.where("text IS NOT NULL").select("doc_id", F.explode(F.array(_lines("text", breaks=" "))).alias("lines"))
-    hashed = lines.select("doc_id", F.explode(F.array(F.transform("lines", lambda x: F.xxhash64(F.trim(x))))).alias("hashes"))
-    rolling = F.zip_with("hashes", F.concat(F.array(F.lit(0).cast("long")), F.slice("hashes", 1, F.greatest(F.size("hashes") - 1, F.lit(0)))), lambda this, last: F.xxhash64(last, this))
-    last = F.size("hashes")
-    bounds = F.filter(F.transform(rolling, lambda r, i: F.when((r % 4 != 0) | (i == last - 1), i + 1)), lambda e: e.isNotNull())
-    cut = hashed.select("doc_id", "hashes", F.explode(F.array(F.concat(F.array(F.lit(0)), bounds))).alias("bounds"))
+    once = lambda column: F.explode(F.array(column))
+    lines = documents.where("text IS NOT NULL").select("doc_id", once(F.transform(_lines("text", compared=True), lambda x: F.trim(x))).alias("lines"))
+    described = F.transform("lines", lambda x, i: F.struct(F.xxhash64(x).alias("hash"), F.length(x).alias("size"), (i + 1).alias("end")))
+    lines = lines.select("doc_id", once(F.filter(described, lambda x: x["size"] > 0)).alias("lines"))
+    lines = lines.select("doc_id", once(F.struct(F.col("lines.hash").alias("hashes"), F.col("lines.end").alias("ends"))).alias("lines"))
+    lines = lines.select("doc_id", "lines.*")
+    count = F.size("hashes")
+    rolling = F.zip_with("hashes", F.concat(F.array(F.lit(0).cast("long")), F.slice("hashes", 1, F.greatest(count - 1, F.lit(0)))), lambda this, last: F.xxhash64(last, this))
+    bound = lambda i: F.struct((i + 1).alias("n"), F.get("ends", i).alias("line"))
+    bounds = F.filter(F.transform(rolling, lambda r, i: F.when((r % 4 != 0) | (i == count - 1), bound(i))), lambda e: e.isNotNull())
+    origin = F.array(F.struct(F.lit(0).alias("n"), F.lit(0).alias("line")))
+    cut = lines.select("doc_id", "hashes", once(F.concat(origin, bounds)).alias("bounds"))
+    far_enough = lambda start, end: end["n"] - start["n"] >= min_lines
     # Boundaries are a line apart at least, so one of the next ``min_lines`` is far enough.
-    far_enough = lambda start, i: F.coalesce(*[F.when(F.get("bounds", i + k) - start >= min_lines, F.get("bounds", i + k) - start) for k in range(1, min_lines + 1)])
-    spans = F.filter(F.transform("bounds", lambda start, i: F.struct(start.alias("start"), far_enough(start, i).alias("n_lines"))), lambda s: s["n_lines"].isNotNull())
-    chunks = cut.select("doc_id", "hashes", F.explode(spans).alias("span"))
-    chunks = chunks.select("doc_id", "span.*", F.slice("hashes", F.col("span.start") + 1, F.col("span.n_lines")).alias("part"))
-    blank = F.xxhash64(F.lit(""))
-    return chunks.where(F.size(F.filter("part", lambda h: h != blank)) >= min_lines).select("doc_id", "start", "n_lines", F.xxhash64("part").alias("hash"))
+    end = lambda start, i: F.coalesce(*[F.when(far_enough(start, F.get("bounds", i + k)), F.get("bounds", i + k)) for k in range(1, min_lines + 1)])
+    spans = F.filter(F.transform("bounds", lambda start, i: F.struct(start.alias("start"), end(start, i).alias("end"))), lambda s: s["end"].isNotNull())
+    chunks = cut.select("doc_id", "hashes", F.explode(spans).alias("span")).select("doc_id", "hashes", "span.*")
+    part = F.slice("hashes", F.col("start.n") + 1, F.col("end.n") - F.col("start.n"))
+    return chunks.select("doc_id", F.col("start.line").alias("start"), (F.col("end.line") - F.col("start.line")).alias("n_lines"), F.xxhash64(part).alias("hash"))
 
 
 def repeated_chunks(documents: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
     """Chunks that repeat an earlier one: doc_id, start, n_lines, first_doc_id, first_start.
 
     First is the copy of the smallest (doc_id, start).  Chunks count as equal
-    if their bytes are, white space around them aside, and not at all below
-    ``min_chars`` characters.
+    if the bytes of their lines are, blank lines and white space around lines
+    aside, and not at all below ``min_chars`` characters.
     """
     work = WorkTables(documents.sparkSession, "line_chunks")
     chunks = work.write(chunk_table(documents, min_lines), "chunks")
@@ -67,8 +81,9 @@ def repeated_chunks(documents: DataFrame, min_lines: int = 2, min_chars: int = 5
     spans = chunks.join(often.hint("shuffle_hash"), "hash").groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_lines", "hash")).alias("spans"))
     # Only what may repeat is cut out of the texts and compared.
     suspects = documents.join(work.write(spans, "spans").hint("shuffle_hash"), "doc_id").where("text IS NOT NULL")
-    suspects = suspects.select("doc_id", "spans", F.explode(F.array(_lines("text", breaks=" "))).alias("lines"))
-    chunk = F.trim(F.array_join(F.slice("lines", F.col("span.start") + 1, F.col("span.n_lines")), ""))
+    suspects = suspects.select("doc_id", "spans", F.explode(F.array(_lines("text", compared=True))).alias("lines"))
+    part = F.transform(F.slice("lines", F.col("span.start") + 1, F.col("span.n_lines")), lambda x: F.trim(x))
+    chunk = F.array_join(F.filter(part, lambda x: x != ""), " ")
     chunks = suspects.select("doc_id", "lines", F.explode("spans").alias("span")).select("doc_id", "span.*", chunk.alias("chunk"))
     copies = work.write(chunks.where(F.length("chunk") >= min_chars), "copies")
     place = F.struct("doc_id", "start")

@@ -90,6 +90,20 @@ def test_passages_of_many_sentences_are_caught_and_short_phrases_stay(spark):
     assert [found[len(texts) + i] for i in range(5)] == phrases
 
 
+def share_left(spark, passages):
+    """The share of five-word sequences that stay in the second of two documents holding the same passage."""
+    texts = [f"{prose(3000 + 2 * i + c, 3)}\n{p}\n{prose(4000 + 2 * i + c, 3)}" for i, p in enumerate(passages) for c in (0, 1)]
+    found = {r["doc_id"]: " ".join(r["text"].split()) for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(0, len(texts), 2)] == [" ".join(t.split()) for t in texts[::2]]
+    left = [" ".join(words[i : i + 5]) in found[2 * n + 1] for n, words in enumerate(p.split() for p in passages) for i in range(len(words) - 4)]
+    return sum(left) / len(left)
+
+
+@pytest.mark.parametrize("blank", ["\n\n", "\r\n\r\n", "\n \t\n\n"])
+def test_paragraphs_between_blank_lines_are_caught(spark, blank):
+    assert share_left(spark, [blank.join(prose(5000 + 10 * i + k, 1) for k in range(10)) for i in range(20)]) < 0.25
+
+
 def test_leaks_within_the_edit_budget(spark):
     item = prose(7, 4)
     edited, spoiled = item[:40] + "x" + item[41:90] + item[92:], "".join(c if i % 8 else "#" for i, c in enumerate(item))

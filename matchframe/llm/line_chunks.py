@@ -3,11 +3,11 @@
 Texts are cut into lines at line breaks and at the ends of sentences.  A hash
 rolling over the hashes of two lines makes a boundary after three lines in
 four, so the boundaries inside a passage do not depend on what surrounds it.
-From each boundary, a chunk reaches to the first one that is two lines away or
-more; chunks may overlap, so nearly any repeated passage of some lines holds
-one.  Chunks whose hash repeats are compared byte by byte; the first of equal
-chunks stays, the others are removed.  Chunks of a few characters repeat by
-chance and stay too.  Blank lines do not count.
+From each boundary, a chunk reaches to the first one where it holds two lines
+and 50 characters, as less repeats by chance; chunks may overlap, so nearly any
+repeated passage of some lines holds one.  Blank lines do not count.  Chunks
+whose hash repeats are compared byte by byte; the first of equal chunks stays,
+the others are removed.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from matchframe.llm.work_tables import WorkTables
 
 LINE_ENDS = (". ", "! ", "? ", "\n")
 MARK = "\x1e"
+SUM_BLOCK = 256
 
 
 def _lines(text: str, compared: bool = False) -> Column:
@@ -37,31 +38,43 @@ def _lines(text: str, compared: bool = False) -> Column:
     return F.when(F.contains(F.col(text), F.lit(MARK)), exact).otherwise(F.split(marked, MARK, -1))
 
 
-def chunk_table(documents: DataFrame, min_lines: int) -> DataFrame:
+def _running_sums(values: Column) -> Column:
+    """The sum up to each element, taken in blocks: every step of ``aggregate`` copies the sums before it."""
+    zero = F.lit(0).cast("long")
+    extend = lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x))
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(values) / SUM_BLOCK).cast("int")), lambda b: F.slice(values, b * SUM_BLOCK + 1, SUM_BLOCK))
+    before = F.aggregate(F.transform(blocks, lambda block: F.aggregate(block, zero, lambda total, x: total + x)), F.array(zero), extend)
+    within = F.zip_with(blocks, F.slice(before, 1, F.size(before) - 1), lambda block, start: F.slice(F.aggregate(block, F.array(start), extend), 2, SUM_BLOCK))
+    return F.flatten(within)
+
+
+def chunk_table(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """One row per chunk: doc_id, start (from 0), n_lines and hash.
 
-    A chunk ends at the first boundary where it holds ``min_lines`` lines.
-    Blank lines and white space around lines do not count, nor do they change
-    the hash.
+    A chunk ends at the first boundary where it holds ``min_lines`` lines and
+    ``min_chars`` characters.  Blank lines and white space around lines count
+    for neither, nor for the hash.
 
     The arrays pass through ``explode`` of a single element: Spark then
     computes each of them once per document and not once per use.
     """
     once = lambda column: F.explode(F.array(column))
     lines = documents.where("text IS NOT NULL").select("doc_id", once(F.transform(_lines("text", compared=True), lambda x: F.trim(x))).alias("lines"))
-    described = F.transform("lines", lambda x, i: F.struct(F.xxhash64(x).alias("hash"), F.length(x).alias("size"), (i + 1).alias("end")))
-    lines = lines.select("doc_id", once(F.filter(described, lambda x: x["size"] > 0)).alias("lines"))
-    lines = lines.select("doc_id", once(F.struct(F.col("lines.hash").alias("hashes"), F.col("lines.end").alias("ends"))).alias("lines"))
-    lines = lines.select("doc_id", "lines.*")
+    # A line's size includes the space that parts it from the next.
+    described = F.transform("lines", lambda x, i: F.struct(F.xxhash64(x).alias("hash"), (F.length(x) + 1).alias("size"), (i + 1).alias("end")))
+    lines = lines.select("doc_id", once(F.filter(described, lambda x: x["size"] > 1)).alias("lines"))
+    lines = lines.select("doc_id", once(F.struct(F.col("lines.hash").alias("hashes"), F.col("lines.end").alias("ends"), F.col("lines.size").alias("sizes"))).alias("lines"))
+    lines = lines.select("doc_id", "lines.hashes", "lines.ends", once(_running_sums(F.col("lines.sizes"))).alias("sums"))
     count = F.size("hashes")
     rolling = F.zip_with("hashes", F.concat(F.array(F.lit(0).cast("long")), F.slice("hashes", 1, F.greatest(count - 1, F.lit(0)))), lambda this, last: F.xxhash64(last, this))
-    bound = lambda i: F.struct((i + 1).alias("n"), F.get("ends", i).alias("line"))
+    bound = lambda i: F.struct((i + 1).alias("n"), F.get("ends", i).alias("line"), F.get("sums", i).alias("chars"))
     bounds = F.filter(F.transform(rolling, lambda r, i: F.when((r % 4 != 0) | (i == count - 1), bound(i))), lambda e: e.isNotNull())
-    origin = F.array(F.struct(F.lit(0).alias("n"), F.lit(0).alias("line")))
+    origin = F.array(F.struct(F.lit(0).alias("n"), F.lit(0).alias("line"), F.lit(0).cast("long").alias("chars")))
     cut = lines.select("doc_id", "hashes", once(F.concat(origin, bounds)).alias("bounds"))
-    far_enough = lambda start, end: end["n"] - start["n"] >= min_lines
-    # Boundaries are a line apart at least, so one of the next ``min_lines`` is far enough.
-    end = lambda start, i: F.coalesce(*[F.when(far_enough(start, F.get("bounds", i + k)), F.get("bounds", i + k)) for k in range(1, min_lines + 1)])
+    far_enough = lambda start, end: (end["n"] - start["n"] >= min_lines) & (end["chars"] - start["chars"] > min_chars)
+    # Boundaries are a line apart at least, and a line has a size of two at least, so one of the next few is far enough.
+    few = range(1, max(min_lines, min_chars // 2 + 1) + 1)
+    end = lambda start, i: F.coalesce(*[F.when(far_enough(start, F.get("bounds", i + k)), F.get("bounds", i + k)) for k in few])
     spans = F.filter(F.transform("bounds", lambda start, i: F.struct(start.alias("start"), end(start, i).alias("end"))), lambda s: s["end"].isNotNull())
     chunks = cut.select("doc_id", "hashes", F.explode(spans).alias("span")).select("doc_id", "hashes", "span.*")
     part = F.slice("hashes", F.col("start.n") + 1, F.col("end.n") - F.col("start.n"))
@@ -73,10 +86,10 @@ def repeated_chunks(documents: DataFrame, min_lines: int = 2, min_chars: int = 5
 
     First is the copy of the smallest (doc_id, start).  Chunks count as equal
     if the bytes of their lines are, blank lines and white space around lines
-    aside, and not at all below ``min_chars`` characters.
+    aside.
     """
     work = WorkTables(documents.sparkSession, "line_chunks")
-    chunks = work.write(chunk_table(documents, min_lines), "chunks")
+    chunks = work.write(chunk_table(documents, min_lines, min_chars), "chunks")
     often = work.write(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "hashes")
     spans = chunks.join(often.hint("shuffle_hash"), "hash").groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_lines", "hash")).alias("spans"))
     # Only what may repeat is cut out of the texts and compared.
@@ -85,7 +98,7 @@ def repeated_chunks(documents: DataFrame, min_lines: int = 2, min_chars: int = 5
     part = F.transform(F.slice("lines", F.col("span.start") + 1, F.col("span.n_lines")), lambda x: F.trim(x))
     chunk = F.array_join(F.filter(part, lambda x: x != ""), " ")
     chunks = suspects.select("doc_id", "lines", F.explode("spans").alias("span")).select("doc_id", "span.*", chunk.alias("chunk"))
-    copies = work.write(chunks.where(F.length("chunk") >= min_chars), "copies")
+    copies = work.write(chunks, "copies")
     place = F.struct("doc_id", "start")
     firsts = copies.groupBy("hash", "chunk").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     return (

@@ -104,6 +104,11 @@ def test_paragraphs_between_blank_lines_are_caught(spark, blank):
     assert share_left(spark, [blank.join(prose(5000 + 10 * i + k, 1) for k in range(10)) for i in range(20)]) < 0.25
 
 
+def test_passages_of_short_lines_are_caught(spark):
+    rng = random.Random(6)
+    assert share_left(spark, ["\n".join(sentence(rng, 3)[:-1] for _ in range(40)) for _ in range(20)]) < 0.1
+
+
 def test_leaks_within_the_edit_budget(spark):
     item = prose(7, 4)
     edited, spoiled = item[:40] + "x" + item[41:90] + item[92:], "".join(c if i % 8 else "#" for i, c in enumerate(item))

@@ -1,13 +1,14 @@
 """Remove passages of several lines that were seen before, anywhere in the corpus.
 
-Texts are cut into lines at line breaks and at the ends of sentences.  A hash
-rolling over the hashes of two lines makes a boundary after three lines in
-four, so the boundaries inside a passage do not depend on what surrounds it.
-From each boundary, a chunk reaches to the first one where it holds two lines
-and 50 characters, as less repeats by chance; chunks may overlap, so nearly any
-repeated passage of some lines holds one.  Blank lines do not count.  Chunks
-whose hash repeats are compared byte by byte; the first of equal chunks stays,
-the others are removed.
+Texts are cut into lines at line breaks and at the ends of sentences and
+clauses.  A hash rolling over the hashes of two lines makes a boundary after
+three lines in four, so the boundaries inside a passage do not depend on what
+surrounds it.  From each boundary, a chunk reaches to the first one where it
+holds two lines and 50 characters, as less repeats by chance; chunks may
+overlap, so nearly any repeated passage of some lines holds one.  A very long
+line has boundaries on both sides and is a chunk of its own.  Blank lines do
+not count.  Chunks whose hash repeats are compared byte by byte; the first of
+equal chunks stays, the others are removed.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 
 from matchframe.llm.work_tables import WorkTables
 
-LINE_ENDS = (". ", "! ", "? ", "\n")
+LINE_ENDS = (". ", "! ", "? ", ", ", "; ", "\n")
 MARK = "\x1e"
-SUM_BLOCK = 256
+SUM_BLOCK = 32
+LONG_LINE = 250
+"""A line of so many characters, some 40 words, is a passage of its own."""
 
 
 def _lines(text: str, compared: bool = False) -> Column:
@@ -27,7 +30,7 @@ def _lines(text: str, compared: bool = False) -> Column:
 
     If they are only ``compared``, all white space in them becomes spaces.
     """
-    marked, exact = F.col(text), F.split(text, r"(?<=\n)|(?<=[.!?] )", -1)
+    marked, exact = F.col(text), F.split(text, r"(?<=\n)|(?<=[.!?,;] )", -1)
     for end in LINE_ENDS:
         marked = F.replace(marked, F.lit(end), F.lit(end + MARK))
     if compared:
@@ -52,8 +55,8 @@ def chunk_table(documents: DataFrame, min_lines: int, min_chars: int) -> DataFra
     """One row per chunk: doc_id, start (from 0), n_lines and hash.
 
     A chunk ends at the first boundary where it holds ``min_lines`` lines and
-    ``min_chars`` characters.  Blank lines and white space around lines count
-    for neither, nor for the hash.
+    ``min_chars`` characters, or as many characters as a very long line.  Blank
+    lines and white space around lines count for neither, nor for the hash.
 
     The arrays pass through ``explode`` of a single element: Spark then
     computes each of them once per document and not once per use.
@@ -68,17 +71,20 @@ def chunk_table(documents: DataFrame, min_lines: int, min_chars: int) -> DataFra
     count = F.size("hashes")
     rolling = F.zip_with("hashes", F.concat(F.array(F.lit(0).cast("long")), F.slice("hashes", 1, F.greatest(count - 1, F.lit(0)))), lambda this, last: F.xxhash64(last, this))
     bound = lambda i: F.struct((i + 1).alias("n"), F.get("ends", i).alias("line"), F.get("sums", i).alias("chars"))
-    bounds = F.filter(F.transform(rolling, lambda r, i: F.when((r % 4 != 0) | (i == count - 1), bound(i))), lambda e: e.isNotNull())
+    size = lambda i: F.get("sums", i) - F.coalesce(F.get("sums", i - 1), F.lit(0))
+    long_line = lambda i: F.coalesce(size(i) > LONG_LINE, F.lit(False))
+    bounds = F.filter(F.transform(rolling, lambda r, i: F.when((r % 4 != 0) | (i == count - 1) | long_line(i) | long_line(i + 1), bound(i))), lambda e: e.isNotNull())
     origin = F.array(F.struct(F.lit(0).alias("n"), F.lit(0).alias("line"), F.lit(0).cast("long").alias("chars")))
     cut = lines.select("doc_id", "hashes", once(F.concat(origin, bounds)).alias("bounds"))
-    far_enough = lambda start, end: (end["n"] - start["n"] >= min_lines) & (end["chars"] - start["chars"] > min_chars)
+    far_enough = lambda start, end: ((end["n"] - start["n"] >= min_lines) & (end["chars"] - start["chars"] > min_chars)) | (end["chars"] - start["chars"] > max(LONG_LINE, min_chars))
     # Boundaries are a line apart at least, and a line has a size of two at least, so one of the next few is far enough.
     few = range(1, max(min_lines, min_chars // 2 + 1) + 1)
     end = lambda start, i: F.coalesce(*[F.when(far_enough(start, F.get("bounds", i + k)), F.get("bounds", i + k)) for k in few])
     spans = F.filter(F.transform("bounds", lambda start, i: F.struct(start.alias("start"), end(start, i).alias("end"))), lambda s: s["end"].isNotNull())
-    chunks = cut.select("doc_id", "hashes", F.explode(spans).alias("span")).select("doc_id", "hashes", "span.*")
-    part = F.slice("hashes", F.col("start.n") + 1, F.col("end.n") - F.col("start.n"))
-    return chunks.select("doc_id", F.col("start.line").alias("start"), (F.col("end.line") - F.col("start.line")).alias("n_lines"), F.xxhash64(part).alias("hash"))
+    part = lambda s: F.slice("hashes", s["start"]["n"] + 1, s["end"]["n"] - s["start"]["n"])
+    chunk = lambda s: F.struct(s["start"]["line"].alias("start"), (s["end"]["line"] - s["start"]["line"]).alias("n_lines"), F.xxhash64(part(s)).alias("hash"))
+    # Chunks are hashed before they become rows, which would each carry all hashes of the document.
+    return cut.select("doc_id", F.explode(F.transform(spans, chunk)).alias("chunk")).select("doc_id", "chunk.*")
 
 
 def repeated_chunks(documents: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
@@ -93,12 +99,17 @@ def repeated_chunks(documents: DataFrame, min_lines: int = 2, min_chars: int = 5
     often = work.write(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "hashes")
     spans = chunks.join(often.hint("shuffle_hash"), "hash").groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_lines", "hash")).alias("spans"))
     # Only what may repeat is cut out of the texts and compared.
-    suspects = documents.join(work.write(spans, "spans").hint("shuffle_hash"), "doc_id").where("text IS NOT NULL")
+    spans = work.write(spans, "spans")
+    work.drop("chunks")
+    work.drop("hashes")
+    suspects = documents.join(spans.hint("shuffle_hash"), "doc_id").where("text IS NOT NULL")
     suspects = suspects.select("doc_id", "spans", F.explode(F.array(_lines("text", compared=True))).alias("lines"))
-    part = F.transform(F.slice("lines", F.col("span.start") + 1, F.col("span.n_lines")), lambda x: F.trim(x))
-    chunk = F.array_join(F.filter(part, lambda x: x != ""), " ")
-    chunks = suspects.select("doc_id", "lines", F.explode("spans").alias("span")).select("doc_id", "span.*", chunk.alias("chunk"))
+    part = lambda s: F.transform(F.slice("lines", s["start"] + 1, s["n_lines"]), lambda x: F.trim(x))
+    chunk = lambda s: F.struct(s["start"].alias("start"), s["n_lines"].alias("n_lines"), s["hash"].alias("hash"), F.array_join(F.filter(part(s), lambda x: x != ""), " ").alias("chunk"))
+    # Rows carry only their own chunk, not all lines of the document.
+    chunks = suspects.select("doc_id", F.explode(F.transform("spans", chunk)).alias("span")).select("doc_id", "span.*")
     copies = work.write(chunks, "copies")
+    work.drop("spans")
     place = F.struct("doc_id", "start")
     firsts = copies.groupBy("hash", "chunk").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     return (

@@ -109,6 +109,12 @@ def test_passages_of_short_lines_are_caught(spark):
     assert share_left(spark, ["\n".join(sentence(rng, 3)[:-1] for _ in range(40)) for _ in range(20)]) < 0.1
 
 
+def test_long_sentences_and_long_lines_are_caught(spark):
+    rng = random.Random(7)
+    assert share_left(spark, [" ".join(", ".join(sentence(rng, 7)[:-1] for _ in range(5)) + "." for _ in range(2)) for _ in range(20)]) < 0.2
+    assert share_left(spark, [sentence(rng, 80)[:-1] for _ in range(20)]) == 0
+
+
 def test_leaks_within_the_edit_budget(spark):
     item = prose(7, 4)
     edited, spoiled = item[:40] + "x" + item[41:90] + item[92:], "".join(c if i % 8 else "#" for i, c in enumerate(item))

@@ -1,9 +1,9 @@
 """Find licence notices and name the licence.
 
-The vocabulary of licences marks blocks of text.  A block is compressed
-alone and with each known notice as a dictionary; the notices that
-save most are compared with it word by word, and the one with the fewest
-differences names the licence, if nearly all of its words are there in order.
+The vocabulary of licences marks blocks of text.  Known notices are compared
+with a block word by word, and the one that explains most words names the
+licence, if nearly all of its own are there in order.  Among equals, the notice
+wins that saves most bytes as a dictionary for compressing the block.
 """
 
 from __future__ import annotations
@@ -35,13 +35,45 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("All-rights-reserved", "All rights reserved."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 ]
 
-HINTS = r"(?i)licen[cs]e|all rights reserved|permission (is hereby granted|to use)|redistribution and use"
+BSD_TWO = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+BSD_THIRD = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+NOTICES += [("BSD-2-Clause", BSD_TWO), ("BSD-3-Clause", f"{BSD_TWO} {BSD_THIRD}")]
+
+# What each licence is called after "under" or "license:".
+NAMES = {
+    "MIT": ["MIT"],
+    "Apache-2.0": ["Apache License 2.0", "Apache 2.0"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "MPL 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD License"],
+    "ISC": ["ISC"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons Zero 1.0"],
+}
+for _part, _words in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    NAMES[f"CC-{_part}-4.0"] = [f"CC {_part} 4.0", f"Creative Commons {_words} 4.0"]
+for _short, _kind, _version in [("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3"), ("AGPL", "Affero ", "3")]:
+    _licence, _name = f"{_short}-{_version if '.' in _version else _version + '.0'}", f"GNU {_kind}General Public License"
+    NAMES[_licence] = [f"{_short}v{_version}", f"{_short} v{_version}", f"{_short} version {_version}", _licence, f"{_name} v{_version}", f"{_name} version {_version}"]
+    NOTICES.append((_licence, f"you can redistribute it and/or modify it under the terms of the {_name} as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version."))
+NOTICES += [(licence, f"{before} {name}") for licence, names in NAMES.items() for name in names for before in ("under", "license")]
+NOTICES += [(licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES]
+
+HINTS = r"(?i)licen[cs]e|all rights reserved|permission (is hereby granted|to use)|redistributions? (and use|of source|in binary)|neither the name of|under (the )?(terms of the )?(cc0|cc[ -]by|creative commons|mit|isc|bsd|apache|mpl|gnu|[al]?gpl)\b|[al]?gplv[23]|waived all copyright"
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 FINDINGS = "doc_id long, licence string, position int, missing array<string>, reduction double"
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text in lower case, with one spelling of "license"."""
+    return WORD.findall(text.lower().replace("licence", "license"))
+
+
 def licence_blocks(text: str, before: int = 200, after: int = 300) -> Iterator[tuple[int, str]]:
     """What surrounds the vocabulary of licences, overlapping parts joined: first character and text."""
     start = stop = None
@@ -55,6 +87,9 @@ def licence_blocks(text: str, before: int = 200, after: int = 300) -> Iterator[t
         yield start, text[start:stop]
 
 
+WORDINGS = [split_words(notice) for _, notice in NOTICES]
+
+
 def notice_compressors() -> list[zstandard.ZstdCompressor]:
     """One compressor without a dictionary, then one for each known notice."""
     settings = {"level": 19, "write_content_size": False, "write_checksum": False}
@@ -77,22 +112,26 @@ def compare_wording(notice: list[str], words: list[str]) -> tuple[list[str], ran
 def name_licences(block: str, compressors: list[zstandard.ZstdCompressor], tolerance: float) -> list[tuple[str, list[str], float]]:
     """Licences that the block declares, each with the words missing from its notice and the share of bytes saved.
 
-    Notices that save bytes are compared word by word, those with the fewest
-    differences first, then those that save most.  Words that one notice has
-    explained cannot declare another.
+    Notices whose words are nearly all in the block are compared word by word,
+    those that explain most words first, then those that lack fewest, then
+    those that save most bytes.
+    Words that one notice has explained cannot declare another.  A number is
+    never missing, as it tells versions apart.
     """
-    data, words = block.lower().encode("utf-8", "replace"), WORD.findall(block.lower())
-    alone, *sizes = (len(c.compress(data)) for c in compressors)
-    wording = [WORD.findall(notice.lower()) for _, notice in NOTICES]
-    contenders = [i for i in range(len(NOTICES)) if sizes[i] < alone]
-    contenders.sort(key=lambda i: (len(compare_wording(wording[i], words)[0]), sizes[i], -len(wording[i])))
-    found = []
-    for i in contenders:
-        missing, place = compare_wording(wording[i], words)
-        if place and len(missing) <= tolerance * len(wording[i]):
-            found.append((NOTICES[i][0], missing, 1 - sizes[i] / alone))
+    data, words = block.lower().encode("utf-8", "replace"), split_words(block)
+    alone, present = len(compressors[0].compress(data)), set(words)
+    contenders = []
+    for i, wording in enumerate(WORDINGS):
+        if sum(word not in present for word in wording) <= tolerance * len(wording):
+            lacking = len(compare_wording(wording, words)[0])
+            contenders.append((lacking - len(wording), lacking, len(compressors[i + 1].compress(data)), i))
+    found = {}
+    for _, _, size, i in sorted(contenders):
+        missing, place = compare_wording(WORDINGS[i], words)
+        if place and len(missing) <= tolerance * len(WORDINGS[i]) and not any(word[0].isdigit() for word in missing):
+            found.setdefault(NOTICES[i][0], (missing, 1 - size / alone))
             words[place.start : place.stop] = [""] * len(place)
-    return found
+    return [(name, *rest) for name, rest in found.items()]
 
 
 def find_licences(documents: DataFrame, tolerance: float = 0.1) -> DataFrame:

@@ -243,6 +243,36 @@ def test_licences_are_told_apart_by_their_wording(spark):
     assert {(r["doc_id"], r["licence"]) for r in found} == {(0, "CC-BY-NC-4.0"), (1, "CC-BY-4.0"), (2, "MIT"), (2, "All-rights-reserved")}
 
 
+BSD_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+GNU_HEADER = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by\nthe Free Software Foundation, either version {} of the License, or\n(at your option) any later version."
+
+
+def test_common_licence_notices_are_named(spark):
+    notices = [
+        ("MIT", "This project is licensed under the MIT License"),
+        ("MIT", "SPDX-License-Identifier: MIT"),
+        ("GPL-3.0", "// SPDX-License-Identifier: GPL-3.0-or-later"),
+        ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+        ("GPL-2.0", GNU_HEADER.format("", 2)),
+        ("GPL-3.0", GNU_HEADER.format("", 3)),
+        ("LGPL-2.1", GNU_HEADER.format("Lesser ", 2.1)),
+        ("AGPL-3.0", GNU_HEADER.format("Affero ", 3)),
+        ("GPL-3.0", "The code is released under the GPLv3 licence."),
+        ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("CC-BY-SA-4.0", "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License"),
+        ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+        ("Apache-2.0", "License: Apache 2.0"),
+        ("BSD-2-Clause", BSD_CLAUSES + "\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""),
+        ("BSD-3-Clause", BSD_CLAUSES + "3. Neither the name of Example Press nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ]
+    found = find_licences(documents(spark, [f"{prose(2 * i, 4)}\n\n{text}\n\n{prose(2 * i + 1, 4)}" for i, (_, text) in enumerate(notices)])).collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == [(i, name) for i, (name, _) in enumerate(notices)]
+
+
 @pytest.mark.parametrize("width", [2, 4])
 def test_token_counts_do_not_depend_on_blocks(spark, tmp_path, width):
     rng = np.random.default_rng(width)

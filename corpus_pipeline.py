@@ -26,9 +26,13 @@ def _without(docs: DataFrame, rejected: DataFrame, stage: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and jumbles of languages; ``lang`` stays as it was."""
-    found = identify_languages(docs, docs)
-    return _without(docs, found.where((F.col("lang_pred") == "und") | (F.col("score") < MAIN_LANGUAGE_SHARE)), "languages")
+    """Drop texts without letters and jumbles of languages; ``lang`` stays as it was.
+
+    Texts in no language that ``lang`` teaches stay, so without any ``lang`` all texts with letters do.
+    """
+    jumbles = identify_languages(docs, docs).where((F.col("lang_pred") != "und") & (F.col("score") < MAIN_LANGUAGE_SHARE))
+    blank = docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    return _without(docs, jumbles.select("doc_id").union(blank.select("doc_id")), "languages")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

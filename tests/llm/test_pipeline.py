@@ -25,3 +25,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert set(kept["near copies"]) >= set(range(60)) - {3}
     assert set(kept["near copies"]) - set(kept["decontamination"]) == {62}
     assert kept["mixing"] and corpus_pipeline.run(spark, str(tmp_path)).count() == len(kept["mixing"])
+
+
+def test_texts_stay_when_no_language_is_known(spark):
+    rows = documents(spark, [prose(1), prose(2), "123 !?", None], langs=[None] * 4)
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, rows, "").collect()} == {0, 1}

@@ -54,8 +54,9 @@ def cut_pieces(item: str, errors: int) -> list[tuple[int, str]]:
 class ItemFinder:
     """All near copies of the given items in one text at a time."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(key, item, int(len(item) * error_rate)) for key, item in items]
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int):
+        self.min_chars = min_chars
+        self.items = [(key, item, int(len(item) * error_rate) if len(item) >= min_chars else 0) for key, item in items]
         places: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, item, errors) in enumerate(self.items):
             for at, piece in cut_pieces(item, errors):
@@ -73,6 +74,9 @@ class ItemFinder:
                 starts[number].add(end + 1 - length - at)
         for number, begins in starts.items():
             key, item, errors = self.items[number]
+            if len(item) < self.min_chars:
+                begins = {b for b in begins if not (text[b - 1 : b] + item[0]).isalnum() or b == 0}
+                begins = {b for b in begins if b + len(item) == len(text) or not (item[-1] + text[b + len(item)]).isalnum()}
             best, checked = (errors + 1, 0), -1
             for begin in sorted(begins):
                 low, high = max(0, begin - errors), begin + len(item) + errors
@@ -91,10 +95,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0
 
     Texts and items are compared in lower case, a run of white space as one
     space.  Up to ``error_rate`` of an item's characters may be inserted,
-    deleted or replaced.  Items under ``min_chars`` are too short to prove
-    anything and are left out, as are NULL texts.  Returns doc_id, item_id,
-    distance and position (in the plain text) of the best copy; equal rows of
-    the input give equal rows.
+    deleted or replaced.  Items under ``min_chars`` must be there unchanged,
+    between word boundaries.  Empty items and NULL texts are left out.  Returns
+    doc_id, item_id, distance and position (in the plain text) of the best copy;
+    equal rows of the input give equal rows.
 
     Items travel to the tasks in blocks of ``items_per_pass``; a larger
     benchmark takes one pass over the documents for each block.
@@ -106,7 +110,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0
         items = spark.sparkContext.broadcast(block)
 
         def leaks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            finder = ItemFinder(items.value, error_rate)
+            finder = ItemFinder(items.value, error_rate, min_chars)
             for batch in batches:
                 rows = [(doc_id, *leak) for doc_id, text in zip(batch["doc_id"], batch["text"]) for leak in finder.find(plain(text))]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "distance", "position"])
@@ -115,7 +119,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0
 
     result, block = spark.createDataFrame([], LEAKS), []
     for row in benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct().toLocalIterator():
-        if len(item := plain(row["text"])) >= min_chars:
+        if item := plain(row["text"]):
             block.append((row["item_id"], item))
         if len(block) == items_per_pass:
             result, block = result.union(search(block)), []

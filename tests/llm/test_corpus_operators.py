@@ -124,6 +124,13 @@ def test_leaks_within_the_edit_budget(spark):
     assert {(r["doc_id"], r["item_id"], r["distance"]) for r in found.collect()} == {(0, 3, 0), (1, 3, 3)}
 
 
+def test_short_items_leak_as_whole_words_only(spark):
+    benchmark = spark.createDataFrame([(1, "Who is Ada?"), (2, "red ant"), (3, " ")], "item_id long, text string")
+    texts = ["Who  is ada?", "So: who is Ada?Yes", "who is Ida?", "A tired ant.", "red ants", "the infrared ant, the red ant"]
+    found = find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["distance"]) for r in found} == {(0, 1, 0), (1, 1, 0), (5, 2, 0)}
+
+
 def test_edit_distance_equals_the_table_method():
     rng = random.Random(2)
     for _ in range(200):

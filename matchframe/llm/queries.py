@@ -8,16 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchframe.llm.collocations import collocations
 from matchframe.llm.decontamination import find_leaks
 from matchframe.llm.labelled_sample import fold
 from matchframe.llm.languages import identify_languages
 from matchframe.llm.licences import find_licences
 from matchframe.llm.line_chunks import remove_repeated_lines
+from matchframe.llm.minhash_groups import near_copies
 from matchframe.llm.mixing import mix_sources
 from matchframe.llm.nearest_vectors import nearest_vectors
 from matchframe.llm.quality import quality
 from matchframe.llm.similar_documents import similar_groups
 from matchframe.llm.toxicity import toxicity
+from matchframe.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -76,3 +79,18 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of nearly equal texts that every document belongs to."""
     return similar_groups(_table(spark, root, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and the one of each group to keep."""
+    return near_copies(_table(spark, root, "documents"))
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the eight principal components of all, scaled to variance one."""
+    return whiten(_table(spark, root, "embeddings"))

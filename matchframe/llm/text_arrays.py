@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+HASHED_BYTES = 1 << 20
 
 WORDS = np.ones(256, dtype=np.uint8)
 """Everything between white space is one word."""
@@ -69,6 +70,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z turned into a-z."""
+    return _LOWER[data]
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(max(n, 1), base, dtype=np.uint64)
     out[0] = 1
@@ -89,10 +95,16 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORD
     starts, ends = find_words(data, offsets, classes)
     if not len(starts):
         return Words(np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64), starts, ends)
-    powers = _powers(_BASE, len(data))
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(powers * ((_LOWER[data] if lower else data) + np.uint64(1)), out=sums[1:])
-    hashes = sums[ends] - sums[starts]
-    del sums, powers
-    hashes *= _powers(pow(_BASE, -1, 1 << 64), len(data))[starts]
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    first = 0
+    while first < len(starts):  # a part of the bytes at a time, as each takes 16 bytes of its own here
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + HASHED_BYTES, side="right")))
+        begin = starts[first]
+        part = data[begin : ends[last - 1]]
+        powers = _powers(_BASE, len(part))
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(powers * ((_LOWER[part] if lower else part) + np.uint64(1)), out=sums[1:])
+        inverse = _powers(pow(_BASE, -1, 1 << 64), len(part))
+        hashes[first:last] = (sums[ends[first:last] - begin] - sums[starts[first:last] - begin]) * inverse[starts[first:last] - begin]
+        first = last
     return Words(mix(hashes), np.searchsorted(starts, offsets), starts, ends)

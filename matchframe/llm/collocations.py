@@ -15,7 +15,7 @@ added up as text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from matchframe.llm.text_arrays import hash_words, lower_case, mix, text_bytes
 from matchframe.llm.work_tables import WorkTables
 
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 20
 PART_BYTES = 1 << 20
 BUCKET_BYTES = 8 << 20
 FILTER_BYTES = 1 << 25
@@ -47,6 +47,27 @@ class Phrases(NamedTuple):
     hashes: np.ndarray
 
 
+def sorting(keys: np.ndarray) -> np.ndarray:
+    """The order that sorts integers from 0, equal ones as they come."""
+    # Sorting numbers is several times faster than sorting places by them, so each place rides in the low bits of its key.
+    bits = np.uint64(len(keys).bit_length())
+    packed = keys.astype(np.uint64) << bits | np.arange(len(keys), dtype=np.uint64)
+    if len(keys) and int(keys.max()) >> (64 - int(bits)):  # keys too wide for that keep their high bits only
+        packed = keys.astype(np.uint64) >> bits << bits | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    found = keys[order]
+    return order if (found[1:] >= found[:-1]).all() else np.argsort(keys, kind="stable")
+
+
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts ``keys``, where each different key starts in it, and how often it is there."""
+    order = sorting(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, dtype=np.int64)
+    return order, starts, np.diff(np.append(starts, len(keys)))
+
+
 class PhraseIndex:
     """FM-index over word ids that begin with 0; 0 parts the pieces of text and belongs to no phrase."""
 
@@ -56,27 +77,37 @@ class PhraseIndex:
         for words in range(2, depth):  # phrases grow by a word, so the order needs one word less than the longest
             rank = key if words == 2 else np.unique(key, return_inverse=True)[1]
             key = ids * (rank.max() + 1) + np.roll(rank, -1)
-        order = np.argsort(key)
+        order = sorting(key)
         self.word, self.before = ids[order], np.roll(ids, 1)[order]
 
-    def phrases(self) -> Iterator[Phrases]:
-        """All phrases of 1, 2, ... words up to the depth of the index."""
-        step = np.empty(len(self.before), dtype=np.int64)  # where the place one word further left stands in the order
-        step[np.argsort(self.before, kind="stable")] = np.arange(len(step))
-        counts = np.bincount(self.word)
-        ids, starts, counts = np.arange(1, len(counts)), np.cumsum(counts)[:-1], counts[1:]
-        found = Phrases(ids[:, None], counts, self.hashes[ids])
-        yield found
-        for _ in range(self.depth - 1):
+    def phrases(self, keep: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[Phrases]:
+        """All phrases of 1, 2, ... words up to the depth of the index.
+
+        ``keep`` tells by their hashes which ones are wanted; only these are extended.
+        """
+        size = len(self.before)
+        step = np.empty(size, dtype=np.int64)  # where the place one word further left stands in the order
+        step[sorting(self.before)] = np.arange(size)
+        counts = np.bincount(self.word, minlength=len(self.hashes))
+        starts = np.cumsum(counts)[:-1]
+        found = Phrases(np.arange(1, len(counts))[:, None], counts[1:], self.hashes[1:])
+        for length in range(1, self.depth + 1):
+            if keep is not None:
+                wanted = keep(found.hashes)
+                found, starts = Phrases(*(part[wanted] for part in found)), starts[wanted]
+            yield found
+            if length == self.depth:
+                return
+            counts = found.counts
             rows = np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
             phrase = np.repeat(np.arange(len(counts)), counts)
             inside = self.before[rows] > 0
             rows, phrase = rows[inside], phrase[inside]
-            extended, at, counts = np.unique(self.before[rows] * len(found.counts) + phrase, return_index=True, return_counts=True)
-            word, rest = np.divmod(extended, max(len(found.counts), 1))
-            starts = step[rows[at]]
+            order, first, counts = _grouped(self.before[rows] * len(found.counts) + phrase)
+            one = order[first]
+            word, rest = self.before[rows[one]], phrase[one]
+            starts = step[rows[one]]
             found = Phrases(np.c_[word, found.words[rest]], counts, mix(self.hashes[word] * np.uint64(3) + found.hashes[rest]))
-            yield found
 
 
 class Shard:
@@ -106,13 +137,16 @@ class Shard:
     def index(self, depth: int) -> tuple[PhraseIndex, pa.Array, np.ndarray]:
         """The index, the text of each word id and the language of each."""
         words, starts, ends, lang = (np.concatenate([np.zeros(1, dtype=x[0].dtype), *x]) for x in (self.words, self.starts, self.ends, self.lang))
-        hashes, first, ids = np.unique(words, return_index=True, return_inverse=True)
+        order, first, count = _grouped(words)
+        ids = np.empty(len(words), dtype=np.int64)
+        ids[order] = np.repeat(np.arange(len(first)), count)
+        first = order[first]
         data = lower_case(np.concatenate(self.data))
         starts, size = starts[first], (ends - starts)[first]
         offsets = np.append(0, np.cumsum(size))
         letters = data[np.repeat(starts - offsets[:-1], size) + np.arange(offsets[-1])]
         texts = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters))
-        return PhraseIndex(ids, hashes, depth), texts, lang[first]
+        return PhraseIndex(ids, words[first], depth), texts, lang[first]
 
 
 def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
@@ -121,7 +155,7 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     for batch in batches:
         data, offsets = text_bytes(batch.column(0))
         names = pc.fill_null(batch.column(1), "und").dictionary_encode()
-        cuts = np.union1d(np.flatnonzero(PIECE_ENDS[data]) + 1, offsets)
+        cuts = np.sort(np.append(np.flatnonzero(PIECE_ENDS[data]) + 1, offsets))
         at = 0
         while at < len(data):
             stop = int(cuts[np.searchsorted(cuts, min(at + PART_BYTES, len(data)))])
@@ -182,18 +216,20 @@ def phrase_counts(documents: DataFrame, max_words: int, min_count: int) -> DataF
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = frequent.value
         width = np.uint64(bits.shape[1] * 8)
+
+        def often(hashes: np.ndarray) -> np.ndarray:
+            slot = hashes // np.uint64(buckets) % width
+            byte = bits[(hashes % np.uint64(buckets)).astype(np.int64), (slot >> np.uint64(3)).astype(np.int64)]
+            return byte >> (np.uint64(7) - slot % np.uint64(8)).astype(np.uint8) & 1 > 0
+
         for shard in shards(batches):
-            index, texts, lang = shard.index(max_words)
             names = pa.array(shard.langs)
-            for length, found in enumerate(index.phrases(), start=1):
-                if length == 1:
-                    total = np.bincount(lang[found.words[:, 0]], weights=found.counts, minlength=len(names)).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([names, pa.array(np.zeros(len(names), np.int32)), pa.array([""] * len(names)), pa.array(total)], names=["lang", "words", "phrase", "n"])
-                slot = found.hashes // np.uint64(buckets) % width
-                kept = bits[(found.hashes % np.uint64(buckets)).astype(np.int64), (slot >> np.uint64(3)).astype(np.int64)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8) & 1 > 0
-                words = found.words[kept]
-                phrase = pc.binary_join_element_wise(*[texts.take(pa.array(column)) for column in words.T], pa.scalar(" ", pa.large_string()))
-                yield pa.RecordBatch.from_arrays([names.take(pa.array(lang[words[:, 0]])), pa.array(np.full(len(words), length, np.int32)), phrase.cast(pa.string()), pa.array(found.counts[kept])], names=["lang", "words", "phrase", "n"])
+            index, texts, lang = shard.index(max_words)
+            total = np.bincount(lang[index.word], weights=index.word > 0, minlength=len(names)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([names, pa.array(np.zeros(len(names), np.int32)), pa.array([""] * len(names)), pa.array(total)], names=["lang", "words", "phrase", "n"])
+            for length, found in enumerate(index.phrases(often), start=1):
+                phrase = pc.binary_join_element_wise(*[texts.take(pa.array(column)) for column in found.words.T], pa.scalar(" ", pa.large_string()))
+                yield pa.RecordBatch.from_arrays([names.take(pa.array(lang[found.words[:, 0]])), pa.array(np.full(len(phrase), length, np.int32)), phrase.cast(pa.string()), pa.array(found.counts)], names=["lang", "words", "phrase", "n"])
 
     counted = texts.mapInArrow(spell, "lang string, words int, phrase string, n long").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
     return counted.where((F.col("n") >= min_count) | (F.col("words") == 0))

@@ -52,6 +52,24 @@ def cumulative_series(frame_metrics: DataFrame) -> DataFrame:
     return out.select(*PARTICIPANT_KEY, "frame_idx", *METRICS)
 
 
+def gap_filled_series(series: DataFrame, frame_counts: DataFrame) -> DataFrame:
+    """The cumulative series on a dense axis: every frame from a participant's first to the game's last.
+
+    ``frame_counts`` holds ``n_frames`` per match.  Where a snapshot is missing
+    (``filled``), or a value of it, the latest earlier value stands, and NULL
+    if there is none.  Each row is repeated up to the participant's next one, so no
+    join with an axis is needed.
+    """
+    w = _window(order="frame_idx")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = series.join(frame_counts.select("match_id", "n_frames"), "match_id")
+    until = F.greatest(F.coalesce(F.lead("frame_idx").over(w), F.col("n_frames")) - 1, F.col("frame_idx"))
+    known = [F.last(m, ignorenulls=True).over(so_far).alias(m) for m in METRICS]
+    rows = counted.select(*PARTICIPANT_KEY, F.col("frame_idx").alias("_seen"), until.alias("_until"), *known)
+    rows = rows.withColumn("frame_idx", F.explode(F.sequence("_seen", "_until")))
+    return rows.select(*PARTICIPANT_KEY, "frame_idx", (F.col("frame_idx") > F.col("_seen")).alias("filled"), *METRICS)
+
+
 def first_differences(
     df: DataFrame,
     cols: Sequence[str],

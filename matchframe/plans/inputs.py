@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchframe.operators import documents as docs
-from matchframe.operators import flatten
+from matchframe.operators import flatten, ratings
 from matchframe.operators import series as ser
-from matchframe.schemas import ANALYSIS_TIMELINES, TIMELINE_COUNTS
+from matchframe.schemas import ANALYSIS_TIMELINES, FRAME_TIMES, TIMELINE_COUNTS
 from matchframe.sources.tables import load_landings, load_narrowed, load_table
 
 
@@ -69,3 +70,23 @@ def cumulative_series(spark: SparkSession, root: str) -> DataFrame:
 
 def minute_intervals(spark: SparkSession, root: str) -> DataFrame:
     return ser.minute_intervals(cumulative_series(spark, root))
+
+
+def decided_games(spark: SparkSession, root: str) -> DataFrame:
+    """Classic games with a clear winner, with roster, sides and winner."""
+    fields = {
+        "roster": F.col("metadata.participants"),
+        "game_mode": F.col("info.gameMode"),
+        "participants": docs.participant_parts("teamId", "win"),
+    }
+    return ratings.decided_games(docs.kept_matches(match_docs(spark, root), fields))
+
+
+def frame_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of frames of every stored timeline."""
+    timelines = load_narrowed(spark, root, "match_timelines", FRAME_TIMES)
+    return docs.kept_timelines(timelines, {"n_frames": docs.n_entries(docs.frame_times())}).select("match_id", "n_frames")
+
+
+def gap_filled_series(spark: SparkSession, root: str) -> DataFrame:
+    return ser.gap_filled_series(cumulative_series(spark, root), frame_counts(spark, root))

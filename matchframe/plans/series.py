@@ -85,3 +85,8 @@ def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
         inputs.participants(spark, root), inputs.cumulative_series(spark, root), keep=["puuid", "game_mode"]
     )
     return fm.player_career_summary(summary)
+
+
+def gap_filled_series(spark: SparkSession, root: str) -> DataFrame:
+    """The seven cumulative metrics for every minute, missing snapshots filled with the last known value."""
+    return inputs.gap_filled_series(spark, root)

@@ -72,3 +72,22 @@ def input_version(spark: SparkSession, path: str) -> str:
 def persisted_or_built(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The newest complete run below ``path``, or what ``build`` returns, written as the first."""
     return latest_run(spark, path) if _finished_runs(spark, path) else persist_table(build(), path)
+
+
+class StepTables:
+    """Tables that a job writes again at each of its steps, below a folder of its own.
+
+    Each is read back from its files, so lineage stays short and a lost executor
+    repeats one step at most.  A version is removed once two later ones exist.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.folder, self.steps = spark, new_run_path(path), {}
+
+    def __call__(self, df: DataFrame, label: str = "table") -> DataFrame:
+        step = self.steps[label] = self.steps.get(label, -1) + 1
+        df.write.mode("error").parquet(f"{self.folder}/{label}-{step}")
+        if step > 1:
+            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{label}-{step - 2}")
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{label}-{step}")

@@ -102,3 +102,9 @@ TIMELINE_COUNTS = (
     "info STRUCT<gameId: BIGINT, frames: ARRAY<STRUCT<timestamp: BIGINT, events: ARRAY<STRUCT<type: STRING>>>>>"
 )
 """Timeline fields that frame and event counts read."""
+
+FRAME_TIMES = (
+    "file_path STRING, landed_at TIMESTAMP_NTZ, metadata STRUCT<matchId: STRING>, "
+    "info STRUCT<gameId: BIGINT, frames: ARRAY<STRUCT<timestamp: BIGINT>>>"
+)
+"""Timeline fields that counting frames reads."""

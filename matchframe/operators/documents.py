@@ -36,9 +36,12 @@ def keep_first_copy(
     landed: DataFrame,
     values: Mapping[str, Column],
     extra_aggs: Mapping[str, Column] | None = None,
+    order: Column | None = None,
 ) -> DataFrame:
     """One row per match id with a valid landing: its kept copy.
 
+    That is the earliest, or the smallest by ``order``.
+
     ``values`` are evaluated on each landed row before the aggregate, so only
     the document fields an analysis needs are read and shuffled.  The result
     holds ``match_id``, the kept copy's ``file_path`` and ``landed_at``,
@@ -56,7 +59,7 @@ def keep_first_copy(
         F.col("info.gameId").alias("_probe_info"),
     )
     aggs = [
-        F.min_by(kept, F.struct(*[F.col(c) for c in KEEP_ORDER])).alias("_kept"),
+        F.min_by(kept, F.struct(*[F.col(c) for c in KEEP_ORDER]) if order is None else order).alias("_kept"),
         F.count(F.lit(1)).alias("copies"),
     ]
     aggs += [v.alias(k) for k, v in (extra_aggs or {}).items()]
@@ -193,6 +196,12 @@ def epoch_micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch(), ts)
 
 
+def newest_first(newest: Column) -> Column:
+    """An order of copies: the latest landing first where ``newest`` is true, the earliest elsewhere; ties by path."""
+    at = epoch_micros(F.col("landed_at"))
+    return F.struct(F.when(newest, -at).otherwise(at), F.col("file_path"))
+
+
 # ---------------------------------------------------------------------------
 # Clean document tables
 # ---------------------------------------------------------------------------

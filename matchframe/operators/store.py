@@ -11,7 +11,7 @@ Layout below a store folder:
     One row per unreadable landed row, with the same source identity.
 ``match_documents`` / ``timeline_documents``
     The payload of each stored document, written once per match id: a later
-    landing never replaces it.
+    landing replaces it only when a download is forced.
 
 Every write first anti-joins on the identity it adds (source row for the
 logs, match id for documents), so running the same input again adds nothing
@@ -24,11 +24,12 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.paths import is_valid_document, match_id_from_path
-from matchframe.operators.documents import KEEP_ORDER, keep_first_copy, only_matches
+from matchframe.operators.documents import KEEP_ORDER, keep_first_copy, newest_first, only_matches
+from matchframe.schemas import MATCH_DOCUMENT, TIMELINE_DOCUMENT
 
 KIND_TABLES = {"match": "match_docs", "timeline": "match_timelines"}
 
@@ -70,6 +71,11 @@ def newest_versions(log: DataFrame) -> DataFrame:
     return log.join(newest, ["src_file", "src_modified"], "left_semi")
 
 
+def _whole() -> dict[str, Column]:
+    """A document's two parts, as they landed."""
+    return {"metadata": F.col("metadata"), "info": F.col("info")}
+
+
 def _append_new(df: DataFrame, path: str, key: list[str], schema: str) -> None:
     """Append the rows of ``df`` whose ``key`` the table at ``path`` does not hold yet."""
     spark = df.sparkSession
@@ -96,7 +102,7 @@ def ingest_landed(kind: str, landed: DataFrame, store: str, landings: DataFrame
     valid = keyed.filter(is_valid_document())
     doc_path = f"{store}/{kind}_documents"
     stored = read_or_empty(spark, doc_path, "match_id STRING")
-    docs = keep_first_copy(only_matches(landed, stored, keep=False), {"metadata": F.col("metadata"), "info": F.col("info")}).drop("copies")
+    docs = keep_first_copy(only_matches(landed, stored, keep=False), _whole()).drop("copies")
     docs.write.mode("append").parquet(doc_path)
     _append_new(valid.select(*ident), f"{store}/landings", SOURCE_ROW, LANDINGS)
     _append_new(keyed.filter(~is_valid_document()).select(*ident), f"{store}/rejects", SOURCE_ROW, REJECTS)
@@ -126,31 +132,66 @@ def rejects_view(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
+DOCUMENTS = {
+    "match": f"match_id STRING, file_path STRING, landed_at TIMESTAMP_NTZ, {MATCH_DOCUMENT}, ingest_seq BIGINT",
+    "timeline": f"match_id STRING, file_path STRING, landed_at TIMESTAMP_NTZ, {TIMELINE_DOCUMENT}, ingest_seq BIGINT",
+}
+
+
+def store_wanted(kind: str, wanted: DataFrame, landed: DataFrame, store: str) -> None:
+    """Store documents of one kind: match ids of ``wanted`` that are not stored yet, and the newest copy where ``force`` is true.
+
+    The table is append-only with an ``ingest_seq`` per run, and readers take
+    the row with the greatest one per match id (:func:`current_documents`).
+    """
+    path = f"{store}/{kind}_documents"
+    stored = read_or_empty(landed.sparkSession, path, "match_id STRING").distinct()
+    forced = F.coalesce(F.col("force"), F.lit(False))
+    todo = wanted.where(forced).union(wanted.where(~forced).join(stored, "match_id", "left_anti"))
+    todo = todo.select(F.col("match_id").alias("_match_id"), forced.alias("_force"))
+    rows = landed.withColumn("_match_id", match_id_from_path("file_path")).join(todo, "_match_id")
+    kept = keep_first_copy(rows, _whole(), order=newest_first(F.col("_force"))).drop("copies")
+    kept.withColumn("ingest_seq", F.lit(time.time_ns())).write.mode("append").parquet(path)
+
+
 def store_selected_documents(
     selected: DataFrame, match_docs: DataFrame, match_timelines: DataFrame, store: str
 ) -> None:
     """Store the documents a download run selected; replace stored ones only under force.
 
-    ``selected`` is the output of select_matches_to_ingest.  The documents
-    tables are append-only with an ``ingest_seq`` per run; readers take the
-    row with the greatest sequence per match id, so a forced download
-    replaces the stored copy while an unforced one never touches it.
+    ``selected`` is the output of select_matches_to_ingest.  Without force the
+    earliest valid copy is stored, and stays; with it, the newest one.
     """
-    spark = selected.sparkSession
-    seq = time.time_ns()
-    wanted = selected.groupBy("match_id").agg(F.max(F.col("overwrite").cast("int")).alias("force"))
+    wanted = selected.groupBy("match_id").agg(F.max(F.col("overwrite")).alias("force"))
     for kind, landed in (("match", match_docs), ("timeline", match_timelines)):
-        path = f"{store}/{kind}_documents"
-        stored = read_or_empty(spark, path, "match_id STRING").distinct()
-        missing = wanted.filter("force = 1").union(wanted.join(stored, "match_id", "left_anti"))
-        todo = keep_first_copy(only_matches(landed, missing), {"metadata": F.col("metadata"), "info": F.col("info")}).drop("copies")
-        todo.withColumn("ingest_seq", F.lit(seq)).write.mode("append").parquet(path)
+        store_wanted(kind, wanted, landed, store)
 
 
 def current_documents(spark: SparkSession, store: str, kind: str) -> DataFrame:
     """The stored documents of one kind as readers see them: latest ingest per match id."""
-    docs = spark.read.parquet(f"{store}/{kind}_documents")
-    if "ingest_seq" not in docs.columns:
-        return docs
-    latest = F.max_by(F.struct(*[c for c in docs.columns if c != "match_id"]), F.col("ingest_seq"))
+    docs = read_or_empty(spark, f"{store}/{kind}_documents", DOCUMENTS[kind])
+    latest = F.max_by(F.struct(*[c for c in docs.columns if c != "match_id"]), F.coalesce("ingest_seq", F.lit(0)))
     return docs.groupBy("match_id").agg(latest.alias("d")).select("match_id", "d.*")
+
+
+def _as_text(kind: str) -> Column:
+    """A document as text that does not depend on the order of map entries."""
+    frames = lambda frame: frame.withField("participantFrames", F.array_sort(F.map_entries(frame["participantFrames"])))
+    info = F.col("info") if kind == "match" else F.when(F.col("info").isNotNull(), F.col("info").withField("frames", F.transform("info.frames", frames)))
+    return F.to_json(F.struct("metadata", info.alias("info")), {"ignoreNullFields": "false"})
+
+
+def document_changes(kind: str, wanted: DataFrame, landed: DataFrame) -> DataFrame:
+    """How the newest valid copy of each wanted document differs from the earliest.
+
+    Returns kind, match_id, stored_at, newest_at and changed: whether the
+    newest landed later, and the copies of these two times are not all equal.
+    """
+    valid = only_matches(landed, wanted).where(is_valid_document())
+    digest = valid.select(match_id_from_path("file_path").alias("match_id"), "landed_at", F.sha2(_as_text(kind), 256).alias("digest"))
+    times = digest.groupBy("match_id", "landed_at").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
+    copy = F.struct("landed_at", "low", "high")
+    ends = times.groupBy("match_id").agg(F.min(copy).alias("first"), F.max(copy).alias("last"))
+    alike = (F.col("first.low") == F.col("last.high")) & (F.col("first.high") == F.col("last.low"))
+    later = F.col("last.landed_at") > F.col("first.landed_at")
+    return ends.select(F.lit(kind).alias("kind"), "match_id", F.col("first.landed_at").alias("stored_at"), F.col("last.landed_at").alias("newest_at"), (later & ~alike).alias("changed"))

@@ -15,6 +15,9 @@ from matchframe.plans.inputs import (
 )
 from matchframe.sources.tables import landed_documents
 
+DOCUMENT_STORE = "store"
+"""The document store's folder below a job's work folder."""
+
 
 def _kept(spark: SparkSession, root: str, *parts: str) -> DataFrame:
     """Kept timeline copies carrying only the named frame parts."""
@@ -115,7 +118,7 @@ def document_store(spark: SparkSession, root: str) -> DataFrame:
     from matchframe.plans.storage import work_root
     from matchframe.sources.tables import KINDS, load_landings, load_table
 
-    path = f"{work_root(spark, root)}/store"
+    path = f"{work_root(spark, root)}/{DOCUMENT_STORE}"
     for kind, table in KINDS.items():
         landed = store.with_source_identity(load_table(spark, root, table))
         landings = store.with_source_identity(load_landings(spark, root, table))

@@ -21,7 +21,7 @@ from matchframe.operators.documents import (
 from matchframe.operators.flatten import flatten_frames, flatten_participants
 from matchframe.plans import inputs
 from matchframe.plans.storage import persist_table, work_root
-from matchframe.sources.tables import landed_documents, load_table
+from matchframe.sources.tables import KINDS, landed_documents, load_table
 
 
 def _profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -84,6 +84,22 @@ def select_matches_to_ingest(spark: SparkSession, root: str) -> DataFrame:
     return selected
 
 
+def refresh_stored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Replace stored documents by their newest copies where a download is forced, and tell which ones changed."""
+    from matchframe.operators import store
+    from matchframe.plans.documents import DOCUMENT_STORE, document_store
+
+    document_store(spark, root)
+    forced = _selected(spark, root).where("overwrite").groupBy("match_id").agg(F.bool_or("has_timeline").alias("has_timeline"))
+    forced = persist_table(forced.select("match_id", "has_timeline", F.lit(True).alias("force")), f"{work_root(spark, root)}/forced_matches")
+    wanted = {"match": forced.select("match_id", "force"), "timeline": forced.where("has_timeline").select("match_id", "force")}
+    kinds = [(kind, wanted[kind], load_table(spark, root, table)) for kind, table in KINDS.items()]
+    changes = [store.document_changes(kind, wanted, landed) for kind, wanted, landed in kinds]
+    for kind, wanted, landed in kinds:
+        store.store_wanted(kind, wanted, landed, f"{work_root(spark, root)}/{DOCUMENT_STORE}")
+    return persist_table(changes[0].union(changes[1]), f"{work_root(spark, root)}/document_changes")
+
+
 def ingest_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per download request: matches chosen, already stored and lacking a timeline."""
     return pl.ingest_run_summary(_requests(spark, root), _profiles(spark, root), _history(spark, root), _selected(spark, root))

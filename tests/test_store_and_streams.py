@@ -101,6 +101,49 @@ def test_stored_documents_change_only_under_force(spark, scratch):
     assert run(900, True) == [900]  # unless the download is forced
 
 
+def test_a_forced_download_stores_the_newest_copy_and_others_the_earliest(spark, scratch):
+    from datetime import timedelta
+
+    import builders as b
+    from matchframe.operators.store import current_documents, store_selected_documents
+
+    players = [b.participant("pa", 10, 0)]
+    times = [(600, 1), (700, 0), (900, 3), (800, 2)]
+    rows = [b.match_row("data/pa/match_F1.json", "F1", ["pa"], players, duration, landed=b.T0 + timedelta(days=day)) for duration, day in times]
+    rows += [b.match_row("data/pb/match_F1.json", "F1", ["pa"], players, 901, landed=b.T0 + timedelta(days=3)), b.broken_row("data/pa/match_F1.json", landed=b.T0 + timedelta(days=9))]
+    cols = "request_id bigint, rank int, list_pos int, match_id string, has_timeline boolean, overwrite boolean"
+
+    def run(store, *forced):
+        selected = spark.createDataFrame([(i, 1, 0, "F1", False, force) for i, force in enumerate(forced)], cols)
+        store_selected_documents(selected, b.match_docs(spark, rows), b.match_timelines(spark, []), str(scratch / store))
+        return [r.info.gameDuration for r in current_documents(spark, str(scratch / store), "match").collect()]
+
+    assert run("newest", False) == [700]
+    assert run("newest", False, True) == [900] and run("newest", True) == [900]
+    assert run("newest", False) == [900]
+    assert run("newest-at-once", True) == [900]
+
+
+def test_changes_of_stored_documents(spark):
+    from datetime import timedelta
+
+    import builders as b
+    from matchframe.operators.store import document_changes
+
+    at = lambda day: b.T0 + timedelta(days=day)
+    one, two = b.snapshot(1, 5, 6), b.snapshot(2, 7, 8)
+    row = lambda match, snapshots, day: b.timeline_row(f"data/p/match_{match}_timeline.json", match, ["p"], [b.frame(0, snapshots, None)], landed=at(day))
+    rows = [
+        row("same", {"1": one, "2": two}, 0), row("same", {"2": two, "1": one}, 2),
+        row("other", {"1": one}, 0), row("other", {"1": one}, 1), row("other", {"1": two}, 2),
+        row("once", {"1": one}, 0), row("once", {"1": two}, 0),
+        row("not wanted", {"1": one}, 0),
+    ]
+    wanted = spark.createDataFrame([("same",), ("other",), ("once",), ("absent",)], "match_id string")
+    found = {r.match_id: (r.stored_at, r.newest_at, r.changed) for r in document_changes("timeline", wanted, b.match_timelines(spark, rows)).collect()}
+    assert found == {"same": (at(0), at(2), False), "other": (at(0), at(2), True), "once": (at(0), at(0), False)}
+
+
 def test_store_rejects_and_latest_runs(spark, data_dir):
     from matchframe.operators.documents import quarantine
     from matchframe.operators.store import rejects_view

@@ -90,6 +90,19 @@ def test_passages_of_many_sentences_are_caught_and_short_phrases_stay(spark):
     assert [found[len(texts) + i] for i in range(5)] == phrases
 
 
+def test_lists_within_sentences_stay_whole(spark):
+    cities = "New York, Los Angeles, Chicago, Houston, Phoenix, Philadelphia, "
+    texts = [f"{prose(800, 2)} The tour visits {cities}and then ends.", f"{prose(801, 2)} Rain is expected in {cities}and along the whole coast."]
+    assert [r["text"] for r in remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()] == texts
+
+
+def test_rows_that_share_an_id_lose_only_what_repeats(spark):
+    passage = prose(810, 10)
+    texts = [f"{prose(811, 5)} {passage}", f"{prose(812, 5)} {passage}", prose(813, 15)]
+    found = {r["text"] for r in remove_repeated_lines(documents(spark, texts, ids=[1, 7, 7])).collect()}
+    assert {texts[0], texts[2]} < found and min(map(len, found)) < len(texts[1]) - len(passage) // 2
+
+
 def share_left(spark, passages):
     """The share of five-word sequences that stay in the second of two documents holding the same passage."""
     texts = [f"{prose(3000 + 2 * i + c, 3)}\n{p}\n{prose(4000 + 2 * i + c, 3)}" for i, p in enumerate(passages) for c in (0, 1)]

@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from matchframe.llm.text_arrays import hash_words, lower_case, mix, text_bytes
 from matchframe.llm.work_tables import WorkTables
 
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 19
 PART_BYTES = 1 << 20
-BUCKET_BYTES = 8 << 20
+ROWS_AT_ONCE = 1000
+BUCKET_BYTES = 4 << 20
 FILTER_BYTES = 1 << 25
 
 PIECE_ENDS = np.zeros(256, dtype=bool)
@@ -152,7 +153,7 @@ class Shard:
 def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     """Shards of (text, lang) rows.  A very long text is cut where a piece ends."""
     shard = Shard()
-    for batch in batches:
+    for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, len(whole), ROWS_AT_ONCE)):
         data, offsets = text_bytes(batch.column(0))
         names = pc.fill_null(batch.column(1), "und").dictionary_encode()
         cuts = np.sort(np.append(np.flatnonzero(PIECE_ENDS[data]) + 1, offsets))

@@ -97,14 +97,15 @@ def shared_postings(classes: DataFrame, work: WorkTables) -> DataFrame:
     Only classes with enough of them to be linked are returned.
     """
     key = F.posexplode("signature").alias("place", "value")
-    postings = classes.select("owner", "n", key).select("owner", "n", F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(F.col("value").cast("long").bitwiseAND(0xFFFFFFFF)).alias("key"))
+    postings = classes.select("owner", key).select("owner", F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(F.col("value").cast("long").bitwiseAND(0xFFFFFFFF)).alias("key"))
     uses = work.write(postings.groupBy("key").agg(F.count("*").alias("uses")).where("uses > 1"), "uses")
     # A fixed number of the most used postings is looked up without a shuffle, so that none of them gathers in one task.
     top = F.broadcast(uses.orderBy(F.desc("uses"), "key").limit(COMMONEST))
     rest = uses.join(top, "key", "left_anti")
     common = postings.join(top, "key")
     others = postings.join(top, "key", "left_anti").join(rest.hint("shuffle_hash"), "key")
-    return common.unionByName(others).groupBy("owner").agg(F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("uses", "key"))).alias("postings")).where(F.size("postings") >= AGREEING)
+    shared = common.unionByName(others).groupBy("owner").agg(F.array_sort(F.collect_list(F.struct("uses", "key"))).alias("postings")).where(F.size("postings") >= AGREEING)
+    return shared.join(classes.select("owner", "n"), "owner")
 
 
 class Found:
@@ -180,7 +181,7 @@ def _links(sets: DataFrame, units: DataFrame) -> DataFrame:
     return sets.join(units.distinct(), "owner").groupBy("unit").applyInArrow(link, "a long, b long")
 
 
-def _set_table(documents: DataFrame, classes: DataFrame, promising: DataFrame) -> DataFrame:
+def _set_table(documents: DataFrame, classes: DataFrame, promising: DataFrame, work: WorkTables) -> DataFrame:
     """owner, n, members and postings of each class, the members taken from one of its texts."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +191,8 @@ def _set_table(documents: DataFrame, classes: DataFrame, promising: DataFrame) -
                 sets = pa.array([members[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0)[part], sets], names=["owner", "members"]).filter(same)
 
-    wanted = classes.join(promising.select("owner"), "owner").select("smallest", "owner", "set_hash")
+    # Written first, so that Spark knows how few they are before it would shuffle all texts.
+    wanted = work.write(classes.join(promising.select("owner"), "owner").select("smallest", "owner", "set_hash"), "wanted")
     texts = documents.select(F.col("doc_id").cast("long").alias("smallest"), "text").join(wanted, "smallest")
     # Repeated rows give a class several times.
     sets = texts.select("owner", "set_hash", "text").mapInArrow(rows, "owner long, members binary").dropDuplicates(["owner"])
@@ -214,7 +216,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     classes = classes.agg(F.min("doc_id").alias("smallest"), F.first("signature").alias("signature")).withColumn("owner", F.xxhash64("set_hash", "n_shingles"))
     classes = work.write(classes, "classes")
     promising = work.write(shared_postings(classes.select("owner", F.col("n_shingles").alias("n"), "signature"), work), "promising")
-    sets = work.write(_set_table(documents, classes, promising), "sets")
+    sets = work.write(_set_table(documents, classes, promising, work), "sets")
 
     # Blocks are what short postings connect.  Small ones are compared as they are.
     short = F.explode(F.slice("postings", F.lit(1), F.size("postings") - AGREEING + 1)).alias("posting")

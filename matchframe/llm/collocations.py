@@ -33,6 +33,7 @@ PART_BYTES = 1 << 20
 ROWS_AT_ONCE = 1000
 BUCKET_BYTES = 4 << 20
 FILTER_BYTES = 1 << 25
+RANKED_PARTS = 64
 
 PIECE_ENDS = np.zeros(256, dtype=bool)
 PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -280,12 +281,17 @@ def collocations(documents: DataFrame, max_words: int = 3, min_count: int = 10,
     swallowed = longer.join(candidates.select("lang", "phrase", "a"), ["lang", "phrase"]).where(F.col("longer") >= F.lit(inside) * F.col("a"))
 
     totals = counts.where("words = 0").select("lang", F.col("n").alias("total"))
-    first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    # Ranks are taken within parts of a language first, so that no task sorts all its phrases.
+    first = lambda *group: F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
     return (
         scored.join(swallowed.select("lang", "phrase"), ["lang", "phrase"], "left_anti")
         .select("lang", "phrase", "a", "best.l", "best.r", "best.score")
-        .withColumn("rank", F.row_number().over(first).cast("long"))
+        .withColumn("part", part)
+        .withColumn("rank", first("lang", "part"))
+        .where(F.col("rank") <= per_language)
+        .withColumn("rank", first("lang"))
         .where(F.col("rank") <= per_language)
         .join(totals, "lang")
-        .select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
+        .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
     )

@@ -169,12 +169,15 @@ def flatten_frames(kept_timelines: DataFrame) -> DataFrame:
     ).filter(F.col("participant_id").isNotNull())
 
 
-def flatten_kill_events(kept_timelines: DataFrame, keep_lists: bool = False) -> DataFrame:
+def flatten_kill_events(
+    kept_timelines: DataFrame, keep_lists: bool = False, extra: dict[str, str] | None = None
+) -> DataFrame:
     """One row per champion-kill event, with its 0-based frame and event position.
 
     ``event_idx`` counts every event type, so it is the position in the
     frame's whole events list.  With ``keep_lists`` the two damage lists are
-    kept for :func:`flatten_damage`.
+    kept for :func:`flatten_damage`.  ``extra`` maps further event fields to
+    output column names.
     """
     events = _frames(kept_timelines).select(
         "match_id", "frame_idx", F.posexplode("frame.events").alias("event_idx", "e")
@@ -191,6 +194,7 @@ def flatten_kill_events(kept_timelines: DataFrame, keep_lists: bool = False) ->
     ]
     if keep_lists:
         cols += [F.col("e.victimDamageDealt").alias("dealt"), F.col("e.victimDamageReceived").alias("received")]
+    cols += [F.col(f"e.{field}").alias(name) for field, name in (extra or {}).items()]
     return events.filter(F.col("e.type") == KILL).select(*cols)
 
 

@@ -96,6 +96,15 @@ ANALYSIS_TIMELINES = (
 )
 """Timeline fields every series, flattening and kill-event job reads."""
 
+KILL_DETAILS = (
+    "file_path STRING, landed_at TIMESTAMP_NTZ, "
+    "metadata STRUCT<matchId: STRING, participants: ARRAY<STRING>>, "
+    "info STRUCT<gameId: BIGINT, frames: ARRAY<STRUCT<timestamp: BIGINT, "
+    "events: ARRAY<STRUCT<timestamp: BIGINT, type: STRING, killerId: INT, victimId: INT, assistingParticipantIds: ARRAY<INT>, "
+    f"victimDamageDealt: ARRAY<{DAMAGE_VALUES}>, victimDamageReceived: ARRAY<{DAMAGE_ENTRY}>>>>>>"
+)
+"""Timeline fields that tell when a kill happened and what dealt the damage."""
+
 TIMELINE_COUNTS = (
     "file_path STRING, landed_at TIMESTAMP_NTZ, "
     "metadata STRUCT<matchId: STRING, participants: ARRAY<STRING>>, "

@@ -1,9 +1,10 @@
-"""Find licence notices and name the licence.
+"""Find licence notices and name the licences that they declare.
 
-The vocabulary of licences marks blocks of text.  Known notices are compared
-with a block word by word, and the one that explains most words names the
-licence, if nearly all of its own are there in order.  Among equals, the notice
-wins that saves most bytes as a dictionary for compressing the block.
+The vocabulary of licences marks blocks of text.  Each known notice serves as a
+dictionary for compressing a block, and those that save most bytes come first.
+A notice is confirmed by its wording: a long one if nearly all its words are
+there in order, a short name only beside words that declare a licence.  What one
+notice has explained cannot declare another.
 """
 
 from __future__ import annotations
@@ -17,26 +18,17 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Licence identifiers and the wording by which each is usually declared.
+# Licence identifiers and the longer wordings by which each is declared.
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("CC0-1.0", "Licensed under CC0 1.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
-    ("All-rights-reserved", "All rights reserved."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("All-rights-reserved", "All rights reserved."),
 ]
 
 BSD_TWO = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
@@ -45,33 +37,41 @@ Redistributions in binary form must reproduce the above copyright notice, this l
 BSD_THIRD = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
 NOTICES += [("BSD-2-Clause", BSD_TWO), ("BSD-3-Clause", f"{BSD_TWO} {BSD_THIRD}")]
 
-# What each licence is called after "under" or "license:".
+# What each licence is called where it is declared by name.
 NAMES = {
     "MIT": ["MIT"],
     "Apache-2.0": ["Apache License 2.0", "Apache 2.0"],
     "MPL-2.0": ["Mozilla Public License 2.0", "MPL 2.0"],
-    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"],
-    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD License"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "EPL 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "EPL 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD"],
     "ISC": ["ISC"],
+    "Unlicense": ["Unlicense"],
     "CC0-1.0": ["CC0 1.0", "Creative Commons Zero 1.0"],
 }
 for _part, _words in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
     NAMES[f"CC-{_part}-4.0"] = [f"CC {_part} 4.0", f"Creative Commons {_words} 4.0"]
-for _short, _kind, _version in [("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3"), ("AGPL", "Affero ", "3")]:
-    _licence, _name = f"{_short}-{_version if '.' in _version else _version + '.0'}", f"GNU {_kind}General Public License"
-    NAMES[_licence] = [f"{_short}v{_version}", f"{_short} v{_version}", f"{_short} version {_version}", _licence, f"{_name} v{_version}", f"{_name} version {_version}"]
-    NOTICES.append((_licence, f"you can redistribute it and/or modify it under the terms of the {_name} as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version."))
-NOTICES += [(licence, f"{before} {name}") for licence, names in NAMES.items() for name in names for before in ("under", "license")]
-NOTICES += [(licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES]
-
-HINTS = r"(?i)licen[cs]e|all rights reserved|permission (is hereby granted|to use)|redistributions? (and use|of source|in binary)|neither the name of|under (the )?(terms of the )?(cc0|cc[ -]by|creative commons|mit|isc|bsd|apache|mpl|gnu|[al]?gpl)\b|[al]?gplv[23]|waived all copyright"
-WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+for _short, _kind, _version in [("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3.0"), ("AGPL", "Affero ", "3.0")]:
+    _licence, _name = f"{_short}-{_version}", f"{_kind}General Public License"
+    NAMES[_licence] = [f"{_short} {_version}", f"{_name} {_version}"]
+    NOTICES.append((_licence, f"you can redistribute it and/or modify it under the terms of the GNU {_name} as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version."))
+
+HINTS = r"(?i)licen[cs]e|all rights reserved|unencumbered software|permission (is hereby granted|to use)|redistributions? (and use|of source|in binary)|neither the name of|under (the )?(terms of the )?(cc0|cc[ -]by|creative commons|mit|isc|bsd|apache|mpl|epl|gnu|[al]?gpl)\b|[al]?gplv[23]|waived all copyright"
+# Numbers, words and ends of sentences.
+WORD = re.compile(r"[0-9]+(?:\.[0-9]+)*|[a-z]+|[.!?](?=\s|$)")
+STOPS = {".", "!", "?"}
+# Words that come and go in the names of licences without changing what they mean.
+FILLERS = {"the", "a", "an", "of", "terms", "version", "v", "gnu", "international"}
+DECLARING = {"licensed", "license", "released", "available", "distributed", "published", "provided", "permitted", "offered"}
 FINDINGS = "doc_id long, licence string, position int, missing array<string>, reduction double"
 
 
 def split_words(text: str) -> list[str]:
-    """The words of a text in lower case, with one spelling of "license"."""
-    return WORD.findall(text.lower().replace("licence", "license"))
+    """The words and ends of sentences of a text, alike for every usual way to write a licence's name."""
+    text = text.lower().replace("licence", "license").replace("/", " or ")
+    text = re.sub(r"(?<=gpl)v(?=[0-9])|\bv\. ?(?=[0-9])", " ", text)
+    return [word.removesuffix(".0") for word in WORD.findall(text) if word not in FILLERS]
 
 
 def licence_blocks(text: str, before: int = 200, after: int = 300) -> Iterator[tuple[int, str]]:
@@ -87,13 +87,15 @@ def licence_blocks(text: str, before: int = 200, after: int = 300) -> Iterator[t
         yield start, text[start:stop]
 
 
-WORDINGS = [split_words(notice) for _, notice in NOTICES]
+TEMPLATES = NOTICES + [(licence, f"Licensed under the {name} license") for licence, names in NAMES.items() for name in names]
+WORDINGS = [[word for word in split_words(notice) if word not in STOPS] for _, notice in NOTICES]
+WORDINGS += [split_words(name) for names in NAMES.values() for name in names]
 
 
-def notice_compressors() -> list[zstandard.ZstdCompressor]:
-    """One compressor without a dictionary, then one for each known notice."""
+def template_compressors() -> list[zstandard.ZstdCompressor]:
+    """One compressor without a dictionary, then one for each known notice and name."""
     settings = {"level": 19, "write_content_size": False, "write_checksum": False}
-    dictionaries = [zstandard.ZstdCompressionDict(notice.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) for _, notice in NOTICES]
+    dictionaries = [zstandard.ZstdCompressionDict(notice.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) for _, notice in TEMPLATES]
     return [zstandard.ZstdCompressor(**settings), *(zstandard.ZstdCompressor(**settings, dict_data=d) for d in dictionaries)]
 
 
@@ -109,28 +111,63 @@ def compare_wording(notice: list[str], words: list[str]) -> tuple[list[str], ran
     return [word for i, word in enumerate(notice) if i not in present], place
 
 
+def take_notice(notice: list[str], words: list[str], tolerance: float) -> list[str] | None:
+    """Words of the notice that ``words`` lack, or None if these are too many or a number, which tells versions apart.
+
+    Blanks out what the notice explains.
+    """
+    at = [i for i, word in enumerate(words) if word not in STOPS]
+    missing, place = compare_wording(notice, [words[i] for i in at])
+    if not place or len(missing) > tolerance * len(notice) or any(word[0].isdigit() for word in missing):
+        return None
+    for i in place:
+        words[at[i]] = ""
+    return missing
+
+
+def take_name(name: list[str], words: list[str]) -> list[str] | None:
+    """An empty list if ``words`` declare the licence of this name, else None.
+
+    A name counts before "license", or after "license", "identifier" or
+    "under"; without a number in it, only if a word like "released" comes before
+    "under".  Takes the name out.  If "and" or "or" follows, that goes too, so
+    that the next name stands in its place.
+    """
+    for i in range(len(words) - len(name) + 1):
+        if words[i : i + len(name)] != name:
+            continue
+        end = i + len(name)
+        before, earlier = (words[i - k] if i >= k else "" for k in (1, 2))
+        named = words[end : end + 1] == ["license"]
+        under = before == "under" and (earlier in DECLARING or any(word[0].isdigit() for word in name))
+        if named or under or before in ("license", "identifier") or name == ["unlicense"]:
+            end += named
+            listed = words[end : end + 1] in (["and"], ["or"])
+            words[i : end + listed] = [] if listed else [""]
+            return []
+    return None
+
+
 def name_licences(block: str, compressors: list[zstandard.ZstdCompressor], tolerance: float) -> list[tuple[str, list[str], float]]:
     """Licences that the block declares, each with the words missing from its notice and the share of bytes saved.
 
-    Notices whose words are nearly all in the block are compared word by word,
-    those that explain most words first, then those that lack fewest, then
-    those that save most bytes.
-    Words that one notice has explained cannot declare another.  A number is
-    never missing, as it tells versions apart.
+    Templates that save most bytes come first, among equals those of more
+    words.  One that lacks too many words anywhere in the block could not be
+    confirmed, so it is not compressed with.  As taking a name out can bring the
+    next of a list into its place, the templates are gone through until none is
+    found.
     """
     data, words = block.lower().encode("utf-8", "replace"), split_words(block)
     alone, present = len(compressors[0].compress(data)), set(words)
-    contenders = []
-    for i, wording in enumerate(WORDINGS):
-        if sum(word not in present for word in wording) <= tolerance * len(wording):
-            lacking = len(compare_wording(wording, words)[0])
-            contenders.append((lacking - len(wording), lacking, len(compressors[i + 1].compress(data)), i))
-    found = {}
-    for _, _, size, i in sorted(contenders):
-        missing, place = compare_wording(WORDINGS[i], words)
-        if place and len(missing) <= tolerance * len(WORDINGS[i]) and not any(word[0].isdigit() for word in missing):
-            found.setdefault(NOTICES[i][0], (missing, 1 - size / alone))
-            words[place.start : place.stop] = [""] * len(place)
+    possible = [i for i, wording in enumerate(WORDINGS) if sum(word not in present for word in wording) <= tolerance * len(wording)]
+    ranked = sorted((len(compressors[i + 1].compress(data)), -len(WORDINGS[i]), i) for i in possible)
+    found, before = {}, None
+    while before != words:
+        before = list(words)
+        for size, _, i in ranked:
+            missing = take_notice(WORDINGS[i], words, tolerance) if i < len(NOTICES) else take_name(WORDINGS[i], words)
+            if missing is not None:
+                found.setdefault(TEMPLATES[i][0], (missing, 1 - size / alone))
     return [(name, *rest) for name, rest in found.items()]
 
 
@@ -140,11 +177,13 @@ def find_licences(documents: DataFrame, tolerance: float = 0.1) -> DataFrame:
     Returns doc_id, licence, position (the block's first character), missing
     (words of the known notice that the block lacks; up to ``tolerance`` of
     them may) and reduction (the share of its compressed size that the notice
-    saves).  Documents without a known notice, NULL and empty texts give none.
+    saves).  A notice that names several licences gives a row for each.
+    Documents without a known notice, NULL and empty texts give none, and
+    repeated rows repeat theirs.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        compressors = notice_compressors()
+        compressors = template_compressors()
         for batch in batches:
             rows = [
                 (doc_id, name, position, missing, reduction)

@@ -293,6 +293,25 @@ def test_common_licence_notices_are_named(spark):
     assert sorted((r["doc_id"], r["licence"]) for r in found) == [(i, name) for i, (name, _) in enumerate(notices)]
 
 
+def test_notices_can_name_several_licences_and_mentions_name_none(spark):
+    texts = {
+        "SPDX-License-Identifier: MIT OR Apache-2.0": {"MIT", "Apache-2.0"},
+        "Dual licensed under MIT and Apache 2.0": {"MIT", "Apache-2.0"},
+        "Licensed under the Apache License 2.0 or the MIT License.": {"MIT", "Apache-2.0"},
+        "license = MIT/Apache-2.0": {"MIT", "Apache-2.0"},
+        "This is free and unencumbered software released into the public domain.": {"Unlicense"},
+        "Available under the Eclipse Public License v2.0": {"EPL-2.0"},
+        "Released under the GNU Lesser General Public License, version 3.": {"LGPL-3.0"},
+        "He studied under MIT professors before he got a driving license": set(),
+        "She lost her license. MIT and ISC are schools, and BSD is a system.": set(),
+        "Apache helicopters need no license, version 2.0 of the plan says.": set(),
+    }
+    found = {i: set() for i in range(len(texts))}
+    for row in find_licences(documents(spark, list(texts))).collect():
+        found[row["doc_id"]].add(row["licence"])
+    assert list(found.values()) == list(texts.values())
+
+
 @pytest.mark.parametrize("width", [2, 4])
 def test_token_counts_do_not_depend_on_blocks(spark, tmp_path, width):
     rng = np.random.default_rng(width)

@@ -44,33 +44,41 @@ def _decoded(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def read_json_files(spark: SparkSession, root: str) -> DataFrame:
+def file_kind(path: str) -> Column:
+    """'profile' for ``<player>/<player>.json``, 'timeline' for ``*_timeline.json``, else 'match'."""
+    name = file_name(F.col(path))
+    profile = name == F.concat(folder_from_path(F.col(path)), F.lit(".json"))
+    return F.when(profile, "profile").when(F.endswith(name, F.lit("_timeline.json")), "timeline").otherwise("match")
+
+
+def json_file_times(spark: SparkSession, root: str) -> DataFrame:
+    """file_path, landed_at and micros (the same time since the epoch) of every ``*.json`` file; reads no file."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").load(root)
+    time = F.col("_metadata.file_modification_time")
+    return files.select(_relative(spark, root, F.col("_metadata.file_path")), time.cast("timestamp_ntz").alias("landed_at"), F.unix_micros(time).alias("micros"))
+
+
+def _relative(spark: SparkSession, root: str, uri: Column) -> Column:
+    """``file_path`` of a file: its place below the parent of ``root``."""
+    prefix, path = _decoded(F.lit(_qualified_parent(spark, root))), _decoded(uri)
+    rel = F.when(F.startswith(path, prefix), F.substring(path, F.length(prefix) + 1, 1 << 30))
+    return F.coalesce(rel, path).alias("file_path")
+
+
+def read_json_files(spark: SparkSession, root: str, since_micros: int | None = None) -> DataFrame:
     """Every ``*.json`` file below ``root`` as (kind, file_path, landed_at, body).
 
-    ``kind`` is 'profile' for ``<player>/<player>.json``, 'timeline' for names
-    ending in ``_timeline.json`` and 'match' for every other file.
+    With ``since_micros``, files written before that time are not opened.
     """
-    prefix = _decoded(F.lit(_qualified_parent(spark, root)))
-    files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.json")
-        .text(root)
-        .select(
-            F.col("value").alias("body"),
-            _decoded(F.col("_metadata.file_path")).alias("_uri"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        )
-    )
-    rel = F.when(F.startswith(F.col("_uri"), prefix), F.substring(F.col("_uri"), F.length(prefix) + 1, 1 << 30))
-    with_path = files.withColumn("file_path", F.coalesce(rel, F.col("_uri")))
-    name = file_name(F.col("file_path"))
-    kind = (
-        F.when(name == F.concat(folder_from_path(F.col("file_path")), F.lit(".json")), "profile")
-        .when(F.endswith(name, F.lit("_timeline.json")), "timeline")
-        .otherwise("match")
+    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(root)
+    if since_micros is not None:
+        files = files.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(since_micros)))
+    with_path = files.select(
+        F.col("value").alias("body"),
+        _relative(spark, root, F.col("_metadata.file_path")),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
     )
-    return with_path.select(kind.alias("kind"), "file_path", "landed_at", "body")
+    return with_path.select(file_kind("file_path").alias("kind"), "file_path", "landed_at", "body")
 
 
 def _documents(files: DataFrame, kind: str, schema: str) -> DataFrame:
@@ -90,7 +98,11 @@ def _documents(files: DataFrame, kind: str, schema: str) -> DataFrame:
 
 def landed_json_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The landed tables of a JSON document folder: documents and profiles."""
-    files = read_json_files(spark, root)
+    return parsed_tables(read_json_files(spark, root))
+
+
+def parsed_tables(files: DataFrame) -> dict[str, DataFrame]:
+    """The landed tables of files from :func:`read_json_files`."""
     profiles = files.filter(F.col("kind") == "profile").select(
         folder_from_path(F.col("file_path")).alias("folder_name"),
         "landed_at",

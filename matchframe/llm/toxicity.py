@@ -42,7 +42,7 @@ def _uses(texts: Iterable[str]) -> Counter:
     return Counter(word for _, word in seen)
 
 
-def telling_words(toxic: list[str], ordinary: list[str], min_share: float = 0.01, min_ratio: float = 8.0) -> list[bytes]:
+def telling_words(toxic: list[str], ordinary: list[str], min_share: float = 0.03, min_ratio: float = 8.0) -> list[bytes]:
     """Words of toxic texts that are rare elsewhere, the most telling last."""
     a, b = _uses(toxic), _uses(ordinary)
 

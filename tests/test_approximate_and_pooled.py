@@ -6,7 +6,9 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
+import builders as b
 from matchframe.plans import farming, models
 
 
@@ -57,3 +59,22 @@ def test_pooled_classifier_beats_the_majority_class(spark, data_dir):
     preds = np.array([r.prediction == "weak" for r in rows])
     majority = max(labels.mean(), 1 - labels.mean())
     assert (labels == preds).mean() > majority + 0.5 * (1 - majority)
+
+
+def test_pooled_classifier_keeps_no_number_per_row_and_tree_on_disk(spark, tmp_path, monkeypatch):
+    from pyspark.ml.classification import RandomForestClassifier
+
+    frames = [b.frame(i, {"1": b.snapshot(1, 9 * i, 400 * i)}, []) for i in range(12)]
+    b.match_timelines(spark, [b.timeline_row("data/x/timeline_G1.json", "G1", ["p1"], frames)]).write.parquet(
+        str(tmp_path / "match_timelines.parquet")
+    )
+    fitted = []
+
+    def fit(forest, rows):
+        fitted.append((forest.getCacheNodeIds(), rows.count()))
+        raise InterruptedError
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit)
+    with pytest.raises(InterruptedError):
+        models.pooled_weak_minute_classifier(spark, str(tmp_path))
+    assert fitted == [(False, 8)]

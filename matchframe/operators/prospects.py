@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,6 +126,18 @@ def minute_outlook(intervals: DataFrame, last_minutes: int = 3) -> tuple[DataFra
     return intervals.select(*PARTICIPANT_KEY, "minute", label.alias("label"), *columns), list(features)
 
 
+def regression_chance(regression: LogisticRegressionModel, features: Sequence[str]) -> Column:
+    """The chance of label 1 by a fitted regression, from the columns it learned from, in order.
+
+    The weights enter the query as plain numbers, so tasks do not receive the
+    fitted model.  If it saw one kind of label only, its intercept is infinite
+    and the chance is 0 or 1.
+    """
+    weighted = (F.col(name) * F.lit(float(w)) for name, w in zip(features, regression.coefficients))
+    score = sum(weighted, F.lit(0.0)) + F.lit(float(regression.intercept))
+    return 1 / (1 + F.exp(-score))
+
+
 def dated_classic_games(matches: DataFrame, timelines: DataFrame) -> DataFrame:
     """Classic games that have a start time and a timeline: match_id and game_start."""
     games = matches.where((F.col("game_mode") == CLASSIC) & F.col("game_start").isNotNull())

@@ -47,7 +47,6 @@ def weak_minute_forecast(spark: SparkSession, root: str, test_share: float = 0.2
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     steps = _steps(spark, root, "forecast")
     games = steps(pro.dated_classic_games(load_matches(inputs.match_docs(spark, root)), inputs.frame_counts(spark, root)), "games")
@@ -60,8 +59,5 @@ def weak_minute_forecast(spark: SparkSession, root: str, test_share: float = 0.2
     model = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), LogisticRegression(labelCol="weak", regParam=1e-4)])
     fitted = model.fit(rows.where("NOT is_test"))
     fitted.write().save(new_run_path(f"{work_root(spark, root)}/forecast_model"))
-    chance = vector_to_array("probability")
-    # With one kind of label in all earlier games, the model knows but one class.
-    p_weak = F.when(F.size(chance) > 1, chance[1]).otherwise(0.0)
-    scored = fitted.transform(rows.where("is_test")).withColumn("p_weak", p_weak)
+    scored = rows.where("is_test").withColumn("p_weak", pro.regression_chance(fitted.stages[-1], features))
     return scored.select(*PARTICIPANT_KEY, "minute", "label", "p_weak", F.when(F.col("p_weak") >= 0.5, "weak").otherwise("strong").alias("prediction"))

@@ -153,3 +153,21 @@ def test_later_frames_change_no_feature_of_earlier_minutes(spark):
         rows, features = pro.minute_outlook(ser.minute_intervals(series))
         found.append(rows.select("minute", *features).orderBy("minute").toPandas())
     assert found[0][:9].equals(found[1][:9]) and not found[0][:10].equals(found[1][:10])
+
+
+@pytest.mark.parametrize("labels", ["mixed", "all weak", "none weak"])
+def test_forecast_chance_equals_the_models_and_needs_no_model_in_tasks(spark, labels):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    weak = {"mixed": lambda i: float(i * 7 % 10 < 4 + i % 3), "all weak": lambda i: 1.0, "none weak": lambda i: 0.0}[labels]
+    rows = spark.createDataFrame([(float(i % 3), float(i % 5), weak(i)) for i in range(60)], "a double, b double, weak double")
+    vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    model = LogisticRegression(labelCol="weak", regParam=1e-4).fit(vectors)
+    chance = pro.regression_chance(model, ["a", "b"])
+    assert "UDF" not in rows.select(chance)._jdf.queryExecution().toString()
+    of_model = vector_to_array("probability")
+    for row in model.transform(vectors).select(chance.alias("p"), of_model.alias("of_model")).collect():
+        expected = row.of_model[1] if len(row.of_model) > 1 else 0.0
+        assert row.p == pytest.approx(expected, abs=1e-12)

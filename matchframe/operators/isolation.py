@@ -43,94 +43,156 @@ def isolation_scores(
     plus the expected length below a leaf of that many training rows; the
     score is 2^(-mean length / c(sample size)), and 0.5 for a single row.
 
-    When a group has no more rows than the sample size, every tree is grown
-    on all of its rows, so each row's path is the path it took while the
-    tree was grown; such groups take their path lengths from the growing
-    pass instead of routing every row down every tree a second time.
+    Groups of at most 64 rows, as nearly all games are, keep each node's rows
+    as the bits of one number; longer ones list them.  Both ways give the same
+    scores.
     """
-    sizes = np.array([len(x) for x in groups], dtype=np.int64)
-    if len(groups) == 0:
-        return []
-    X = np.concatenate([np.asarray(x, dtype=np.float64) for x in groups], axis=0)
-    n_feat = X.shape[1]
-    offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    psi = np.minimum(sizes, max_samples)
-    depth_limit = np.ceil(np.log2(np.maximum(psi, 2))).astype(np.int64)
-
-    whole = psi == sizes
-    samp_rows, samp_g, samp_self, pt_rows, pt_g = [], [], [], [], []
-    for p, (n, off) in enumerate(zip(sizes, offsets)):
-        if n == 0:
+    out = [np.zeros(0) for _ in groups]
+    small = [p for p, x in enumerate(groups) if 0 < len(x) <= min(SET_BITS, max_samples)]
+    large = [p for p, x in enumerate(groups) if len(x) > min(SET_BITS, max_samples)]
+    for path_sums, members in ((_path_sums_of_sets, small), (_path_sums_of_lists, large)):
+        if not members:
             continue
+        chosen = [np.asarray(groups[p], dtype=np.float64) for p in members]
+        sums = path_sums(chosen, [rngs[p] for p in members], n_trees, max_samples)
+        for p, x, path_sum in zip(members, chosen, sums):
+            c = average_path_length(np.array([min(len(x), max_samples)]))[0]
+            out[p] = np.power(2.0, -(path_sum / n_trees) / c) if len(x) > 1 else np.full(1, 0.5)
+    return out
+
+
+SET_BITS = 64
+"""Rows that fit one set of :func:`_path_sums_of_sets`."""
+
+
+def _depth_limits(sample_sizes: np.ndarray) -> np.ndarray:
+    return np.ceil(np.log2(np.maximum(sample_sizes, 2))).astype(np.int64)
+
+
+def _random_splits(rngs, node_group, varying, mins, maxs) -> tuple[np.ndarray, np.ndarray]:
+    """For each node to split, a random feature that varies in it and a uniform point of its range."""
+    n_feat = varying.shape[1]
+    per_group = np.bincount(node_group, minlength=len(rngs))
+    u = np.concatenate([rngs[p].random((k, n_feat + 1)) for p, k in enumerate(per_group) if k])
+    feat = np.argmin(np.where(varying, u[:, :n_feat], np.inf), axis=1)
+    at = np.arange(len(feat)), feat
+    lo, hi = mins[at], maxs[at]
+    thr = lo + u[:, n_feat] * (hi - lo)
+    return feat, np.where(thr >= hi, lo, thr)
+
+
+def _path_sums_of_sets(groups, rngs, n_trees: int, max_samples: int) -> list[np.ndarray]:
+    """Each row's path lengths over all trees, for groups of at most SET_BITS rows, which every tree grows on.
+
+    A node holds its rows once per feature, as a set whose bit i stands for
+    the row with the i-th smallest value.  Its range is then found from the
+    lowest and the highest bit, and a split is one AND with the set of all
+    rows up to the threshold, so the work grows with the nodes, not the rows.
+    """
+    sizes = np.array([len(x) for x in groups])
+    width, n_feat = sizes.max(), groups[0].shape[1]
+    x = np.full((len(groups), width, n_feat), np.nan)
+    for p, rows in enumerate(groups):
+        x[p, : len(rows)] = rows
+        rngs[p].random((n_trees, len(rows)))  # the order in which the trees draw the rows: all are drawn
+    order = np.argsort(x, axis=1, kind="stable")  # missing values come last, the padding behind them
+    values = np.take_along_axis(x, order, axis=1).transpose(0, 2, 1).copy()
+    bit = np.left_shift(np.uint64(1), np.argsort(order, axis=1).astype(np.uint64))
+    # up_to[p, f, k]: the k rows with the smallest values of f, as a set of each feature
+    up_to = np.zeros((len(groups), n_feat, width + 1, n_feat), dtype=np.uint64)
+    for f in range(n_feat):
+        np.cumsum(np.take_along_axis(bit, order[:, :, f, None], axis=1), axis=1, out=up_to[:, f, 1:])
+    up_to, values = up_to.reshape(-1, n_feat), values.ravel()
+    first_row, row_of = np.r_[0, np.cumsum(sizes)], order[:, :, 0]
+    below_leaf = average_path_length(np.arange(width + 1))
+    limits = _depth_limits(sizes)
+    features = np.arange(n_feat)
+
+    node_group = np.repeat(np.arange(len(groups)), n_trees)
+    whole = np.array([(1 << int(n)) - 1 for n in sizes], dtype=np.uint64)
+    sets = np.repeat(whole, n_trees * n_feat).reshape(-1, n_feat)
+    path_sum = np.zeros(sizes.sum())
+    depth = 0
+    while len(sets):
+        count = np.bitwise_count(sets[:, 0])
+        can = (count >= 2) & (depth < limits[node_group])
+        split = np.flatnonzero(can)
+        inner, group = sets.take(split, axis=0), node_group[split]
+        lowest = np.bitwise_count(~inner & (inner - np.uint64(1)))
+        # Without the bit after the highest one, rounding to a double keeps its exponent.
+        highest = ((inner & ~(inner >> np.uint64(1))).astype(np.float64).view(np.int64) >> 52) - 1023
+        column = (group[:, None] * n_feat + features) * width
+        mins, maxs = values.take(column + lowest), values.take(column + highest)
+        varying = maxs > mins
+        splits = varying.any(axis=1)
+        can[split] = splits
+
+        leaf = np.flatnonzero(~can)
+        members = np.unpackbits(sets[leaf, 0].astype("<u8").view(np.uint8), bitorder="little").view(bool)
+        found = np.flatnonzero(members)
+        at, place = leaf[found >> 6], found & 63
+        rows = first_row[node_group[at]] + row_of[node_group[at], place]
+        path_sum += np.bincount(rows, weights=depth + below_leaf[count[at]], minlength=len(path_sum))
+
+        splits = np.flatnonzero(splits)
+        if len(splits) == 0:
+            break
+        inner, varying, mins, maxs = (a.take(splits, axis=0) for a in (inner, varying, mins, maxs))
+        group = group[splits]
+        feat, thr = _random_splits(rngs, group, varying, mins, maxs)
+        column = group * n_feat + feat
+        n_left = np.zeros(len(thr), dtype=np.int64)  # rows of the group with values up to the threshold
+        for step in 1 << np.arange(int(width).bit_length())[::-1]:
+            further = np.minimum(n_left + step, width)
+            n_left = np.where(values[column * width + further - 1] <= thr, further, n_left)
+        left = inner & up_to.take(column * (width + 1) + n_left, axis=0)
+        sets = np.concatenate([left, inner ^ left], axis=1).reshape(-1, n_feat)
+        node_group = np.repeat(group, 2)
+        depth += 1
+    return np.split(path_sum, first_row[1:-1])
+
+
+def _path_sums_of_lists(groups, rngs, n_trees: int, max_samples: int) -> list[np.ndarray]:
+    """Each row's path lengths over all trees, for groups of any size."""
+    sizes = np.array([len(x) for x in groups])
+    x = np.concatenate(groups)
+    first_row = np.r_[0, np.cumsum(sizes)]
+    samples = np.minimum(sizes, max_samples)
+    limits = _depth_limits(samples)
+    s_rows, s_node, q_rows, q_node = [], [], [], []
+    for p, n in enumerate(sizes):
         roots = p * n_trees + np.arange(n_trees)
-        order = np.argsort(rngs[p].random((n_trees, n)), axis=1)[:, : psi[p]]
-        samp_rows.append(off + order.ravel())
-        samp_g.append(np.repeat(roots, psi[p]))
-        samp_self.append(np.full(n_trees * psi[p], whole[p]))
-        if not whole[p]:
-            pt_rows.append(off + np.tile(np.arange(n), n_trees))
-            pt_g.append(np.repeat(roots, n))
-    if not samp_rows:
-        return [np.zeros(0) for _ in groups]
-    s_rows = np.concatenate(samp_rows)
-    s_g = np.concatenate(samp_g)
-    s_self = np.concatenate(samp_self)
-    q_rows = np.concatenate(pt_rows) if pt_rows else np.zeros(0, dtype=np.int64)
-    q_g = np.concatenate(pt_g) if pt_g else np.zeros(0, dtype=np.int64)
+        order = np.argsort(rngs[p].random((n_trees, n)), axis=1)[:, : samples[p]]
+        s_rows.append(first_row[p] + order.ravel())
+        s_node.append(np.repeat(roots, samples[p]))
+        q_rows.append(first_row[p] + np.tile(np.arange(n), n_trees))
+        q_node.append(np.repeat(roots, n))
+    s_rows, s_node, q_rows, q_node = (np.concatenate(parts) for parts in (s_rows, s_node, q_rows, q_node))
     node_group = np.repeat(np.arange(len(groups)), n_trees)
-    path_sum = np.zeros(len(X))
+    path_sum = np.zeros(len(x))
     depth = 0
-    while len(q_rows) or len(s_rows):
-        n_nodes = len(node_group)
-        cnt = np.bincount(s_g, minlength=n_nodes)
-        mins, maxs = node_min_max(s_g, X[s_rows], n_nodes)
+    while len(q_rows):
+        count = np.bincount(s_node, minlength=len(node_group))
+        mins, maxs = node_min_max(s_node, x[s_rows], len(node_group))
         varying = maxs > mins
-        can = (cnt >= 2) & (depth < depth_limit[node_group]) & varying.any(axis=1)
-
-        # rows of whole-sample groups end their path where their growing entry stops
-        finished = ~can[s_g] & s_self
-        if finished.any():
-            path_sum += np.bincount(
-                s_rows[finished], weights=depth + average_path_length(cnt[s_g[finished]]), minlength=len(X)
-            )
-        done = ~can[q_g]
-        if done.any():
-            path_sum += np.bincount(
-                q_rows[done], weights=depth + average_path_length(cnt[q_g[done]]), minlength=len(X)
-            )
+        can = (count >= 2) & (depth < limits[node_group]) & varying.any(axis=1)
+        done = ~can[q_node]
+        lengths = depth + average_path_length(count[q_node[done]])
+        path_sum += np.bincount(q_rows[done], weights=lengths, minlength=len(x))
         split = np.flatnonzero(can)
         if len(split) == 0:
             break
-        per_group = np.bincount(node_group[split], minlength=len(groups))
-        u = np.concatenate([rngs[p].random((k, n_feat + 1)) for p, k in enumerate(per_group) if k])
-        prio = np.where(varying[split], u[:, :n_feat], np.inf)
-        feat = np.argmin(prio, axis=1)
-        lo = mins[split, feat]
-        hi = maxs[split, feat]
-        thr = lo + u[:, n_feat] * (hi - lo)
-        thr = np.where(thr >= hi, lo, thr)
-        rank = np.full(n_nodes, -1)
+        feat, thr = _random_splits(rngs, node_group[split], varying[split], mins[split], maxs[split])
+        rank = np.full(len(node_group), -1)
         rank[split] = np.arange(len(split))
-
-        keep = can[s_g]
-        s_self = s_self[keep]
-        s_rows, r = s_rows[keep], rank[s_g[keep]]
-        s_g = 2 * r + (X[s_rows, feat[r]] > thr[r])
-        keep = ~done
-        q_rows, r = q_rows[keep], rank[q_g[keep]]
-        q_g = 2 * r + (X[q_rows, feat[r]] > thr[r])
+        keep = can[s_node]
+        s_rows, r = s_rows[keep], rank[s_node[keep]]
+        s_node = 2 * r + (x[s_rows, feat[r]] > thr[r])
+        q_rows, r = q_rows[~done], rank[q_node[~done]]
+        q_node = 2 * r + (x[q_rows, feat[r]] > thr[r])
         node_group = np.repeat(node_group[split], 2)
         depth += 1
-
-    out = []
-    for p, (n, off) in enumerate(zip(sizes, offsets)):
-        mean_h = path_sum[off : off + n] / n_trees
-        if n == 1:
-            out.append(np.full(1, 0.5))
-            continue
-        c = average_path_length(np.array([psi[p]]))[0]
-        out.append(np.power(2.0, -mean_h / c))
-    return out
+    return np.split(path_sum, first_row[1:-1])
 
 
 def contamination_labels(scores: np.ndarray, contamination: float = 0.05) -> np.ndarray:

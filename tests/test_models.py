@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchframe import METRICS
+from matchframe.operators import isolation
 from matchframe.operators import models as mdl
 from matchframe.operators.isolation import contamination_labels, isolation_scores
 
@@ -56,6 +57,22 @@ def test_single_row_scores_one_half():
     assert scores.tolist() == [0.5]
 
 
+def test_isolation_scores_are_the_same_for_row_sets_and_row_lists(monkeypatch):
+    draw = np.random.default_rng(5)
+    groups = [np.floor(draw.exponential(3, (n, 7))) for n in (1, 2, 3, 29, 33, 63, 64, 65, 0, 40)]
+    groups[3][4, 2] = np.nan  # a change left undefined by a missing snapshot
+    groups[4][:] = 1.0
+    groups[5] -= 2.5
+
+    def scores():
+        return isolation_scores(groups, [np.random.default_rng(i) for i in range(len(groups))])
+
+    by_sets = scores()
+    monkeypatch.setattr(isolation, "SET_BITS", 0)
+    for mine, listed in zip(by_sets, scores(), strict=True):
+        np.testing.assert_array_equal(mine, listed)
+
+
 def test_isolation_outliers_ignore_partitioning(spark):
     rng = np.random.default_rng(5)
     groups = {(f"M{m}", p): _cluster(rng, 20 + m) for m in range(4) for p in (1, 2, 3)}

@@ -73,6 +73,20 @@ def test_isolation_scores_are_the_same_for_row_sets_and_row_lists(monkeypatch):
         np.testing.assert_array_equal(mine, listed)
 
 
+def test_labels_of_several_groups_at_once_are_those_of_each():
+    scores = np.random.default_rng(8).random((5, 30))
+    np.testing.assert_array_equal(contamination_labels(scores), [contamination_labels(row) for row in scores])
+
+
+def test_outlier_report_joins_scores_before_it_spreads_minutes_over_metrics(spark):
+    rng = np.random.default_rng(4)
+    intervals = _intervals(spark, {("M0", p): _cluster(rng, 20) for p in (1, 2)})
+    report = mdl.outlier_report(mdl.isolation_outliers(intervals), intervals)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert -1 < plan.index("Expand") < plan.index("Join LeftOuter")
+    assert report.count() == 2 * 20 * 7
+
+
 def test_isolation_outliers_ignore_partitioning(spark):
     rng = np.random.default_rng(5)
     groups = {(f"M{m}", p): _cluster(rng, 20 + m) for m in range(4) for p in (1, 2, 3)}

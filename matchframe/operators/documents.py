@@ -58,8 +58,11 @@ def keep_first_copy(
         F.col("metadata.matchId").alias("_probe_metadata"),
         F.col("info.gameId").alias("_probe_info"),
     )
+    # The rows are sorted for the aggregate.  Cut down before that, they do not
+    # take whole documents into memory.
+    valid = valid.withColumn("_row", kept)
     aggs = [
-        F.min_by(kept, F.struct(*[F.col(c) for c in KEEP_ORDER]) if order is None else order).alias("_kept"),
+        F.min_by("_row", F.struct(*[F.col(c) for c in KEEP_ORDER]) if order is None else order).alias("_kept"),
         F.count(F.lit(1)).alias("copies"),
     ]
     aggs += [v.alias(k) for k, v in (extra_aggs or {}).items()]

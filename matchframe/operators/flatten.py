@@ -114,9 +114,28 @@ def _snapshot_metrics(entry: Column, kills: Column) -> Column:
     )
 
 
+def snapshot_metrics(frames: Column) -> Column:
+    """For each frame, the metrics of each of its participant snapshots.
+
+    They take much less room than the frames with their kill events, so they
+    are best worked out before documents are sorted and shuffled.
+    """
+    parts = F.transform(
+        frames,
+        lambda frame: F.struct(
+            F.map_entries(frame["participantFrames"]).alias("snapshots"),
+            F.filter(F.coalesce(frame["events"], F.array()), lambda e: e["type"] == KILL).alias("kills"),
+        ),
+    )
+    return F.transform(parts, lambda part: F.transform(part["snapshots"], lambda s: _snapshot_metrics(s, part["kills"])))
+
+
 def frame_metrics(kept_timelines: DataFrame) -> DataFrame:
     """One row per participant snapshot per frame: cs, gold and that frame's combat.
 
+    ``kept_timelines`` holds ``snapshots``, which are :func:`snapshot_metrics`
+    of the frames, or the ``frames`` themselves.
+
     Combat follows the kill events of the same frame; roles are independent,
     so one event can count as a kill, an assist and a death of different
     participants (or of the same one).  A repeated assister counts once.
@@ -125,22 +144,10 @@ def frame_metrics(kept_timelines: DataFrame) -> DataFrame:
     entries of kills in which they died.  Snapshot keys that are not integers
     are dropped, and ids without a snapshot are counted nowhere.
     """
-    frames = _frames(kept_timelines).select(
-        "match_id",
-        "frame_idx",
-        F.col("frame.participantFrames").alias("snapshots"),
-        F.filter(F.coalesce(F.col("frame.events"), F.array()), lambda e: e["type"] == KILL).alias("kills"),
-    )
-    per_snapshot = frames.select(
-        "match_id",
-        "frame_idx",
-        F.inline(
-            F.transform(
-                F.map_entries(F.col("snapshots")),
-                lambda entry: _snapshot_metrics(entry, F.col("kills")),
-            )
-        ),
-    )
+    known = "snapshots" in kept_timelines.columns
+    snapshots = F.col("snapshots") if known else snapshot_metrics(F.col("frames"))
+    frames = kept_timelines.select("match_id", F.posexplode(snapshots).alias("frame_idx", "snapshots"))
+    per_snapshot = frames.select("match_id", "frame_idx", F.inline("snapshots"))
     return per_snapshot.filter(F.col("participant_id").isNotNull()).select(
         "match_id",
         "participant_id",

@@ -59,9 +59,14 @@ def team_participants(spark: SparkSession, root: str) -> DataFrame:
     return flat.withColumn("game_start", docs.epoch_ms_to_timestamp(flat["game_creation"])).drop("game_creation")
 
 
+def kept_snapshots(timelines: DataFrame) -> DataFrame:
+    """Kept copy of every timeline document, cut down to the metrics of its snapshots."""
+    return docs.kept_timelines(timelines, {"snapshots": flatten.snapshot_metrics(docs.frame_parts(*docs.FRAME_PARTS))})
+
+
 def frame_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-snapshot cs, gold and combat of every kept timeline copy."""
-    return flatten.frame_metrics(docs.kept_timelines(analysis_timelines(spark, root)))
+    return flatten.frame_metrics(kept_snapshots(analysis_timelines(spark, root)))
 
 
 def cumulative_series(spark: SparkSession, root: str) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.operators import farming as fm
 from matchframe.operators import series as ser
 from matchframe.operators import store
-from matchframe.operators.documents import kept_matches, kept_timelines
+from matchframe.operators.documents import kept_matches
 from matchframe.operators.flatten import flatten_participants, frame_metrics
+from matchframe.plans.inputs import kept_snapshots
 from matchframe.plans.storage import work_root
 from matchframe.schemas import ANALYSIS_TIMELINES
 from matchframe.sources.tables import KINDS, stream_table
@@ -59,7 +60,7 @@ def streaming_series_refresh(spark: SparkSession, root: str, max_files: int | No
     base = f"{work_root(spark, root)}/streams/series_refresh"
     query = landing.first_landing_stream(
         stream_table(spark, root, "match_timelines", max_files, schema=ANALYSIS_TIMELINES),
-        keep=kept_timelines,
+        keep=kept_snapshots,
         derive=lambda kept: ser.cumulative_series(frame_metrics(kept)),
         out=f"{base}/out",
         checkpoint=f"{base}/checkpoint",

@@ -9,6 +9,8 @@ from __future__ import annotations
 import pytest
 
 from jobs import job
+from matchframe.plans import inputs
+from matchframe.schemas import ANALYSIS_TIMELINES
 
 JVM_ONLY = [
     "farming_report",
@@ -138,3 +140,10 @@ def test_models_are_fitted_once_per_job(spark, data_dir, name):
 def test_each_document_kind_is_kept_once(spark, data_dir, name):
     plan = _plan(job(name)(spark, str(data_dir / "sf0.001")))
     assert plan.count("functions=[min_by") <= 2
+
+
+def test_copies_are_compared_after_documents_are_cut_down(spark):
+    kept = inputs.kept_snapshots(spark.createDataFrame([], ANALYSIS_TIMELINES))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    (aggregate,) = [line for line in plan.splitlines() if "Aggregate [match_id" in line]
+    assert "transform(" not in aggregate and "transform(" in plan

@@ -65,15 +65,20 @@ def player_ratings(decided: DataFrame, persist: Persist, tolerance: float = 1e-3
     what it wrote under that name two steps before.
     """
     listed = F.transform("sides", lambda side, i: F.struct(F.get("roster", i).alias("puuid"), side.alias("side")))
-    games = decided.select("match_id", F.col("blue_won").cast("double").alias("won"), F.filter(listed, lambda p: p["puuid"].isNotNull()).alias("players"), F.lit(0.0).alias("lead"))
-    games = persist(games, "games")
-    entries = games.select("won", F.explode("players").alias("p")).select("p.puuid", "p.side", "won")
+    games = decided.select(F.col("blue_won").cast("double").alias("won"), F.filter(listed, lambda p: p["puuid"].isNotNull()).alias("players"))
+    games = persist(games.withColumn("game", F.monotonically_increasing_id()), "named_games")
+    entries = games.select("game", "won", F.explode("players").alias("p")).select("game", "p.puuid", "p.side", "won")
     wins = F.count_if(F.col("side") == 2 * F.col("won") - 1)
     scale = 1 + F.sum(F.abs("side")) / 4  # how much the gradient may change with the player's own strength
     chance = lambda lead: 1 / (1 + F.exp(-lead))
     gradient = lambda lead: F.sum(F.col("side") * (F.col("won") - chance(lead)))
     players = entries.groupBy("puuid").agg(F.count("*").alias("n_games"), wins.alias("n_wins"), scale.alias("scale"), gradient(F.lit(0.0)).alias("pull"))
-    players = players.select("*", F.lit(0.0).alias("strength"), F.lit(0.0).alias("direction"), F.lit(0.0).alias("last_pull"))
+    # Each step moves every entry of every game twice, so from here on numbers, fixed by being written, stand for the long names.
+    named = persist(players.withColumn("player", F.monotonically_increasing_id()), "named_players")
+    listed = F.collect_list(F.struct("player", F.col("side").cast("byte").alias("side")))
+    games = entries.join(named.select("puuid", "player"), "puuid").groupBy("game").agg(F.first("won").alias("won"), listed.alias("players"))
+    games = persist(games.withColumn("lead", F.lit(0.0)), "games")
+    players = named.select("player", "scale", "pull", F.lit(0.0).alias("strength"), F.lit(0.0).alias("direction"), F.lit(0.0).alias("last_pull"))
 
     pull, last, direction, scale = (F.col(c) for c in ("pull", "last_pull", "direction", "scale"))
     terms = {"length": pull * pull, "scaled": pull * pull / scale, "last": last * last / scale, "mixed": pull * last / scale, "twice": pull * pull / scale / scale}
@@ -87,16 +92,16 @@ def player_ratings(decided: DataFrame, persist: Persist, tolerance: float = 1e-3
         straight = total["twice"] + 2 * keep * total["turn"] + keep**2 * total["straight"]
         players = players.withColumn("direction", pull / scale + F.lit(keep) * direction)
 
-        entries = games.select("match_id", F.explode("players").alias("p")).select("match_id", "p.puuid", "p.side")
-        along = entries.join(players.select("puuid", "direction"), "puuid").groupBy("match_id").agg(F.sum(F.col("side") * direction).alias("along"))
+        entries = games.select("game", F.explode("players").alias("p")).select("game", "p.player", "p.side")
+        along = entries.join(players.select("player", "direction"), "player").groupBy("game").agg(F.sum(F.col("side") * direction).alias("along"))
         p = chance(F.col("lead"))
-        games, total = _written(games.join(along, "match_id"), persist, "games", bend=p * (1 - p) * F.col("along") * F.col("along"))
+        games, total = _written(games.join(along, "game"), persist, "games", bend=p * (1 - p) * F.col("along") * F.col("along"))
         step = F.lit(slope / (total["bend"] + straight))
         games = games.withColumn("lead", F.col("lead") + step * F.col("along")).drop("along")
 
-        entries = games.select("won", "lead", F.explode("players").alias("p")).select("won", "lead", "p.puuid", "p.side")
+        entries = games.select("won", "lead", F.explode("players").alias("p")).select("won", "lead", "p.player", "p.side")
         moved = players.withColumn("strength", F.col("strength") + step * direction).drop("last_pull").withColumnRenamed("pull", "last_pull")
-        players = moved.join(entries.groupBy("puuid").agg(gradient(F.col("lead")).alias("pull")), "puuid").withColumn("pull", pull - F.col("strength"))
+        players = moved.join(entries.groupBy("player").agg(gradient(F.col("lead")).alias("pull")), "player").withColumn("pull", pull - F.col("strength"))
     else:
         raise ArithmeticError(f"strengths did not settle in {max_steps} steps")
-    return players.select("puuid", "n_games", "n_wins", (MEAN_RATING + RATING_PER_STRENGTH * F.col("strength")).alias("rating"))
+    return named.join(players.select("player", "strength"), "player").select("puuid", "n_games", "n_wins", (MEAN_RATING + RATING_PER_STRENGTH * F.col("strength")).alias("rating"))

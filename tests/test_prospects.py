@@ -67,6 +67,18 @@ def test_ratings_without_decided_games(spark, steps):
     assert player_ratings(decided(spark, [game("N", ["a"], ["b"], None)]), steps).count() == 0
 
 
+def test_rating_steps_move_no_names(spark, steps):
+    written = {}
+
+    def persist(df, label):
+        written.setdefault(label, []).append({kind for _, kind in df.select("*").dtypes})
+        return steps(df, label)
+
+    player_ratings(decided(spark, [game("G1", ["a", "b"], ["c", "d"], True), game("G2", ["a", "c"], ["b", "d"], False)]), persist)
+    assert len(written["games"]) > 1 and len(written["players"]) > 1
+    assert not any("string" in kind for label in ("games", "players") for kinds in written[label] for kind in kinds)
+
+
 def test_logistic_regressions_of_groups_equal_dense_ones(spark):
     rng = np.random.default_rng(5)
     rows = [(g, float(x), float(y), bool(rng.random() < 1 / (1 + np.exp(-(x * k - y))))) for k, g in enumerate(["a", None, "b"]) for x, y in rng.standard_normal((80, 2))]

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from matchframe.operators import documents as docs
 from matchframe.operators import flatten, ratings
 from matchframe.operators import series as ser
+from matchframe.plans.storage import input_size
 from matchframe.schemas import ANALYSIS_TIMELINES, FRAME_TIMES, TIMELINE_COUNTS
-from matchframe.sources.tables import load_landings, load_narrowed, load_table
+from matchframe.sources.tables import load_landings, load_narrowed, load_table, table_path
+
+TIMELINE_BYTES_PER_TASK = 16 << 20
+"""Bytes of landed timelines whose series one task works out.  Unpacked and sorted, they take about ten times as much memory."""
 
 
 def match_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -64,9 +68,25 @@ def kept_snapshots(timelines: DataFrame) -> DataFrame:
     return docs.kept_timelines(timelines, {"snapshots": flatten.snapshot_metrics(docs.frame_parts(*docs.FRAME_PARTS))})
 
 
+def series_partitions(spark: SparkSession, root: str) -> int:
+    """Into how many partitions the matches are dealt for their series: the more, the larger the timelines are."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, -(-input_size(spark, table_path(root, "match_timelines")) // TIMELINE_BYTES_PER_TASK))
+
+
+def spread_matches(spark: SparkSession, root: str, kept: DataFrame) -> DataFrame:
+    """``kept`` timelines, dealt to more tasks if they are too many for the session's number of shuffle partitions.
+
+    A snapshot takes many times more room as rows that are sorted for windows
+    than in its kept copy, so copies are moved before they are flattened.
+    """
+    wanted = series_partitions(spark, root)
+    return kept.repartition(wanted, "match_id") if wanted > int(spark.conf.get("spark.sql.shuffle.partitions")) else kept
+
+
 def frame_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-snapshot cs, gold and combat of every kept timeline copy."""
-    return flatten.frame_metrics(kept_snapshots(analysis_timelines(spark, root)))
+    return flatten.frame_metrics(spread_matches(spark, root, kept_snapshots(analysis_timelines(spark, root))))
 
 
 def cumulative_series(spark: SparkSession, root: str) -> DataFrame:

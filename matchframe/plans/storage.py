@@ -69,6 +69,12 @@ def input_version(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(seen)).encode("utf-8")).hexdigest()[:16]
 
 
+def input_size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
+
+
 def persisted_or_built(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The newest complete run below ``path``, or what ``build`` returns, written as the first."""
     return latest_run(spark, path) if _finished_runs(spark, path) else persist_table(build(), path)

@@ -147,3 +147,14 @@ def test_copies_are_compared_after_documents_are_cut_down(spark):
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     (aggregate,) = [line for line in plan.splitlines() if "Aggregate [match_id" in line]
     assert "transform(" not in aggregate and "transform(" in plan
+
+
+@pytest.mark.parametrize("name", ["label_weak_minutes"])
+def test_large_timelines_are_dealt_to_more_tasks(spark, data_dir, monkeypatch, name):
+    root = str(data_dir / "sf0.001")
+    expected = job(name)(spark, root)
+    monkeypatch.setattr(inputs, "TIMELINE_BYTES_PER_TASK", inputs.input_size(spark, f"{root}/match_timelines.parquet") // 20)
+    spread = job(name)(spark, root)
+    wanted = inputs.series_partitions(spark, root)
+    assert wanted > 8 and f", {wanted}), REPARTITION_BY_NUM" in _plan(spread)
+    assert spread.exceptAll(expected).isEmpty() and expected.exceptAll(spread).isEmpty()

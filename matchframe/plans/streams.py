@@ -14,7 +14,7 @@ from matchframe.operators import series as ser
 from matchframe.operators import store
 from matchframe.operators.documents import kept_matches
 from matchframe.operators.flatten import flatten_participants, frame_metrics
-from matchframe.plans.inputs import kept_snapshots
+from matchframe.plans.inputs import kept_snapshots, spread_matches
 from matchframe.plans.storage import work_root
 from matchframe.schemas import ANALYSIS_TIMELINES
 from matchframe.sources.tables import KINDS, stream_table
@@ -61,7 +61,7 @@ def streaming_series_refresh(spark: SparkSession, root: str, max_files: int | No
     query = landing.first_landing_stream(
         stream_table(spark, root, "match_timelines", max_files, schema=ANALYSIS_TIMELINES),
         keep=kept_snapshots,
-        derive=lambda kept: ser.cumulative_series(frame_metrics(kept)),
+        derive=lambda kept: ser.cumulative_series(frame_metrics(spread_matches(spark, root, kept))),
         out=f"{base}/out",
         checkpoint=f"{base}/checkpoint",
     )

@@ -158,3 +158,9 @@ def test_large_timelines_are_dealt_to_more_tasks(spark, data_dir, monkeypatch, n
     wanted = inputs.series_partitions(spark, root)
     assert wanted > 8 and f", {wanted}), REPARTITION_BY_NUM" in _plan(spread)
     assert spread.exceptAll(expected).isEmpty() and expected.exceptAll(spread).isEmpty()
+
+
+def test_large_timelines_stream_through_more_tasks(spark, data_dir, tmp_path, monkeypatch):
+    (tmp_path / "match_timelines.parquet").write_bytes((data_dir / "sf0.001" / "match_timelines.parquet").read_bytes())
+    monkeypatch.setattr(inputs, "TIMELINE_BYTES_PER_TASK", inputs.input_size(spark, f"{tmp_path}/match_timelines.parquet") // 20)
+    assert len(job("streaming_series_refresh")(spark, str(tmp_path)).inputFiles()) > 8

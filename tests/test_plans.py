@@ -149,7 +149,9 @@ def test_copies_are_compared_after_documents_are_cut_down(spark):
     assert "transform(" not in aggregate and "transform(" in plan
 
 
-@pytest.mark.parametrize("name", ["label_weak_minutes", "outside_zscore_minutes", "lane_opponent_gap", "original_order_split"])
+@pytest.mark.parametrize(
+    "name", ["label_weak_minutes", "outside_zscore_minutes", "lane_opponent_gap", "original_order_split", "predicted_weak_minutes"]
+)
 def test_large_timelines_are_dealt_to_more_tasks(spark, data_dir, monkeypatch, name):
     root = str(data_dir / "sf0.001")
     expected = job(name)(spark, root)

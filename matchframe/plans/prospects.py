@@ -12,6 +12,10 @@ from matchframe.operators.farming import CLASSIC
 from matchframe.operators.ratings import player_ratings
 from matchframe.plans import inputs
 from matchframe.plans.storage import StepTables, new_run_path, work_root
+from matchframe.session import session_settings
+
+TRAINING_BYTES_PER_TASK = 16 << 20
+"""Bytes of written training rows that one task of a regression takes.  Unpacked, they are about ten times as many."""
 
 
 def _steps(spark: SparkSession, root: str, name: str) -> StepTables:
@@ -57,7 +61,9 @@ def weak_minute_forecast(spark: SparkSession, root: str, test_share: float = 0.2
     if rows.where("NOT is_test").isEmpty():
         return spark.createDataFrame([], columns)
     model = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), LogisticRegression(labelCol="weak", regParam=1e-4)])
-    fitted = model.fit(rows.where("NOT is_test"))
+    # The regression keeps its rows unpacked and reads them at each step, so a task must take fewer bytes of their files.
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(TRAINING_BYTES_PER_TASK)}):
+        fitted = model.fit(rows.where("NOT is_test"))
     fitted.write().save(new_run_path(f"{work_root(spark, root)}/forecast_model"))
     scored = rows.where("is_test").withColumn("p_weak", pro.regression_chance(fitted.stages[-1], features))
     return scored.select(*PARTICIPANT_KEY, "minute", "label", "p_weak", F.when(F.col("p_weak") >= 0.5, "weak").otherwise("strong").alias("prediction"))

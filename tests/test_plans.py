@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from jobs import job
-from matchframe.plans import inputs
+from matchframe.plans import inputs, prospects
 from matchframe.schemas import ANALYSIS_TIMELINES
 
 JVM_ONLY = [
@@ -131,7 +131,7 @@ def test_one_shuffle_per_document_kind_after_a_partial_aggregate(spark, data_dir
     ],
 )
 def test_models_are_fitted_once_per_job(spark, data_dir, name):
-    assert _plan(job(name)(spark, str(data_dir / "sf0.001"))).count("FlatMapGroupsInPandas") == 1
+    assert _plan(job(name)(spark, str(data_dir / "sf0.001"))).count("MapInArrow") == 1
 
 
 @pytest.mark.parametrize(
@@ -166,3 +166,13 @@ def test_large_timelines_stream_through_more_tasks(spark, data_dir, tmp_path, mo
     (tmp_path / "match_timelines.parquet").write_bytes((data_dir / "sf0.001" / "match_timelines.parquet").read_bytes())
     monkeypatch.setattr(inputs, "TIMELINE_BYTES_PER_TASK", inputs.input_size(spark, f"{tmp_path}/match_timelines.parquet") // 20)
     assert len(job("streaming_series_refresh")(spark, str(tmp_path)).inputFiles()) > 8
+
+
+def test_forecast_learns_from_small_parts_of_the_rows(spark, data_dir, monkeypatch):
+    from pyspark.ml import Pipeline
+
+    fit, tasks = Pipeline.fit, []
+    monkeypatch.setattr(prospects, "TRAINING_BYTES_PER_TASK", 1000)
+    monkeypatch.setattr(Pipeline, "fit", lambda self, rows: tasks.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    job("weak_minute_forecast")(spark, str(data_dir / "sf0.001"))
+    assert len(tasks) == 1 and tasks[0] > 8

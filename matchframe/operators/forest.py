@@ -18,17 +18,8 @@ CONSTANT_TOL = 1e-7
 """Two feature values closer than this are treated as equal when splitting."""
 
 
-def _segment_starts(keys: np.ndarray) -> np.ndarray:
-    """Index of the first entry of the key run each entry belongs to (keys sorted)."""
-    if len(keys) == 0:
-        return np.zeros(0, dtype=np.int64)
-    change = np.r_[True, keys[1:] != keys[:-1]]
-    first = np.flatnonzero(change)
-    return first[np.cumsum(change) - 1]
-
-
 def node_min_max(node: np.ndarray, values: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per-node column minima and maxima; every node 0..n_nodes-1 must own an entry.
+    """Per-node column minima and maxima; a node without entries gets inf and -inf.
 
     Unbuffered ``minimum.at`` / ``maximum.at`` over (node, column) cells in
     one flat pass: no sort, and no per-node overhead for the many tiny
@@ -46,32 +37,31 @@ def node_min_max(node: np.ndarray, values: np.ndarray, n_nodes: int) -> tuple[np
     return lo.reshape(n_nodes, n_cols), hi.reshape(n_nodes, n_cols)
 
 
-def _best_splits(node, x, w, wy, n_nodes, tot_w, tot_wy):
+def _best_splits(node, x, rank, w, wy, n_nodes, tot_w, tot_wy):
     """Best Gini split per node over one candidate feature per node.
 
     ``node`` gives each sample entry's node (only entries of nodes being
-    searched), ``x`` the entry's value of that node's candidate feature.
+    searched), ``x`` the entry's value of that node's candidate feature and
+    ``rank`` its place among all values of that feature.
     Returns (proxy, threshold) per node; proxy is -inf where no split exists.
     """
-    order = np.lexsort((x, node))
-    node, x, w, wy = node[order], x[order], w[order], wy[order]
-    cw = np.cumsum(w)
-    cwy = np.cumsum(wy)
-    start = _segment_starts(node)
-    base_w = cw[start] - w[start]
-    base_wy = cwy[start] - wy[start]
-    wl = cw - base_w
-    wyl = cwy - base_wy
-    nxt_same = np.r_[node[1:] == node[:-1], False]
-    x_next = np.r_[x[1:], np.inf]
-    valid = nxt_same & (x_next > x + CONSTANT_TOL)
     proxy = np.full(n_nodes, -np.inf)
     thr = np.zeros(n_nodes)
-    if not valid.any():
+    # One whole number per entry sorts several times faster than two keys.
+    order = np.argsort(node * (rank.max(initial=0) + 1) + rank)
+    node, x = node[order], x[order]
+    idx = np.flatnonzero((node[1:] == node[:-1]) & (x[1:] > x[:-1] + CONSTANT_TOL))
+    if len(idx) == 0:
         return proxy, thr
-    idx = np.flatnonzero(valid)
     nd = node[idx]
-    l_w, l_y = wl[idx], wyl[idx]
+    searched = np.zeros(n_nodes, dtype=bool)
+    searched[node] = True
+
+    def left(weights, total):
+        total = np.where(searched, total, 0.0)
+        return np.cumsum(weights[order])[idx] - (np.cumsum(total) - total)[nd]
+
+    l_w, l_y = left(w, tot_w), left(wy, tot_wy)
     r_w, r_y = tot_w[nd] - l_w, tot_wy[nd] - l_y
     gini_l = 1.0 - (l_y / l_w) ** 2 - ((l_w - l_y) / l_w) ** 2
     gini_r = 1.0 - (r_y / r_w) ** 2 - ((r_w - r_y) / r_w) ** 2
@@ -83,8 +73,8 @@ def _best_splits(node, x, w, wy, n_nodes, tot_w, tot_wy):
     is_best = value == np.repeat(best, seg_len)
     first = np.minimum.reduceat(np.where(is_best, np.arange(len(idx)), len(idx)), seg)
     pick = idx[first]
-    t = (x[pick] + x_next[pick]) / 2.0
-    t = np.where(t == x_next[pick], x[pick], t)
+    t = (x[pick] + x[pick + 1]) / 2.0
+    t = np.where(t == x[pick + 1], x[pick], t)
     nodes = nd[seg]
     proxy[nodes] = best
     thr[nodes] = t
@@ -131,20 +121,24 @@ def forest_predict(
         q_g.append(np.repeat(j * n_trees + np.arange(n_trees), m))
     s_rows, s_w, s_g = np.concatenate(s_rows), np.concatenate(s_w), np.concatenate(s_g)
     q_rows, q_g = np.concatenate(q_rows), np.concatenate(q_g)
+    s_wy = s_w * ytr[s_rows]
+    ranks = np.stack([np.unique(values, return_inverse=True)[1] for values in xtr.T], axis=1)
     node_group = np.repeat(np.arange(len(fit)), n_trees)
     pos_sum = np.zeros(len(xte))
     neg_sum = np.zeros(len(xte))
 
     while len(s_rows):
         n_nodes = len(node_group)
-        wy_e = s_w * ytr[s_rows]
         tot_w = np.bincount(s_g, weights=s_w, minlength=n_nodes)
-        tot_wy = np.bincount(s_g, weights=wy_e, minlength=n_nodes)
+        tot_wy = np.bincount(s_g, weights=s_wy, minlength=n_nodes)
         cnt = np.bincount(s_g, minlength=n_nodes)
+        pure = (tot_wy == 0) | (tot_wy == tot_w)
+        # Nodes that end here need their totals only, so their entries are dropped first.
+        mixed = np.flatnonzero((~pure & (cnt >= 2))[s_g])
+        s_rows, s_w, s_wy, s_g = s_rows[mixed], s_w[mixed], s_wy[mixed], s_g[mixed]
         mins, maxs = node_min_max(s_g, xtr[s_rows], n_nodes)
         varying = maxs > mins + CONSTANT_TOL
-        pure = (tot_wy == 0) | (tot_wy == tot_w)
-        search = ~pure & (cnt >= 2) & varying.any(axis=1)
+        search = varying.any(axis=1)
 
         split = np.flatnonzero(search)
         proxy = np.full(n_nodes, -np.inf)
@@ -161,19 +155,13 @@ def forest_predict(
             if max_features >= 2:
                 both = vperm[:, 0] & vperm[:, 1]
                 slots.append(np.where(both, perm[:, 1], -1))
-            in_search = search[s_g]
-            e_node = s_g[in_search]
-            e_rows = s_rows[in_search]
-            e_w = s_w[in_search]
-            e_wy = wy_e[in_search]
             slot_of = np.full(n_nodes, -1)
             for slot in slots:
                 slot_of[split] = slot
-                f = slot_of[e_node]
-                ok = f >= 0
-                pr, th = _best_splits(
-                    e_node[ok], xtr[e_rows[ok], f[ok]], e_w[ok], e_wy[ok], n_nodes, tot_w, tot_wy
-                )
+                f = slot_of[s_g]
+                ok = np.flatnonzero(f >= 0)
+                at = s_rows[ok] * n_feat + f[ok]
+                pr, th = _best_splits(s_g[ok], xtr.take(at), ranks.take(at), s_w[ok], s_wy[ok], n_nodes, tot_w, tot_wy)
                 better = pr > proxy
                 proxy = np.where(better, pr, proxy)
                 thr = np.where(better, th, thr)
@@ -191,7 +179,7 @@ def forest_predict(
         rank = np.full(n_nodes, -1)
         rank[chosen] = np.arange(len(chosen))
         keep = splits[s_g]
-        s_rows, s_w, s_g = s_rows[keep], s_w[keep], s_g[keep]
+        s_rows, s_w, s_wy, s_g = s_rows[keep], s_w[keep], s_wy[keep], s_g[keep]
         g = s_g
         s_g = 2 * rank[g] + (xtr[s_rows, feat[g]] > thr[g])
         keep = ~done

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchframe import METRICS
-from matchframe.operators import isolation
+from matchframe.operators import forest, isolation
 from matchframe.operators import models as mdl
 from matchframe.operators.isolation import contamination_labels, isolation_scores
 
@@ -164,6 +164,15 @@ def test_one_class_training_predicts_that_class(spark):
     assert len(preds) == 4 and all(r.prediction == "weak" for r in preds)
 
 
+def test_forest_drops_the_rows_of_finished_nodes_before_it_seeks_splits(monkeypatch):
+    looked_at, find = [], forest.node_min_max
+    monkeypatch.setattr(forest, "node_min_max", lambda node, *args: looked_at.append(len(node)) or find(node, *args))
+    x = np.random.default_rng(6).normal(size=(20, 7))
+    one_class = (x[:15], np.ones(15, dtype=bool), x[15:])
+    (found,) = forest.forest_predict([one_class], [np.random.default_rng(1)], n_trees=10)
+    assert found.all() and sum(looked_at) == 0
+
+
 def test_too_few_training_rows_give_no_model(spark):
     rng = np.random.default_rng(4)
     df = _intervals(spark, {("T1", 1): _cluster(rng, 2)}).withColumn("label", F.lit("weak"))

@@ -37,6 +37,7 @@ def keep_first_copy(
     values: Mapping[str, Column],
     extra_aggs: Mapping[str, Column] | None = None,
     order: Column | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per match id with a valid landing: its kept copy.
 
@@ -46,6 +47,9 @@ def keep_first_copy(
     the document fields an analysis needs are read and shuffled.  The result
     holds ``match_id``, the kept copy's ``file_path`` and ``landed_at``,
     ``copies`` (number of valid landings) and the requested values.
+
+    With ``partitions``, the copies are dealt to that many tasks before they are
+    compared, for tables too large for the session's number of shuffle partitions.
     """
     valid = landed.filter(is_valid_document()).withColumn("match_id", match_id_from_path("file_path"))
     # One small field of each document part rides along, so nested-field
@@ -61,6 +65,8 @@ def keep_first_copy(
     # The rows are sorted for the aggregate.  Cut down before that, they do not
     # take whole documents into memory.
     valid = valid.withColumn("_row", kept)
+    if partitions:
+        valid = valid.repartition(partitions, "match_id")
     aggs = [
         F.min_by("_row", F.struct(*[F.col(c) for c in KEEP_ORDER]) if order is None else order).alias("_kept"),
         F.count(F.lit(1)).alias("copies"),
@@ -166,9 +172,9 @@ def kept_matches(match_docs: DataFrame, fields: Mapping[str, Column] | None = No
     return keep_first_copy(match_docs, fields or match_fields())
 
 
-def kept_timelines(match_timelines: DataFrame, fields: Mapping[str, Column] | None = None) -> DataFrame:
+def kept_timelines(match_timelines: DataFrame, fields: Mapping[str, Column] | None = None, partitions: int | None = None) -> DataFrame:
     """Kept copy of every timeline document with its roster and frames."""
-    return keep_first_copy(match_timelines, fields or timeline_fields())
+    return keep_first_copy(match_timelines, fields or timeline_fields(), partitions=partitions)
 
 
 def frame_times() -> Column:

@@ -63,9 +63,9 @@ def team_participants(spark: SparkSession, root: str) -> DataFrame:
     return flat.withColumn("game_start", docs.epoch_ms_to_timestamp(flat["game_creation"])).drop("game_creation")
 
 
-def kept_snapshots(timelines: DataFrame) -> DataFrame:
+def kept_snapshots(timelines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Kept copy of every timeline document, cut down to the metrics of its snapshots."""
-    return docs.kept_timelines(timelines, {"snapshots": flatten.snapshot_metrics(docs.frame_parts(*docs.FRAME_PARTS))})
+    return docs.kept_timelines(timelines, {"snapshots": flatten.snapshot_metrics(docs.frame_parts(*docs.FRAME_PARTS))}, partitions)
 
 
 def series_partitions(spark: SparkSession, root: str) -> int:
@@ -85,8 +85,14 @@ def spread_matches(spark: SparkSession, root: str, kept: DataFrame) -> DataFrame
 
 
 def frame_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Per-snapshot cs, gold and combat of every kept timeline copy."""
-    return flatten.frame_metrics(spread_matches(spark, root, kept_snapshots(analysis_timelines(spark, root))))
+    """Per-snapshot cs, gold and combat of every kept timeline copy.
+
+    Large timelines are dealt to more tasks before their copies are compared,
+    as that sorts all copies of a task's matches.
+    """
+    wanted = series_partitions(spark, root)
+    more = wanted if wanted > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+    return flatten.frame_metrics(kept_snapshots(analysis_timelines(spark, root), more))
 
 
 def cumulative_series(spark: SparkSession, root: str) -> DataFrame:

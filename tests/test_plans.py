@@ -162,6 +162,12 @@ def test_large_timelines_are_dealt_to_more_tasks(spark, data_dir, monkeypatch, n
     assert spread.exceptAll(expected).isEmpty() and expected.exceptAll(spread).isEmpty()
 
 
+def test_copies_of_large_timelines_are_compared_where_their_series_are(spark, data_dir, monkeypatch):
+    root = str(data_dir / "sf0.001")
+    monkeypatch.setattr(inputs, "TIMELINE_BYTES_PER_TASK", inputs.input_size(spark, f"{root}/match_timelines.parquet") // 20)
+    assert _plan(inputs.frame_metrics(spark, root)).count("Exchange hashpartitioning") == 1
+
+
 def test_large_timelines_stream_through_more_tasks(spark, data_dir, tmp_path, monkeypatch):
     (tmp_path / "match_timelines.parquet").write_bytes((data_dir / "sf0.001" / "match_timelines.parquet").read_bytes())
     monkeypatch.setattr(inputs, "TIMELINE_BYTES_PER_TASK", inputs.input_size(spark, f"{tmp_path}/match_timelines.parquet") // 20)

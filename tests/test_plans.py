@@ -168,7 +168,7 @@ def test_copies_of_large_timelines_are_compared_where_their_series_are(spark, da
     assert _plan(inputs.frame_metrics(spark, root)).count("Exchange hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("name, moves", [("lane_opponent_gap", 2)])
+@pytest.mark.parametrize("name, moves", [("lane_opponent_gap", 2), ("outside_zscore_minutes", 1)])
 def test_jobs_move_large_timelines_once(spark, data_dir, monkeypatch, name, moves):
     root = str(data_dir / "sf0.001")
     monkeypatch.setattr(inputs, "TIMELINE_BYTES_PER_TASK", inputs.input_size(spark, f"{root}/match_timelines.parquet") // 20)

@@ -50,6 +50,7 @@ def keep_first_copy(
 
     With ``partitions``, the copies are dealt to that many tasks before they are
     compared, for tables too large for the session's number of shuffle partitions.
+    All copies of a match then travel to its task, not just one from each input task.
     """
     valid = landed.filter(is_valid_document()).withColumn("match_id", match_id_from_path("file_path"))
     # One small field of each document part rides along, so nested-field
